@@ -3,17 +3,25 @@
 from tillcast.functions.scalar import (
     clip_demand,
     day_of_week,
+    div_half_even,
     format_amount,
     iso_week,
+    mean_2dp,
+    money_2dp,
     round_half_even,
     shortest_decimal,
+    to_cents,
 )
 
 __all__ = [
     "clip_demand",
     "day_of_week",
+    "div_half_even",
     "format_amount",
     "iso_week",
+    "mean_2dp",
+    "money_2dp",
     "round_half_even",
     "shortest_decimal",
+    "to_cents",
 ]

@@ -61,3 +61,34 @@ def shortest_decimal(c: Column | str) -> Column:
     text = x.cast("decimal(38,10)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
     return F.when(x.isNull(), F.lit(None)).otherwise(trimmed)
+
+
+def to_cents(c: Column | str) -> Column:
+    """A 2-dp amount as a whole number of hundredths (exact for values already rounded to 2 dp)."""
+    return F.rint(_col(c) * F.lit(100.0)).cast("long")
+
+
+def div_half_even(num: Column, den: Column) -> Column:
+    """Integer quotient ``num / den`` rounded half to even, computed exactly on whole numbers."""
+    r = F.pmod(num, den)
+    q = ((num - r) / den).cast("long")
+    twice = r * F.lit(2)
+    odd = F.pmod(q, F.lit(2)) == F.lit(1)
+    rounded = F.when(twice > den, q + 1).when((twice == den) & odd, q + 1).otherwise(q)
+    return F.when(den > 0, rounded)
+
+
+def mean_2dp(c: Column | str) -> Column:
+    """Mean of 2-dp values rounded to 2 dp, halves to even, exactly (an aggregate).
+
+    Summing whole hundredths keeps the mean exact, so a true half-way mean
+    rounds the same way on every engine and partitioning.
+    """
+    x = _col(c)
+    return div_half_even(F.sum(to_cents(x)), F.count(x)) / F.lit(100.0)
+
+
+def money_2dp(cents: Column, price: Column | str) -> Column:
+    """``cents / 100 * price`` rounded to 2 dp, halves to even, in exact decimal arithmetic."""
+    product = cents.cast("decimal(20,0)") * _col(price).cast("decimal(20,6)")
+    return (F.bround(product, 0).cast("double") / F.lit(100.0))

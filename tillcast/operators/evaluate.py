@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
-from tillcast.functions.scalar import round_half_even
+from tillcast.functions.scalar import mean_2dp, round_half_even
 
 
 def _mean_of(arr: Column, n: int) -> Column:
@@ -92,8 +92,8 @@ def model_summary(
         F.count_if(~F.col("is_train")).cast("long").alias("test_windows"),
     )
     errors = metrics.agg(
-        round_half_even(F.avg("mae"), 2).alias("overall_mae"),
-        round_half_even(F.avg("rmse"), 2).alias("overall_rmse"),
+        mean_2dp("mae").alias("overall_mae"),
+        mean_2dp("rmse").alias("overall_rmse"),
         F.count(F.lit(1)).cast("long").alias("skus"),
     )
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
-from tillcast.functions.scalar import format_amount, round_half_even, shortest_decimal
+from tillcast.functions.scalar import div_half_even, format_amount, money_2dp, round_half_even, shortest_decimal, to_cents
 from tillcast.operators.ranking import with_global_rank
 
 EM_DASH = "—"
@@ -38,34 +38,60 @@ def _sum_array(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda s, v: s + v)
 
 
+def forecast_cents(forecast: Column) -> Column:
+    """The sum of the rounded daily units, in exact hundredths of a unit."""
+    return F.aggregate(
+        F.transform(rounded_forecast(forecast), lambda u: to_cents(u)), F.lit(0).cast("long"), lambda s, v: s + v
+    )
+
+
 def forecast_totals(per_sku: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Sum of the rounded daily units, and that sum at the earliest row's price (both 2 dp)."""
-    total = _sum_array(rounded_forecast(F.col("forecast")))
+    """Sum of the rounded daily units, and that sum at the earliest row's price (both 2 dp).
+
+    The sum is kept in whole hundredths and the revenue is rounded in decimal
+    arithmetic, so a half-cent revenue rounds to even whatever the engine.
+    """
+    cents = forecast_cents(F.col("forecast"))
     return per_sku.join(attributes.select("sku_id", "unit_price"), "sku_id").select(
         "sku_id",
         "unit_price",
-        round_half_even(total, 2).alias("forecast_total_units"),
-        round_half_even(total * F.col("unit_price"), 2).alias("forecast_revenue"),
+        (cents / F.lit(100.0)).alias("forecast_total_units"),
+        money_2dp(cents, "unit_price").alias("forecast_revenue"),
     )
 
 
 def week_means(per_sku: DataFrame) -> DataFrame:
-    """Mean rounded units of forecast days 1-7 and 8-14."""
-    daily = rounded_forecast(F.col("forecast"))
-    return per_sku.select(
+    """Mean rounded units of forecast days 1-7 and 8-14, plus both weeks' sums in hundredths."""
+    daily_cents = F.transform(rounded_forecast(F.col("forecast")), lambda u: to_cents(u))
+
+    def week(start: int) -> Column:
+        return F.aggregate(F.slice(daily_cents, start, 7), F.lit(0).cast("long"), lambda s, v: s + v)
+
+    return per_sku.select("sku_id", week(1).alias("_c1"), week(8).alias("_c2")).select(
         "sku_id",
-        (_sum_array(F.slice(daily, 1, 7)) / F.lit(7.0)).alias("first_week_mean"),
-        (_sum_array(F.slice(daily, 8, 7)) / F.lit(7.0)).alias("second_week_mean"),
+        "_c1",
+        "_c2",
+        (F.col("_c1") / F.lit(700.0)).alias("first_week_mean"),
+        (F.col("_c2") / F.lit(700.0)).alias("second_week_mean"),
     )
 
 
-def trend_label(delta: Column, threshold: float) -> Column:
-    """rising above ``threshold``, softening below ``-threshold``, else stable."""
-    return (
-        F.when(delta > threshold, F.lit("rising"))
-        .when(delta < -threshold, F.lit("softening"))
-        .otherwise(F.lit("stable"))
-    )
+def _exceeds(num: Column, den: Column, threshold: float) -> tuple[Column, Column]:
+    """Whether ``num / den`` is above ``threshold`` and below ``-threshold``, in exact decimals."""
+    t = F.lit(str(threshold)).cast("decimal(20,10)")
+    n = num.cast("decimal(24,4)")
+    d = den.cast("decimal(24,4)")
+    return n > t * d, n < -t * d
+
+
+def trend_label(c1: Column, c2: Column, threshold: float) -> Column:
+    """rising when (week2 - week1) / max(week1, 1e-6) exceeds ``threshold``, softening below minus it.
+
+    ``c1`` and ``c2`` are the weeks' sums in hundredths; the comparison is
+    exact, so a change of exactly the threshold is stable.
+    """
+    up, down = _exceeds(c2 - c1, F.greatest(c1.cast("decimal(24,4)"), F.lit("0.0007").cast("decimal(24,4)")), threshold)
+    return F.when(up, F.lit("rising")).when(down, F.lit("softening")).otherwise(F.lit("stable"))
 
 
 _TREND_PHRASE = {
@@ -89,7 +115,9 @@ def trend_insight(per_sku: DataFrame, attributes: DataFrame, config: ForecastCon
     means = week_means(per_sku)
     first, second = F.col("first_week_mean"), F.col("second_week_mean")
     delta = (second - first) / F.greatest(first, F.lit(1e-6))
-    labelled = means.withColumn("delta", delta).withColumn("trend", trend_label(F.col("delta"), config.trend_threshold))
+    labelled = means.withColumn("delta", delta).withColumn(
+        "trend", trend_label(F.col("_c1"), F.col("_c2"), config.trend_threshold)
+    )
     extra = per_sku.select("sku_id", "mae_raw").join(attributes.select("sku_id", "sku_name"), "sku_id")
     return labelled.join(extra, "sku_id").select(
         "sku_id",
@@ -106,11 +134,12 @@ def week_over_week(per_sku: DataFrame, config: ForecastConfig = DEFAULT_CONFIG)
     means = week_means(per_sku)
     first, second = F.col("first_week_mean"), F.col("second_week_mean")
     pct = F.lit(100.0) * (second - first) / F.greatest(first, F.lit(1.0))
-    t = config.dashboard_threshold
+    c1, c2 = F.col("_c1"), F.col("_c2")
+    up, down = _exceeds((c2 - c1) * F.lit(100), F.greatest(c1, F.lit(700)), config.dashboard_threshold)
     return means.select(
         "sku_id",
         pct.alias("pct"),
-        F.when(pct > t, F.lit("up")).when(pct < -t, F.lit("down")).otherwise(F.lit("flat")).alias("direction"),
+        F.when(up, F.lit("up")).when(down, F.lit("down")).otherwise(F.lit("flat")).alias("direction"),
     )
 
 
@@ -210,7 +239,7 @@ def revenue_outlook(board: DataFrame) -> DataFrame:
         F.col("forecast_revenue").alias("top_revenue"),
     )
     totals = board.agg(
-        round_half_even(F.coalesce(F.sum("forecast_revenue"), F.lit(0.0)), 2).alias("total_revenue"),
+        (F.coalesce(F.sum(to_cents("forecast_revenue")), F.lit(0)) / F.lit(100.0)).alias("total_revenue"),
         F.count(F.lit(1)).cast("long").alias("skus"),
     )
     return totals.join(leader, F.lit(True), "left").select(
@@ -221,7 +250,7 @@ def revenue_outlook(board: DataFrame) -> DataFrame:
 def category_outlook(board: DataFrame) -> DataFrame:
     """Forecast units, SKU count and SKUs in board order per category text (null is a group)."""
     return board.groupBy("category").agg(
-        round_half_even(F.sum("forecast_total_units"), 2).alias("total_units"),
+        (F.sum(to_cents("forecast_total_units")) / F.lit(100.0)).alias("total_units"),
         F.count(F.lit(1)).cast("long").alias("skus"),
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "sku_id"))), lambda r: r["sku_id"]).alias(
             "sku_ids"
@@ -232,8 +261,13 @@ def category_outlook(board: DataFrame) -> DataFrame:
 def forecast_kpis(board: DataFrame, summary: DataFrame) -> DataFrame:
     """Four headline rows: forecast units, forecast revenue, model MAE and the top revenue SKU."""
     totals = board.agg(
-        F.coalesce(F.sum("forecast_total_units"), F.lit(0.0)).alias("units"),
-        F.coalesce(F.sum("forecast_revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(to_cents("forecast_total_units")), F.lit(0)).alias("_units_c"),
+        F.coalesce(F.sum(to_cents("forecast_revenue")), F.lit(0)).alias("_revenue_c"),
+    ).select(
+        (F.col("_units_c") / F.lit(100.0)).alias("units"),
+        (F.col("_revenue_c") / F.lit(100.0)).alias("revenue"),
+        F.format_number(div_half_even(F.col("_units_c"), F.lit(100)), 0).alias("units_text"),
+        F.format_number(div_half_even(F.col("_revenue_c"), F.lit(100)), 0).alias("revenue_text"),
     )
     leader = board.where(F.col("rank") == 1).select(F.col("sku_name").alias("leader"))
     mae = summary.select(F.col("overall_mae").alias("mae"))
@@ -242,13 +276,13 @@ def forecast_kpis(board: DataFrame, summary: DataFrame) -> DataFrame:
         F.struct(
             F.lit("forecast_units").alias("kpi"),
             F.col("units").alias("value_num"),
-            format_amount(F.col("units"), 0).alias("value_text"),
+            F.col("units_text").alias("value_text"),
             F.lit("Total predicted units across all SKUs over the horizon").alias("hint"),
         ),
         F.struct(
             F.lit("forecast_revenue").alias("kpi"),
             F.col("revenue").alias("value_num"),
-            format_amount(F.col("revenue"), 0, RUPEE).alias("value_text"),
+            F.concat(F.lit(RUPEE), F.col("revenue_text")).alias("value_text"),
             F.lit("Forecast units times list price").alias("hint"),
         ),
         F.struct(
@@ -308,15 +342,14 @@ def catalog_lookup(catalog: DataFrame, records: DataFrame) -> DataFrame:
 
 def latest_price_revenue(per_sku: DataFrame, attributes: DataFrame, latest: DataFrame) -> DataFrame:
     """Forecast revenue at each SKU's latest price, and whether that price differs from the earliest."""
-    total = _sum_array(rounded_forecast(F.col("forecast")))
     return (
-        per_sku.select("sku_id", total.alias("_s"))
+        per_sku.select("sku_id", forecast_cents(F.col("forecast")).alias("_cents"))
         .join(latest, "sku_id")
         .join(attributes.select("sku_id", F.col("unit_price").alias("_first_price")), "sku_id")
         .select(
             "sku_id",
             "latest_price",
-            round_half_even(F.col("_s") * F.col("latest_price"), 2).alias("forecast_revenue_latest"),
+            money_2dp(F.col("_cents"), "latest_price").alias("forecast_revenue_latest"),
             (~F.col("latest_price").eqNullSafe(F.col("_first_price"))).alias("price_changed"),
         )
     )
