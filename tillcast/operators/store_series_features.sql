@@ -20,4 +20,4 @@ SELECT date, store_id, sku_id, sku_name, category, unit_price, units_sold, reven
        CAST(dayofweek(date) + 1 AS INTEGER) AS dow,
        CAST(weekofyear(date) AS INTEGER) AS weekofyear
 FROM daily
-WINDOW w AS (PARTITION BY store_id, sku_id ORDER BY date)
+WINDOW w AS (PARTITION BY store_id, sku_id ORDER BY date ASC NULLS FIRST)

@@ -12,7 +12,7 @@ WITH RECURSIVE clean AS (
   SELECT date, store_id, sku_id, sku_name, category, unit_price, units_sold, revenue, promo_flag
   FROM ranked WHERE rn = 1
 ), series AS (
-  SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY date, store_id ASC NULLS FIRST) AS pos,
+  SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY date ASC NULLS FIRST, store_id ASC NULLS FIRST) AS pos,
          count(*) OVER (PARTITION BY sku_id) AS n
   FROM daily
 ), stats AS (
