@@ -125,7 +125,7 @@ def data_lines(split: DataFrame, hdr: DataFrame) -> DataFrame:
     for c in SALES_COLUMNS:
         idx = F.array_position(names, c)
         cols.append((idx > 0).alias(f"has_{c}"))
-        cols.append(F.when(idx > 0, F.element_at("fields", idx.cast("int"))).alias(f"cell_{c}"))
+        cols.append(F.when(idx > 0, F.try_element_at("fields", idx.cast("int"))).alias(f"cell_{c}"))
     return rows.select(*cols)
 
 

@@ -81,24 +81,31 @@ class IndexedSeries:
         return [F.col("date").asc()] + [F.col(c).asc_nulls_first() for c in self.order]
 
 
+def longest_series(rows: DataFrame, key: tuple[str, ...]) -> int | None:
+    """Rows in the longest series (one aggregate job; Parquet reads only the key columns)."""
+    return rows.groupBy(*key).count().agg(F.max("count")).first()[0]
+
+
 def index_series(
     rows: DataFrame,
     key: tuple[str, ...] = ("sku_id",),
     order: tuple[str, ...] = ("store_id",),
     block_rows: int = 1 << 20,
     blocked: bool | None = None,
+    longest: int | None = None,
 ) -> IndexedSeries:
     """Number each series' rows 1..n in (date, *order) order, nulls first.
 
     ``key`` and ``date`` plus ``order`` must identify a row.  ``blocked=None``
-    looks at the longest series (one small aggregate job over a pruned scan)
-    and blocks only if it exceeds ``block_rows``; ``True`` or ``False`` forces
-    a layout.
+    blocks only if the longest series exceeds ``block_rows``: ``longest`` is
+    a known upper bound on series length, or else it is measured with one
+    small aggregate job.  ``True`` or ``False`` forces a layout.
     """
     key = tuple(key)
     order = tuple(order)
     if blocked is None:
-        longest = rows.groupBy(*key).count().agg(F.max("count")).first()[0]
+        if longest is None:
+            longest = longest_series(rows, key)
         blocked = bool(longest is not None and longest > block_rows)
     if not blocked:
         spec = Window.partitionBy(*key).orderBy(

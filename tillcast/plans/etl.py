@@ -13,7 +13,8 @@ from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators import clean as C
 from tillcast.operators import features as FT
 from tillcast.operators import summary as S
-from tillcast.sources.tables import read_sales
+from tillcast.operators.windows import longest_series
+from tillcast.sources.tables import read_sales, read_table
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -36,17 +37,29 @@ def transaction_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return C.daily_sales(read_sales(spark, root), duplicates="sum")
 
 
+def raw_longest(spark: SparkSession, root: str, key: tuple[str, ...]) -> int | None:
+    """Raw rows of the largest key: an upper bound on its cleaned series length.
+
+    Reads only the key columns, so it costs far less than cleaning the table.
+    """
+    return longest_series(read_table(spark, root, "store_sales").select(*key), key)
+
+
 def daily_features(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lag, rolling and calendar features of every daily row, one series per SKU."""
-    return FT.daily_features(C.daily_sales(read_sales(spark, root)), config)
+    key = ("sku_id",)
+    return FT.daily_features(
+        C.daily_sales(read_sales(spark, root)), config, key=key, longest=raw_longest(spark, root, key)
+    )
 
 
 def store_series_features(
     spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Daily features with each (store, SKU) as its own series."""
+    key = ("store_id", "sku_id")
     return FT.daily_features(
-        C.daily_sales(read_sales(spark, root)), config, key=("store_id", "sku_id")
+        C.daily_sales(read_sales(spark, root)), config, key=key, longest=raw_longest(spark, root, key)
     )
 
 
@@ -63,7 +76,8 @@ def revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
 def etl_profile(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Metadata of one ETL run."""
     daily = C.daily_sales(read_sales(spark, root))
-    return S.etl_profile(daily, FT.daily_features(daily, config), S.sku_summary(daily))
+    features = FT.daily_features(daily, config, longest=raw_longest(spark, root, ("sku_id",)))
+    return S.etl_profile(daily, features, S.sku_summary(daily))
 
 
 def approx_sales_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tillcast.operators import reports as R
 from tillcast.operators import series as SE
 from tillcast.operators.clean import daily_sales
 from tillcast.operators.windows import IndexedSeries
+from tillcast.session import checkpoint_dir
 from tillcast.sources.tables import read_sales, read_table
 
 
@@ -39,13 +40,29 @@ class ForecastRun:
     model_name: str = "linear"
     blocked: bool | None = None
 
+    materialize: bool = True
+
     @cached_property
     def series(self) -> IndexedSeries:
-        return SE.sku_series(self.daily, self.config, self.blocked)
+        """The numbered daily series, written once to the checkpoint folder when ``materialize``.
+
+        Every other table of the run reads these rows; writing them once cuts
+        the lineage so a lost executor recomputes from the checkpoint, not
+        from the raw sales, and no branch repeats the de-duplication.
+        """
+        daily = self.daily
+        if self.materialize:
+            checkpoint_dir(daily.sparkSession)
+            daily = daily.checkpoint(eager=True)
+        series = SE.sku_series(daily, self.config, self.blocked)
+        if not self.materialize:
+            return series
+        rows = series.rows.checkpoint(eager=True)
+        return IndexedSeries(rows, series.key, series.order, series.block_rows, series.blocked)
 
     @cached_property
     def stats(self) -> DataFrame:
-        return SE.series_stats(self.daily)
+        return SE.series_stats(self.series.rows)
 
     @cached_property
     def eligible(self) -> DataFrame:

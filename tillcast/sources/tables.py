@@ -151,6 +151,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has task slots.
+
+    A large table arrives in many splits and is returned as it is.  A table
+    stored as one small file scans in a single task, and everything up to
+    its first shuffle would run on one core; it is redistributed evenly.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
     """The stored sales history in the canonical nine-column schema."""
-    return read_table(spark, root, "store_sales")
+    return spread(read_table(spark, root, "store_sales"))
