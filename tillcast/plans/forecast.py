@@ -39,6 +39,7 @@ class ForecastRun:
     config: ForecastConfig = DEFAULT_CONFIG
     model_name: str = "linear"
     blocked: bool | None = None
+    forecaster: str = "linear"
 
     materialize: bool = True
 
@@ -105,6 +106,10 @@ class ForecastRun:
     @cached_property
     def scored(self) -> DataFrame:
         flagged = SE.split_flags(self.windows, self.offsets, self.config)
+        if self.forecaster == "lstm":
+            from tillcast.operators import lstm
+
+            return lstm.score_windows(flagged, self._model()).select("sku_id", "pos", "y", "yhat", "is_train")
         model = F.broadcast(self._model())
         return flagged.crossJoin(model).select(
             "sku_id",
@@ -116,7 +121,12 @@ class ForecastRun:
 
     @cached_property
     def per_sku(self) -> DataFrame:
-        run = M.forecast_from_tails(self.tails, self.scalers, self._model(), self.config)
+        if self.forecaster == "lstm":
+            from tillcast.operators import lstm
+
+            run = lstm.forecast_from_tails(self.tails, self.scalers, self._model(), self.config)
+        else:
+            run = M.forecast_from_tails(self.tails, self.scalers, self._model(), self.config)
         run = run.join(self.stats.select("sku_id", "last_date"), "sku_id")
         return EV.with_backtest_errors(run, self.config)
 
@@ -344,6 +354,34 @@ def catalog_forecast_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 # Fitting -------------------------------------------------------------------
 
+def fit_global_lstm(spark: SparkSession, root: str, epochs: int = 12, seed: int = 42) -> DataFrame:
+    """Train the global LSTM on the pooled training windows; one row of weights and fit figures.
+
+    Returns the serialised weights, the epochs run, the training window count
+    and the training and test MSE in z-space.
+    """
+    from tillcast.operators import lstm
+
+    run = sales_run(spark, root, with_model=False)
+    model = lstm.fit_lstm(run.train_windows, epochs=epochs, seed=seed, window=run.config.window).checkpoint(eager=True)
+    flagged = SE.split_flags(run.windows, run.offsets, run.config)
+    scored = lstm.score_windows(flagged, model)
+    fit = scored.agg(
+        F.count_if("is_train").alias("train_windows"),
+        F.avg(F.when(F.col("is_train"), (F.col("y") - F.col("yhat")) ** 2)).alias("train_mse"),
+        F.avg(F.when(~F.col("is_train"), (F.col("y") - F.col("yhat")) ** 2)).alias("test_mse"),
+    )
+    return model.crossJoin(fit).select(
+        F.lit("lstm").alias("backend"),
+        F.lit(max(3, epochs)).alias("epochs"),
+        F.lit(lstm.N_PARAMS).alias("n_params"),
+        "theta",
+        "train_windows",
+        "train_mse",
+        "test_mse",
+    )
+
+
 def fit_global_linear(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares linear model over the pooled training windows (test windows unused)."""
     run = sales_run(spark, root, with_model=False)
