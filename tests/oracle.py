@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -35,7 +36,9 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in v.items())
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return tuple((k, _norm(x)) for k, x in v.asDict().items())
     return v
