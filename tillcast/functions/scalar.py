@@ -41,14 +41,24 @@ def iso_week(c: Column | str) -> Column:
     return F.weekofyear(_col(c))
 
 
-def format_amount(c: Column | str, dp: int = 0, prefix: str = "") -> Column:
-    """Text with comma thousands separators, rounded half to even, e.g. 783841 -> '783,841'.
+def format_amount(c: Column | str, dp: int = 0, prefix: str = "", style: str = "western") -> Column:
+    """Text with digit grouping, rounded half to even: 1234567 -> '1,234,567'.
 
-    ``format_number`` rounds half up on the decimal text, so the value is
-    rounded here first with :func:`round_half_even`.
+    ``style="indian"`` groups the last three digits and then pairs, as Indian
+    figures are written: 1234567 -> '12,34,567'.  The value is rounded with
+    :func:`round_half_even` first, since ``format_number`` rounds half up.
     """
     rounded = round_half_even(_col(c), dp)
     text = F.format_number(rounded, dp)
+    if style == "indian":
+        digits = F.regexp_replace(text, ",", "")
+        whole = F.regexp_extract(digits, r"^(-?)(\d+)", 2)
+        sign = F.regexp_extract(digits, r"^(-?)", 1)
+        frac = F.regexp_extract(digits, r"(\.\d+)$", 1)
+        grouped = F.regexp_replace(whole, r"(\d)(?=(\d\d)*\d{3}$)", "$1,")
+        text = F.concat(sign, grouped, frac)
+    elif style != "western":
+        raise ValueError(f"unknown grouping style {style!r}")
     return F.when(rounded.isNull(), F.lit(None)).otherwise(F.concat(F.lit(prefix), text))
 
 

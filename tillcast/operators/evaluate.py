@@ -81,16 +81,15 @@ def scaled_test_mae(scored: DataFrame) -> DataFrame:
 
 def model_summary(
     metrics: DataFrame,
-    split: DataFrame,
+    counts: DataFrame,
     scaled_mae: DataFrame,
     model_name: str = "linear",
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """One row: model, window, horizon, window counts, mean rounded errors, SKU count, scaled MAE."""
-    counts = split.agg(
-        F.count_if(F.col("is_train")).cast("long").alias("train_windows"),
-        F.count_if(~F.col("is_train")).cast("long").alias("test_windows"),
-    )
+    """One row: model, window, horizon, window counts, mean rounded errors, SKU count, scaled MAE.
+
+    ``counts`` is the one-row train/test window count of the pooled split.
+    """
     errors = metrics.agg(
         mean_2dp("mae").alias("overall_mae"),
         mean_2dp("rmse").alias("overall_rmse"),

@@ -107,6 +107,13 @@ def _is_date(c: Column) -> Column:
     return F.coalesce(c.rlike(DATE_PATTERN) & day.isNotNull() & full, F.lit(False))
 
 
+def parse_date(c: Column, formats: tuple[str, ...] = ()) -> Column:
+    """The day of an ISO date or date-time cell, else of the first extra format that parses it."""
+    iso = F.when(_is_date(c), F.to_date(F.substring(c, 1, 10)))
+    extra = [F.to_date(F.try_to_timestamp(c, F.lit(f))) for f in formats]
+    return F.coalesce(iso, *extra) if extra else iso
+
+
 def data_lines(split: DataFrame, hdr: DataFrame) -> DataFrame:
     """Non-empty data lines with their header, field counts and one cell column per canonical name.
 
@@ -242,10 +249,25 @@ def _number(c: Column) -> Column:
     return F.when(_is_decimal(c), c.cast("double"))
 
 
-def normalize_lines(flags: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def cell_flags(cells: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
+    """Bad-date and bad-units flags of text cells (``cell_<name>`` and ``has_<name>`` columns)."""
+    date, units = F.col("cell_date"), F.col("cell_units_sold")
+    bad_date = F.col("has_date") & parse_date(date, formats).isNull()
+    bad_units = F.col("has_units_sold") & (_blank(units) | ~_is_decimal(units))
+    return cells.withColumn("bad_date", bad_date).withColumn("bad_units", bad_units)
+
+
+def coerce_cells(flags: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical typed columns from text cells, with defaults; dates in ISO form or any of ``formats``."""
+    ids = flags.withColumn("file_id", F.lit(None).cast("long")).withColumn("line_no", F.lit(None).cast("int"))
+    return normalize_lines(ids, formats=formats).drop("file_id", "line_no")
+
+
+def normalize_lines(flags: DataFrame, keep: tuple[str, ...] = (), formats: tuple[str, ...] = ()) -> DataFrame:
     """Canonical sales columns of validated data lines, with defaults and coercions applied.
 
-    ``keep`` names extra input columns to pass through.
+    ``keep`` names extra input columns to pass through; ``formats`` adds date
+    patterns to the ISO default.
     """
     sku = F.when(~_blank(F.col("cell_sku_id")), F.col("cell_sku_id"))
     store = F.when(~_blank(F.col("cell_store_id")), F.col("cell_store_id")).otherwise(F.lit(DEFAULT_STORE))
@@ -258,7 +280,7 @@ def normalize_lines(flags: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return flags.select(
         "file_id",
         F.col("line_no").cast("int").alias("line_no"),
-        F.to_date(F.substring("cell_date", 1, 10)).alias("date"),
+        parse_date(F.col("cell_date"), formats).alias("date"),
         store.alias("store_id"),
         sku.alias("sku_id"),
         name.alias("sku_name"),

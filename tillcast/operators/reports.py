@@ -206,7 +206,8 @@ BOARD_COLUMNS = (
 
 def planning_board(records: DataFrame) -> DataFrame:
     """SKUs ranked by forecast revenue (null last), ties by SKU id; ranks are distinct."""
-    ranked = with_global_rank(records, [F.col("forecast_revenue").desc_nulls_last(), F.col("sku_id").asc()])
+    narrow = records.select(*BOARD_COLUMNS[1:])
+    ranked = with_global_rank(narrow, [F.col("forecast_revenue").desc_nulls_last(), F.col("sku_id").asc()])
     return ranked.select(*BOARD_COLUMNS)
 
 
@@ -326,6 +327,16 @@ def actual_vs_forecast(per_sku: DataFrame, tail: DataFrame) -> DataFrame:
     return hist.unionByName(fut)
 
 
+def sku_detail(records: DataFrame, sku_ids: DataFrame | str) -> DataFrame:
+    """Forecast records of the given SKU ids (exact match); no rows means not found.
+
+    ``sku_ids`` is one id or a DataFrame with a ``sku_id`` column (a semi-join).
+    """
+    if isinstance(sku_ids, str):
+        return records.where(F.col("sku_id") == F.lit(sku_ids))
+    return records.join(sku_ids.select("sku_id"), "sku_id", "left_semi")
+
+
 def catalog_lookup(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """Each catalog SKU's forecast record by exact id; ``found`` is false when there is none."""
     rec = records.select(

@@ -160,11 +160,12 @@ def training_windows(scaled: IndexedSeries, config: ForecastConfig = DEFAULT_CON
     w = config.window
 
     def build(rows: DataFrame, spec) -> DataFrame:
-        frame = spec.rowsBetween(-w, -1)
+        # Fixed-offset lags share one window pass; a sliding collect_list would rebuild every frame.
+        lags = [F.lag("z", k).over(spec) for k in range(w, 0, -1)]
         return rows.select(
             "sku_id",
             "pos",
-            F.collect_list("z").over(frame).alias("x"),
+            F.array(*lags).alias("x"),
             F.col("z").alias("y"),
             "_halo",
             *(["_block"] if "_block" in rows.columns else []),
@@ -189,6 +190,19 @@ def window_offsets(stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) ->
     return with_offsets.crossJoin(total)
 
 
+def split_counts(offsets: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row: train and test window counts of the pooled split, from the per-SKU totals alone."""
+    total = offsets.agg(F.coalesce(F.max("total_windows"), F.lit(0)).alias("_n"))
+    n_train = F.floor(F.col("_n") * F.lit(config.train_fraction)).cast("long")
+    return total.select(n_train.alias("train_windows"), (F.col("_n") - n_train).cast("long").alias("test_windows"))
+
+
+def skus_with_test_windows(offsets: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """SKUs holding at least one pooled test window (their windows reach past the train cut)."""
+    n_train = F.floor(F.col("total_windows") * F.lit(config.train_fraction))
+    return offsets.where(F.col("offset") + F.col("n_windows") > n_train).select("sku_id")
+
+
 def split_flags(windows: DataFrame, offsets: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``seq`` and ``is_train`` to window rows: the first floor(0.8 N) by (SKU, pos) train."""
     n_train = F.floor(F.col("total_windows") * F.lit(config.train_fraction))

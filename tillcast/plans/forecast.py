@@ -20,7 +20,7 @@ from tillcast.operators import model as M
 from tillcast.operators import reports as R
 from tillcast.operators import series as SE
 from tillcast.operators.clean import daily_sales
-from tillcast.operators.windows import IndexedSeries
+from tillcast.operators.windows import IndexedSeries, longest_series
 from tillcast.session import checkpoint_dir
 from tillcast.sources.tables import read_sales, read_table
 
@@ -40,6 +40,7 @@ class ForecastRun:
     model_name: str = "linear"
     blocked: bool | None = None
     forecaster: str = "linear"
+    longest: int | None = None
 
     materialize: bool = True
 
@@ -52,10 +53,14 @@ class ForecastRun:
         from the raw sales, and no branch repeats the de-duplication.
         """
         daily = self.daily
+        blocked = self.blocked
+        if blocked is None and self.longest is not None:
+            blocked = self.longest > self.config.block_rows
         if self.materialize:
             checkpoint_dir(daily.sparkSession)
-            daily = daily.checkpoint(eager=True)
-        series = SE.sku_series(daily, self.config, self.blocked)
+            if blocked is None:
+                daily = daily.checkpoint(eager=True)
+        series = SE.sku_series(daily, self.config, blocked)
         if not self.materialize:
             return series
         rows = series.rows.checkpoint(eager=True)
@@ -103,9 +108,21 @@ class ForecastRun:
         flagged = SE.split_flags(self.windows, self.offsets, self.config)
         return flagged.where(F.col("is_train")).select("sku_id", "pos", "x", "y")
 
+    @cached_property
+    def test_scored(self) -> DataFrame:
+        """Scores of the pooled test windows only; windows are built just for SKUs that hold some."""
+        skus = SE.skus_with_test_windows(self.offsets, self.config)
+        rows = self.series.rows.join(skus, "sku_id", "left_semi")
+        part = IndexedSeries(rows, self.series.key, self.series.order, self.series.block_rows, self.series.blocked)
+        windows = SE.training_windows(SE.scaled_rows(part, self.scalers), self.config)
+        flagged = SE.split_flags(windows, self.offsets, self.config).where(~F.col("is_train"))
+        return self._score(flagged)
+
     @cached_property
     def scored(self) -> DataFrame:
-        flagged = SE.split_flags(self.windows, self.offsets, self.config)
+        return self._score(SE.split_flags(self.windows, self.offsets, self.config))
+
+    def _score(self, flagged: DataFrame) -> DataFrame:
         if self.forecaster == "lstm":
             from tillcast.operators import lstm
 
@@ -136,11 +153,12 @@ class ForecastRun:
 
     @cached_property
     def scaled_mae(self) -> DataFrame:
-        return EV.scaled_test_mae(self.scored)
+        return EV.scaled_test_mae(self.test_scored)
 
     @cached_property
     def summary(self) -> DataFrame:
-        return EV.model_summary(self.metrics, self.split, self.scaled_mae, self.model_name, self.config)
+        counts = SE.split_counts(self.offsets, self.config)
+        return EV.model_summary(self.metrics, counts, self.scaled_mae, self.model_name, self.config)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -170,7 +188,9 @@ def sales_run(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_C
     """A forecast run over the stored sales in ``root`` with the latest stored linear model."""
     daily = daily_sales(read_sales(spark, root))
     model = M.stored_linear_model(read_table(spark, root, "forecast_models"), config.window) if with_model else None
-    return ForecastRun(daily, model, config)
+    keys = read_table(spark, root, "store_sales").select("sku_id").where(F.col("sku_id").isNotNull())
+    longest = longest_series(keys, ("sku_id",))
+    return ForecastRun(daily, model, config, longest=longest)
 
 
 # Series tables -------------------------------------------------------------
