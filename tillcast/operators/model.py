@@ -65,36 +65,50 @@ def recursive_forecast(
     return F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step, lambda acc: acc["out"])
 
 
-def fit_linear(windows: DataFrame, window: int) -> tuple[list[float], float, int]:
-    """Least-squares weights and bias for ``y ~ bias + weights . x`` over the given window rows.
+def gram_matrix(windows: DataFrame, window: int) -> np.ndarray:
+    """Sums of products of ``[1, x, y]`` over the window rows: the Gram matrix, one aggregate.
 
-    One aggregate computes the Gram matrix of ``[1, x]`` and its product
-    with ``y`` (partial sums per task, a few hundred numbers in total); the
-    driver solves the small normal equations.  When they are singular the
-    minimum-norm solution is returned, which still minimises the loss.
+    Each row's upper-triangle products form one vector (plain column
+    arithmetic, compiled with the projection) and MLlib's ``Summarizer``
+    adds the vectors with partial aggregation, so the driver receives one
+    small matrix whatever the number of windows.
     """
-    x = F.col("x")
-    exprs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")]
-    for i in range(window):
-        exprs.append(F.sum(x[i]).alias(f"sx_{i}"))
-        exprs.append(F.sum(x[i] * F.col("y")).alias(f"sxy_{i}"))
-        for j in range(i, window):
-            exprs.append(F.sum(x[i] * x[j]).alias(f"sxx_{i}_{j}"))
-    row = windows.agg(*exprs).first().asDict()
-    n = int(row["n"] or 0)
-    if n == 0:
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    terms = [F.lit(1.0)] + [F.col("x")[i] for i in range(window)] + [F.col("y")]
+    k = len(terms)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    products = F.array(*[terms[i] * terms[j] for i, j in pairs])
+    total = (
+        windows.select(array_to_vector(products).alias("p"))
+        .agg(Summarizer.sum(F.col("p")).alias("s"))
+        .first()
+        .s
+    )
+    g = np.zeros((k, k))
+    if total is None:
+        return g
+    for (i, j), value in zip(pairs, total.toArray()):
+        g[i, j] = g[j, i] = value
+    return g
+
+
+def fit_linear(windows: DataFrame, window: int) -> tuple[list[float], float, int, float]:
+    """Least-squares weights, bias, row count and mean squared residual for ``y ~ bias + weights . x``.
+
+    The driver solves the small normal equations from :func:`gram_matrix`;
+    when they are singular the minimum-norm solution is returned, which still
+    minimises the loss.
+    """
+    g = gram_matrix(windows, window)
+    if g[0, 0] == 0:
         raise ValueError("no training windows: every series is shorter than the training minimum")
-    a = np.zeros((window + 1, window + 1))
-    b = np.zeros(window + 1)
-    a[0, 0] = n
-    b[0] = row["sy"]
-    for i in range(window):
-        a[0, i + 1] = a[i + 1, 0] = row[f"sx_{i}"]
-        b[i + 1] = row[f"sxy_{i}"]
-        for j in range(i, window):
-            a[i + 1, j + 1] = a[j + 1, i + 1] = row[f"sxx_{i}_{j}"]
+    k = window + 1
+    a, b, yy, n = g[:k, :k], g[:k, k], g[k, k], g[0, 0]
     theta, *_ = np.linalg.lstsq(a, b, rcond=None)
-    return [float(v) for v in theta[1:]], float(theta[0]), n
+    sse = max(yy - 2.0 * theta @ b + theta @ a @ theta, 0.0)
+    return [float(v) for v in theta[1:]], float(theta[0]), int(round(n)), float(sse / n)
 
 
 def model_frame(spark, weights: list[float], bias: float, model_id: int | None = None) -> DataFrame:

@@ -405,11 +405,11 @@ def fit_global_lstm(spark: SparkSession, root: str, epochs: int = 12, seed: int
 def fit_global_linear(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares linear model over the pooled training windows (test windows unused)."""
     run = sales_run(spark, root, with_model=False)
-    train = run.train_windows
-    weights, bias, _ = M.fit_linear(train, run.config.window)
-    model = M.model_frame(spark, weights, bias)
-    fit = M.training_mse(train, model)
-    return model.crossJoin(fit).select("weights", "bias", "train_windows", "train_mse")
+    weights, bias, n, mse = M.fit_linear(run.train_windows, run.config.window)
+    return spark.createDataFrame(
+        [([float(w) for w in weights], float(bias), int(n), float(mse))],
+        "weights array<double>, bias double, train_windows bigint, train_mse double",
+    )
 
 
 def leak_free_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -429,7 +429,7 @@ def leak_free_backtest(spark: SparkSession, root: str) -> DataFrame:
         context.drop("n_rows"), run.series.key, run.series.order, run.series.block_rows, run.series.blocked
     )
     windows = SE.training_windows(SE.scaled_rows(ctx_series, scalers), cfg)
-    weights, bias, _ = M.fit_linear(windows, cfg.window)
+    weights, bias, _, _ = M.fit_linear(windows, cfg.window)
     model = M.model_frame(spark, weights, bias)
     per_sku = EV.with_backtest_errors(M.forecast_from_tails(run.tails, scalers, model, cfg), cfg)
     return per_sku.select(

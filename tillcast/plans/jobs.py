@@ -66,7 +66,7 @@ def fit_model(run: ForecastRun, backend: str = "linear", epochs: int = 12, seed:
     """Fit the global model on the pooled training windows; test windows are not used."""
     spark = run.daily.sparkSession
     if backend == "linear":
-        weights, bias, _ = M.fit_linear(run.train_windows, run.config.window)
+        weights, bias, _, _ = M.fit_linear(run.train_windows, run.config.window)
         return M.model_frame(spark, weights, bias, model_id=None)
     if backend == "lstm":
         from tillcast.operators import lstm
