@@ -2,11 +2,11 @@
 
 Training is iterative parameter mixing: the pooled training windows are
 hashed into shards of bounded size; each epoch the current weights are
-broadcast, every shard runs mini-batch Adam over its own windows in an
-``applyInPandas`` task, and the driver averages the shards' weights and
-optimiser moments, weighted by their window counts.  Only the weights (19,009
-numbers per shard) travel to the driver.  With one shard this is ordinary
-mini-batch training.
+broadcast, every shard runs mini-batch Adam over its own windows in a
+``mapInPandas`` task, and the shards' weights and optimiser moments are
+averaged, weighted by their window counts, by an aggregate on the executors.
+Only the averaged weights (19,009 numbers) reach the driver.  With one shard
+this is ordinary mini-batch training.
 
 Scoring and the recursive forecast run in ``mapInPandas``: each Arrow batch
 holds many SKUs and every step is one batched forward pass.
@@ -19,6 +19,8 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,16 +196,24 @@ def fit_lstm(train_windows: DataFrame, epochs: int = 12, seed: int = 42, window:
     step = 0
     for epoch in range(max(3, int(epochs))):
         state = spark.sparkContext.broadcast((_to_bytes(theta), _to_bytes(m), _to_bytes(v), step))
-        parts = sharded.mapInPandas(
-            _shard_trainer(state, epoch, seed), "shard int, n long, steps long, theta binary, m binary, v binary"
-        ).collect()
+        shards_out = sharded.mapInPandas(
+            _shard_trainer(state, epoch, seed),
+            "shard int, n long, steps long, theta array<double>, m array<double>, v array<double>",
+        )
+        # Row-weighted sums of the shards' weights and moments, added on executors.
+        mixed = shards_out.agg(
+            F.sum("n").alias("n"),
+            F.sum(F.col("steps") * F.col("n")).alias("steps_n"),
+            Summarizer.sum(array_to_vector("theta")).alias("theta"),
+            Summarizer.sum(array_to_vector("m")).alias("m"),
+            Summarizer.sum(array_to_vector("v")).alias("v"),
+        ).first()
         state.unpersist()
-        parts = [r for r in parts if r.n > 0]
-        total = float(sum(r.n for r in parts))
-        theta = sum(_from_bytes(r.theta) * (r.n / total) for r in parts)
-        m = sum(_from_bytes(r.m) * (r.n / total) for r in parts)
-        v = sum(_from_bytes(r.v) * (r.n / total) for r in parts)
-        step += int(round(sum(r.steps * (r.n / total) for r in parts)))
+        total = float(mixed.n)
+        theta = mixed.theta.toArray() / total
+        m = mixed.m.toArray() / total
+        v = mixed.v.toArray() / total
+        step += int(round(mixed.steps_n / total))
     return spark.createDataFrame([(_to_bytes(theta), int(window))], "theta binary, window int")
 
 
@@ -223,14 +233,15 @@ def _shard_trainer(state, epoch: int, seed: int):
         th, mm, vv, st2 = adam_epoch(
             _from_bytes(raw_theta), _from_bytes(raw_m), _from_bytes(raw_v), st, xs, ys, rng
         )
+        weight = float(len(ys))
         yield pd.DataFrame(
             {
                 "shard": [shard],
                 "n": [len(ys)],
                 "steps": [st2 - st],
-                "theta": [_to_bytes(th)],
-                "m": [_to_bytes(mm)],
-                "v": [_to_bytes(vv)],
+                "theta": [th * weight],
+                "m": [mm * weight],
+                "v": [vv * weight],
             }
         )
 
@@ -245,6 +256,17 @@ def load_lstm(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema("theta binary, window int").parquet(f"{out}/lstm")
 
 
+def _spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread rows over at least every task slot before CPU-heavy Python work.
+
+    An explicit partition count is kept as given by adaptive execution, which
+    would otherwise merge a small but expensive input into a single task.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return df.repartition(n)
+
+
 def score_windows(windows: DataFrame, model: DataFrame) -> DataFrame:
     """One-step predictions (yhat) for window rows carrying ``x``."""
     theta = model.first().theta
@@ -263,7 +285,7 @@ def score_windows(windows: DataFrame, model: DataFrame) -> DataFrame:
             yield pdf
 
     schema = windows.schema.add("yhat", "double")
-    return windows.select(*cols).mapInPandas(predict, schema)
+    return _spread_for_python(windows.select(*cols)).mapInPandas(predict, schema)
 
 
 def _recursive(th: np.ndarray, seeds: np.ndarray, mu: np.ndarray, sigma: np.ndarray, horizon: int) -> np.ndarray:
@@ -301,4 +323,4 @@ def forecast_from_tails(tails: DataFrame, scalers: DataFrame, model: DataFrame,
             pdf["forecast"] = list(fut)
             yield pdf
 
-    return joined.mapInPandas(run, schema)
+    return _spread_for_python(joined).mapInPandas(run, schema)
