@@ -22,6 +22,7 @@ ETL_QUERIES = [
     "dedupe_sales",
     "daily_sales",
     "transaction_daily_sales",
+    "transaction_daily_features",
     "daily_features",
     "store_series_features",
     "sku_summary",

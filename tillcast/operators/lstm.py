@@ -23,6 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.session import checkpoint_dir
 
@@ -284,8 +285,9 @@ def score_windows(windows: DataFrame, model: DataFrame) -> DataFrame:
             pdf["yhat"] = forward(th, xs)
             yield pdf
 
-    schema = windows.schema.add("yhat", "double")
-    return _spread_for_python(windows.select(*cols)).mapInPandas(predict, schema)
+    inputs = windows.select(*cols)
+    schema = T.StructType(inputs.schema.fields + [T.StructField("yhat", T.DoubleType())])
+    return _spread_for_python(inputs).mapInPandas(predict, schema)
 
 
 def _recursive(th: np.ndarray, seeds: np.ndarray, mu: np.ndarray, sigma: np.ndarray, horizon: int) -> np.ndarray:
@@ -306,7 +308,13 @@ def forecast_from_tails(tails: DataFrame, scalers: DataFrame, model: DataFrame,
     bc = spark.sparkContext.broadcast(theta)
     w, h = config.window, config.holdout
     joined = tails.join(scalers, "sku_id")
-    schema = joined.schema.add("backtest", "array<double>").add("forecast", "array<double>")
+    schema = T.StructType(
+        joined.schema.fields
+        + [
+            T.StructField("backtest", T.ArrayType(T.DoubleType())),
+            T.StructField("forecast", T.ArrayType(T.DoubleType())),
+        ]
+    )
 
     def run(batches):
         th = _from_bytes(bc.value)

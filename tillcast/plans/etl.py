@@ -63,6 +63,22 @@ def store_series_features(
     )
 
 
+TRANSACTION_ORDER = ("store_id", "unit_price", "sku_name", "category")
+
+
+def transaction_daily_features(
+    spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Daily features over transaction-summed rows: every sale counts, a price change splits a day.
+
+    Within a day a SKU's rows are ordered by store, price, name and category
+    (nulls first), so the series order is total.
+    """
+    key = ("sku_id",)
+    daily = C.daily_sales(read_sales(spark, root), duplicates="sum")
+    return FT.daily_features(daily, config, key=key, longest=raw_longest(spark, root, key), order=TRANSACTION_ORDER)
+
+
 def sku_summary(spark: SparkSession, root: str) -> DataFrame:
     """Past sales per SKU, name, category and price."""
     return S.sku_summary(C.daily_sales(read_sales(spark, root)))

@@ -111,6 +111,15 @@ def train_forecast_run(spark: SparkSession, root: str, out: str | None = None, b
     return forecast_from_records(ST.read_forecast_records(spark, trained.out))
 
 
+def lstm_train_forecast_run(spark: SparkSession, root: str, out: str | None = None, epochs: int = 12) -> DataFrame:
+    """The training job with the LSTM backend: ETL, LSTM fit across executors, backtest and forecast."""
+    out = out or fresh_output(spark, "train-lstm")
+    run_etl(read_sales(spark, root), f"{out}/etl")
+    features = ST.read_daily_features(spark, f"{out}/etl")
+    trained = run_training(features.select(*SALES_COLUMNS), f"{out}/model", "lstm", epochs=epochs)
+    return forecast_from_records(ST.read_forecast_records(spark, trained.out))
+
+
 def forecast_from_records(records: DataFrame) -> DataFrame:
     """One row per SKU and step from the nested forecast records."""
     return records.select("sku_id", F.posexplode("forecast").alias("_i", "_p")).select(
