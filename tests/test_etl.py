@@ -91,3 +91,12 @@ def test_approx_profile_within_five_percent(spark):
     assert got.n_rows == n
     assert abs(got.approx_skus - skus) <= 0.05 * skus
     assert abs(got.approx_stores - stores) <= 0.05 * stores
+
+
+def test_transaction_features_blocked_equal_plain(spark):
+    root = os.path.join(data_root(), "odd")
+    daily = C.daily_sales(etl.read_sales(spark, root), duplicates="sum").cache()
+    order = etl.TRANSACTION_ORDER
+    plain = FT.daily_features(daily, blocked=False, order=order)
+    blocked = FT.daily_features(daily, ForecastConfig(block_rows=11), blocked=True, order=order)
+    assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0

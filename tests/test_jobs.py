@@ -110,3 +110,13 @@ def test_lstm_gradient_and_training_reduces_loss():
     for _ in range(5):
         th, m, v, step = L.adam_epoch(th, m, v, step, xs, ys, rng)
     assert np.mean((L.forward(th, xs) - ys) ** 2) < 0.5 * before
+
+
+def test_lstm_fit_is_repeatable_for_a_fixed_shard_count(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    train = FC.sales_run(spark, root, with_model=False).train_windows
+    a = L.fit_lstm(train, epochs=3, seed=5, shards=3).first().theta
+    b = L.fit_lstm(train, epochs=3, seed=5, shards=3).first().theta
+    assert a == b
+    theta = L._from_bytes(a)
+    assert theta.shape == (L.N_PARAMS,) and np.isfinite(theta).all()
