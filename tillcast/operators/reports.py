@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
-from tillcast.functions.scalar import div_half_even, format_amount, money_2dp, round_half_even, shortest_decimal, to_cents
+from tillcast.functions.scalar import div_half_even, money_2dp, round_half_even, shortest_decimal, to_cents
 from tillcast.operators.ranking import with_global_rank
 
 EM_DASH = "—"
