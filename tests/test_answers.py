@@ -9,19 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows, duck_connection
+from tests.sql_check import assert_same_rows, duck_connection
 from tillcast.operators import answers as A
 from tillcast.plans import answers as PA
 from tillcast.plans import forecast as FC
 from tillcast.sources.tables import QUESTIONS_SCHEMA
-from tillcast.sqlfiles import reference_sql
+from tillcast.sqlfiles import result_sql
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["validate_questions", "route_intent"])
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_result_sql(spark, name, sf):
     root = os.path.join(data_root(), sf)
-    assert_same_rows(getattr(PA, name)(spark, root), duck_connection(root), reference_sql(name))
+    assert_same_rows(getattr(PA, name)(spark, root), duck_connection(root), result_sql(name))
 
 
 def test_routing_examples(spark):

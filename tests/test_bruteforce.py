@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force NumPy versions or other queries."""
+"""Queries without result SQL, checked against brute-force NumPy versions or other queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The sales ETL against reference SQL on DuckDB, plus the feature edge cases."""
+"""The sales ETL against result SQL on DuckDB, plus the feature edge cases."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows, duck_connection
+from tests.sql_check import assert_same_rows, duck_connection
 from tillcast.config import ForecastConfig
 from tillcast.operators import clean as C
 from tillcast.operators import features as FT
 from tillcast.plans import etl
 from tillcast.sources.tables import SALES_SCHEMA
-from tillcast.sqlfiles import reference_sql
+from tillcast.sqlfiles import result_sql
 
 ETL_QUERIES = [
     "clean_sales",
@@ -34,10 +34,10 @@ ETL_QUERIES = [
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ETL_QUERIES)
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_result_sql(spark, name, sf):
     root = os.path.join(data_root(), sf)
     df = getattr(etl, name)(spark, root)
-    assert_same_rows(df, duck_connection(root), reference_sql(name))
+    assert_same_rows(df, duck_connection(root), result_sql(name))
 
 
 def _sales(spark, rows):

@@ -1,4 +1,4 @@
-"""Series, stored-model forecasts and reports against reference SQL on DuckDB."""
+"""Series, stored-model forecasts and reports against result SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows, duck_connection
+from tests.sql_check import assert_same_rows, duck_connection
 from tillcast.plans import forecast as FC
-from tillcast.sqlfiles import reference_sql
+from tillcast.sqlfiles import result_sql
 
 QUERIES = [
     "eligible_series",
@@ -44,13 +44,13 @@ QUERIES = [
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_result_sql(spark, name, sf):
     root = os.path.join(data_root(), sf)
     df = getattr(FC, name)(spark, root)
-    assert_same_rows(df, duck_connection(root), reference_sql(name))
+    assert_same_rows(df, duck_connection(root), result_sql(name))
 
 
 def test_kpi_values(spark):
     root = os.path.join(data_root(), "sf0.001")
     df = FC.forecast_kpis(spark, root).select("kpi", "value_num")
-    assert_same_rows(df, duck_connection(root), reference_sql("forecast_kpi_values"))
+    assert_same_rows(df, duck_connection(root), result_sql("forecast_kpi_values"))

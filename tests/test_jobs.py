@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows, duck_connection
+from tests.sql_check import assert_same_rows, duck_connection
 from tillcast.operators import lstm as L
 from tillcast.plans import etl, jobs, refresh
 from tillcast.plans import forecast as FC
 from tillcast.sources import store as ST
 from tillcast.sources.tables import SALES_COLUMNS
-from tillcast.sqlfiles import reference_sql
+from tillcast.sqlfiles import result_sql
 
 
 def _same(a, b):
@@ -72,10 +72,10 @@ def test_model_and_results_round_trip(spark):
 
 
 @pytest.mark.parametrize("name", ["publish_sales_versions", "restore_baseline_dataset", "refresh_on_arrival"])
-def test_versions_match_reference_sql(spark, name):
+def test_versions_match_result_sql(spark, name):
     root = os.path.join(data_root(), "sf0.01")
     df = getattr(refresh, name)(spark, root, tempfile.mkdtemp(prefix="store-"))
-    assert_same_rows(df, duck_connection(root), reference_sql(name))
+    assert_same_rows(df, duck_connection(root), result_sql(name))
 
 
 def test_stream_restart_publishes_nothing_twice(spark):

@@ -8,16 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows, duck_connection
+from tests.sql_check import assert_same_rows, duck_connection
 from tillcast.plans import synthetic as SYP
 from tillcast.sources import synthetic as SY
 from tillcast.sources.tables import read_table
-from tillcast.sqlfiles import reference_sql
+from tillcast.sqlfiles import result_sql
 
 
-def test_calendar_matches_reference_sql(spark):
+def test_calendar_matches_result_sql(spark):
     root = os.path.join(data_root(), "odd")
-    assert_same_rows(SYP.expand_calendar(spark, root), duck_connection(root), reference_sql("expand_calendar"))
+    assert_same_rows(SYP.expand_calendar(spark, root), duck_connection(root), result_sql("expand_calendar"))
 
 
 @pytest.mark.parametrize("preset,share,days", [("sample", 0.07, 180), ("demo", 0.06, 90)])

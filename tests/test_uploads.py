@@ -1,4 +1,4 @@
-"""Upload validation and normalisation against reference SQL on DuckDB, plus hand-made files."""
+"""Upload validation and normalisation against result SQL on DuckDB, plus hand-made files."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ import os
 import pytest
 
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows, duck_connection
+from tests.sql_check import assert_same_rows, duck_connection
 from tillcast.operators import ingest as I
 from tillcast.plans import uploads as U
 from tillcast.sources.tables import UPLOAD_FILES_SCHEMA, UPLOAD_LINES_SCHEMA
-from tillcast.sqlfiles import reference_sql
+from tillcast.sqlfiles import result_sql
 
 QUERIES = [
     "upload_file_verdicts",
@@ -26,9 +26,9 @@ QUERIES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_result_sql(spark, name, sf):
     root = os.path.join(data_root(), sf)
-    assert_same_rows(getattr(U, name)(spark, root), duck_connection(root), reference_sql(name))
+    assert_same_rows(getattr(U, name)(spark, root), duck_connection(root), result_sql(name))
 
 
 def _upload(spark, files):

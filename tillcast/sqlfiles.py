@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the operators, for checking them against another engine.
+"""Result SQL kept beside the operators: what a query returns, stated for another engine.
 
 Each ``<name>.sql`` file states, in plain SQL over the stored tables, what
 the query of that name returns.  The tests run it on DuckDB and compare.
@@ -12,10 +12,10 @@ _PACKAGE = Path(__file__).resolve().parent
 
 
 def sql_files() -> dict[str, Path]:
-    """Every reference SQL file in the package, by query name."""
+    """Every result SQL file in the package, by query name."""
     return {p.stem: p for p in sorted(_PACKAGE.rglob("*.sql"))}
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
+def result_sql(name: str) -> str:
+    """The result SQL of query ``name``."""
     return sql_files()[name].read_text(encoding="utf-8")
