@@ -85,3 +85,13 @@ def assert_same_rows(df, con, sql, tol=1e-6, ignore=()):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
+
+
+def assert_same_frames(a, b, tol=1e-9):
+    """Two DataFrames hold the same rows as multisets, floats (also nested) within ``tol``."""
+    cols = a.columns
+    got = sorted(_rows([r.asDict(recursive=False) for r in a.collect()], cols), key=_key)
+    want = sorted(_rows([r.asDict(recursive=False) for r in b.select(*cols).collect()], cols), key=_key)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tests.sql_check import assert_same_frames
 from tillcast.operators import clean as C
 from tillcast.operators import features as FT
 from tillcast.plans.forecast import ForecastRun
@@ -49,3 +50,24 @@ def test_forecast_ignores_partitioning(spark):
     rows = a.collect()
     assert all(len(r.forecast) == 14 and min(p.units for p in r.forecast) >= 0 for r in rows)
     assert all(r.rmse >= r.mae for r in rows)
+
+
+def test_blocked_series_give_the_same_forecast_tables(spark):
+    """Cutting every series into small overlapping blocks must not change windows, forecasts or records."""
+    from tillcast.config import ForecastConfig
+    from tillcast.operators.model import stored_linear_model
+
+    root = os.path.join(data_root(), "odd")
+    sales = read_sales(spark, root)
+    model = stored_linear_model(spark.read.parquet(os.path.join(root, "forecast_models.parquet")))
+    daily = C.daily_sales(sales)
+    plain = ForecastRun(daily, model, blocked=False)
+    small = ForecastRun(daily, model, ForecastConfig(block_rows=40), blocked=True)
+    assert small.series.blocked and not plain.series.blocked
+    # Scalers are sums in partition order, so z-scores may differ in the last bits.
+    assert_same_frames(plain.windows, small.windows)
+    assert _same(plain.split, small.split)
+    assert _same(plain.history, small.history)
+    cols = ["sku_id", "history", "forecast", "forecast_total_units", "forecast_revenue", "mae", "rmse", "trend"]
+    assert_same_frames(plain.records.select(*cols), small.records.select(*cols))
+    assert_same_frames(plain.summary, small.summary)
