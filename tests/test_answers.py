@@ -86,3 +86,15 @@ def test_answer_questions_follow_routing(spark):
     q = spark.read.parquet(os.path.join(root, "questions.parquet"))
     per_text = answered.join(q, "question_id").groupBy("question").agg(F.countDistinct("answer").alias("n"))
     assert per_text.where(F.col("n") > 1).count() == 0
+
+
+def test_sku_detail_finds_exact_ids_only(spark):
+    from tillcast.operators.reports import sku_detail
+
+    root = os.path.join(data_root(), "sf0.001")
+    records = FC.forecast_records(spark, root).cache()
+    first = records.select("sku_id").orderBy("sku_id").first().sku_id
+    assert sku_detail(records, first).count() == 1
+    assert sku_detail(records, first.lower() + " ").count() == 0
+    ids = spark.createDataFrame([(first,), ("no-such-sku",)], "sku_id string")
+    assert [r.sku_id for r in sku_detail(records, ids).collect()] == [first]

@@ -79,3 +79,19 @@ def test_normalised_cells(spark):
     assert row.sku_name == 'a "b", c'
     assert (row.unit_price, row.units_sold, row.revenue, row.promo_flag) == (100.0, 3.0, 300.0, 1)
     assert row.store_id == "STR-UPLOAD-01" and row.category == "General"
+
+
+def test_quarantine_kept_plus_set_aside_is_everything(spark):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_root(), "sf0.01")
+    files, split = U._inputs(spark, root)
+    verdicts = I.file_verdicts(files, split)
+    kept, quarantined = I.quarantine_short_history(files, split, verdicts)
+    eligible = verdicts.where(F.col("accepted") | (F.col("reason") == "short_history")).select("file_id")
+    lines = I.line_flags(I.data_lines(split.join(eligible, "file_id", "left_semi"), I.headers(split)))
+    all_rows = I.normalize_lines(lines)
+    cols = all_rows.columns
+    both = kept.select(*cols).unionByName(quarantined.select(*cols))
+    assert both.exceptAll(all_rows).count() == 0 and all_rows.exceptAll(both).count() == 0
+    assert quarantined.where((F.col("reason") != "short_history") | (F.col("sku_lines") >= 30)).count() == 0
