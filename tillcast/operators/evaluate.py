@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.functions.scalar import mean_2dp, round_half_even
+from tillcast.operators.onerow import combine_rows
 
 
 def _mean_of(arr: Column, n: int) -> Column:
@@ -96,8 +97,7 @@ def model_summary(
         F.count(F.lit(1)).cast("long").alias("skus"),
     )
     return (
-        counts.crossJoin(errors)
-        .crossJoin(scaled_mae.select("scaled_test_mae"))
+        combine_rows(counts, errors, scaled_mae.select("scaled_test_mae"))
         .select(
             F.lit(model_name).alias("model"),
             F.lit(config.window).cast("int").alias("window"),

@@ -7,7 +7,7 @@ each SKU brings its own scaler.
 The multi-step forecast is a fold inside one row per SKU: the row carries its
 last ``window`` values, and ``aggregate(sequence(1, horizon), ...)`` appends
 one prediction per step.  There is no per-step join and no driver loop, and
-the model (one row, a fixed size) is the only broadcast.
+the model's few coefficients are constants in the plan.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
+from tillcast.operators.onerow import literal_array, model_coefficients
 
 
 def stored_linear_model(models: DataFrame, window: int = 14) -> DataFrame:
@@ -121,8 +122,9 @@ def model_frame(spark, weights: list[float], bias: float, model_id: int | None =
 
 def training_mse(windows: DataFrame, model: DataFrame) -> DataFrame:
     """Row count and mean squared residual of ``model`` over the window rows (one row)."""
-    scored = windows.crossJoin(F.broadcast(model)).select(
-        ((F.col("y") - score(F.col("x"), F.col("weights"), F.col("bias"))) ** 2).alias("se")
+    weights, bias = model_coefficients(model)
+    scored = windows.select(
+        ((F.col("y") - score(F.col("x"), literal_array(weights), F.lit(bias))) ** 2).alias("se")
     )
     return scored.agg(F.count(F.lit(1)).alias("train_windows"), F.avg("se").alias("train_mse"))
 
@@ -139,9 +141,10 @@ def forecast_from_tails(
     ``forecast`` (unrounded predictions for the days after the series).
     """
     w, h = config.window, config.holdout
-    joined = tails.join(scalers, "sku_id").crossJoin(F.broadcast(model))
+    coef, intercept = model_coefficients(model)
+    joined = tails.join(scalers, "sku_id")
     mu, sigma = F.col("mu"), F.col("sigma")
-    weights, bias = F.col("weights"), F.col("bias")
+    weights, bias = literal_array(coef), F.lit(intercept)
     return joined.select(
         "*",
         recursive_forecast(F.slice("tail_units", 1, w), mu, sigma, weights, bias, h).alias("backtest"),

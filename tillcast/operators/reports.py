@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.functions.scalar import div_half_even, money_2dp, round_half_even, shortest_decimal, to_cents
+from tillcast.operators.onerow import combine_rows
 from tillcast.operators.ranking import with_global_rank
 
 EM_DASH = "—"
@@ -243,7 +244,7 @@ def revenue_outlook(board: DataFrame) -> DataFrame:
         (F.coalesce(F.sum(to_cents("forecast_revenue")), F.lit(0)) / F.lit(100.0)).alias("total_revenue"),
         F.count(F.lit(1)).cast("long").alias("skus"),
     )
-    return totals.join(leader, F.lit(True), "left").select(
+    return combine_rows(totals, leader).select(
         "top_sku_id", "top_sku_name", "top_revenue", "total_revenue", "skus"
     )
 
@@ -272,7 +273,7 @@ def forecast_kpis(board: DataFrame, summary: DataFrame) -> DataFrame:
     )
     leader = board.where(F.col("rank") == 1).select(F.col("sku_name").alias("leader"))
     mae = summary.select(F.col("overall_mae").alias("mae"))
-    wide = totals.join(leader, F.lit(True), "left").join(mae, F.lit(True), "left")
+    wide = combine_rows(totals, leader, mae)
     rows = F.array(
         F.struct(
             F.lit("forecast_units").alias("kpi"),

@@ -186,8 +186,8 @@ def window_offsets(stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) ->
         "sku_id", (F.col("n_rows") - F.lit(config.window)).alias("n_windows")
     )
     with_offsets = with_global_offset(counts, [F.col("sku_id").asc()], "n_windows", "offset")
-    total = counts.agg(F.coalesce(F.sum("n_windows"), F.lit(0)).alias("total_windows"))
-    return with_offsets.crossJoin(total)
+    total = with_offsets.agg(F.coalesce(F.sum("n_windows"), F.lit(0))).first()[0]
+    return with_offsets.withColumn("total_windows", F.lit(int(total)).cast("long"))
 
 
 def split_counts(offsets: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

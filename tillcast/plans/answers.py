@@ -70,7 +70,7 @@ def answers_for(run: ForecastRun, questions: DataFrame) -> DataFrame:
     table = A.answer_table(
         _restock(run), _revenue(run), A.accuracy_answer(run.summary), A.category_answer(board), A.brief_answer(board)
     )
-    has = board.agg((F.count(F.lit(1)) > 0).alias("has_forecasts"))
+    has = board.limit(1).count() > 0
     return A.answer_questions(A.route_intent(questions), table, has)
 
 

@@ -20,6 +20,7 @@ from tillcast.operators import model as M
 from tillcast.operators import reports as R
 from tillcast.operators import series as SE
 from tillcast.operators.clean import daily_sales
+from tillcast.operators.onerow import combine_rows, literal_array, model_coefficients
 from tillcast.operators.windows import IndexedSeries, longest_series
 from tillcast.session import checkpoint_dir
 from tillcast.sources.tables import read_sales, read_table
@@ -127,12 +128,12 @@ class ForecastRun:
             from tillcast.operators import lstm
 
             return lstm.score_windows(flagged, self._model()).select("sku_id", "pos", "y", "yhat", "is_train")
-        model = F.broadcast(self._model())
-        return flagged.crossJoin(model).select(
+        weights, bias = model_coefficients(self._model())
+        return flagged.select(
             "sku_id",
             "pos",
             "y",
-            M.score(F.col("x"), F.col("weights"), F.col("bias")).alias("yhat"),
+            M.score(F.col("x"), literal_array(weights), F.lit(bias)).alias("yhat"),
             "is_train",
         )
 
@@ -391,7 +392,7 @@ def fit_global_lstm(spark: SparkSession, root: str, epochs: int = 12, seed: int
         F.avg(F.when(F.col("is_train"), (F.col("y") - F.col("yhat")) ** 2)).alias("train_mse"),
         F.avg(F.when(~F.col("is_train"), (F.col("y") - F.col("yhat")) ** 2)).alias("test_mse"),
     )
-    return model.crossJoin(fit).select(
+    return combine_rows(model, fit).select(
         F.lit("lstm").alias("backend"),
         F.lit(max(3, epochs)).alias("epochs"),
         F.lit(lstm.N_PARAMS).alias("n_params"),

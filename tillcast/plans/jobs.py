@@ -20,6 +20,7 @@ from tillcast.operators import model as M
 from tillcast.operators import reports as R
 from tillcast.operators import summary as S
 from tillcast.operators.clean import daily_sales
+from tillcast.operators.onerow import literal_array
 from tillcast.plans.forecast import ForecastRun
 from tillcast.session import checkpoint_dir, work_path
 from tillcast.sources import store as ST
@@ -137,8 +138,14 @@ def save_and_load_model(spark: SparkSession, root: str, out: str | None = None)
     model = M.stored_linear_model(read_table(spark, root, "forecast_models"), DEFAULT_CONFIG.window)
     ST.save_model(model, run.scalers, out)
     stored_model, stored_scalers = ST.load_model(spark, out)
-    return stored_scalers.crossJoin(F.broadcast(stored_model)).select(
-        "sku_id", "mu", "sigma", "model_id", "weights", "bias"
+    row = stored_model.first()
+    return stored_scalers.select(
+        "sku_id",
+        "mu",
+        "sigma",
+        F.lit(row.model_id).cast("long").alias("model_id"),
+        literal_array(list(row.weights)).alias("weights"),
+        F.lit(float(row.bias)).alias("bias"),
     )
 
 

@@ -227,9 +227,9 @@ def write_manifest(manifest: DataFrame, store: str) -> None:
 
 def with_current_flag(manifest: DataFrame) -> DataFrame:
     """The manifest with ``is_current`` true only on the highest version."""
-    top = manifest.agg(F.max("version").alias("_top"))
-    return manifest.crossJoin(F.broadcast(top)).select(
-        "version", "file_id", "published_at", "n_rows", (F.col("version") == F.col("_top")).alias("is_current")
+    top = manifest.agg(F.max("version")).first()[0]
+    return manifest.select(
+        "version", "file_id", "published_at", "n_rows", (F.col("version") == F.lit(top)).alias("is_current")
     )
 
 
