@@ -95,3 +95,14 @@ def test_quarantine_kept_plus_set_aside_is_everything(spark):
     both = kept.select(*cols).unionByName(quarantined.select(*cols))
     assert both.exceptAll(all_rows).count() == 0 and all_rows.exceptAll(both).count() == 0
     assert quarantined.where((F.col("reason") != "short_history") | (F.col("sku_lines") >= 30)).count() == 0
+
+
+def test_header_audit_names(spark):
+    # Made-up headers: padding, mixed case, a byte-order mark, an inner space and an extra column.
+    files = [("a.csv", ["﻿ Date ,SKU_ID,units sold,Units_Sold,Notes", "2025-01-01,A,1,1,x"])]
+    _, split = _upload(spark, files)
+    row = I.header_audit(I.headers(split)).first()
+    assert row.header_names == ["date", "sku_id", "units sold", "units_sold", "notes"]
+    assert row.missing_required == []
+    assert row.defaulted == ["store_id", "sku_name", "category", "unit_price", "revenue", "promo_flag"]
+    assert row.dropped == ["units sold", "notes"]
