@@ -25,6 +25,7 @@ def test_matches_result_sql(spark, name, sf):
 
 
 def test_routing_examples(spark):
+    # Made-up planning questions.
     now = dt.datetime(2025, 1, 1)
     texts = [
         "What should I reorder?",

@@ -25,6 +25,7 @@ def _days(n: int, sku: str = "A", units: str = "3") -> list[str]:
 
 
 def test_padded_headers_quotes_and_defaults(spark):
+    # Made-up CSV text with padded headers, doubled quotes and dirty cells.
     lines = [" Date ,SKU_ID,Units_Sold,Sku_Name,Unit_Price,Promo_Flag,Revenue"]
     lines += [f'2025-01-{i + 1:02d},007,3,"a ""b"", c",x,1.9,' for i in range(30)]
     sales = normalize_sales(read_sales_csv(spark, _file("\n".join(lines) + "\n")))
@@ -34,6 +35,7 @@ def test_padded_headers_quotes_and_defaults(spark):
     assert row.store_id == "STR-UPLOAD-01" and row.category == "General"
 
 
+# Made-up CSV files, each deliberately broken in one way.
 @pytest.mark.parametrize(
     "lines,reason",
     [

@@ -45,6 +45,7 @@ def _sales(spark, rows):
 
 
 def test_feature_example_and_calendar(spark):
+    # Made-up sales rows.
     d0 = dt.date(2025, 3, 1)
     rows = [(d0 + dt.timedelta(days=i), "S1", "A", "a", "Dairy", 1.0, u, u, 0) for i, u in enumerate([10.0, 20.0, 30.0])]
     rows.append((dt.date(2024, 12, 30), "S1", "B", "b", "Dairy", 1.0, 5.0, 5.0, 0))
@@ -58,6 +59,7 @@ def test_feature_example_and_calendar(spark):
 
 
 def test_dedupe_keeps_max_units_after_dropping_negatives(spark):
+    # Made-up repeated sales of one key, one of them a return and one NaN.
     d = dt.date(2025, 1, 1)
     rows = [(d, "S", "K", "n", "c", 1.0, u, None, 0) for u in (-1.0, 5.0, 7.0)]
     rows.append((d, "S", "K", "n", "c", 1.0, float("nan"), None, 0))

@@ -48,6 +48,7 @@ def _days(n, sku="A", units="3", extra=""):
 
 
 def test_verdict_reasons_in_order(spark):
+    # Made-up upload files, some deliberately broken, one per rejection reason.
     header = "﻿ Date ,SKU_ID,Units_Sold"
     files = [
         ("a.txt", [header] + _days(30)),
@@ -70,6 +71,7 @@ def test_verdict_reasons_in_order(spark):
 
 
 def test_normalised_cells(spark):
+    # Made-up file with deliberately dirty cells.
     header = "date,sku_id,sku_name,unit_price,units_sold,revenue,promo_flag"
     lines = [header] + [f'2025-01-{i + 1:02d},0007,"a ""b"", c",x,3,,1.9' for i in range(30)]
     f, s = _upload(spark, [("p.csv", lines)])
