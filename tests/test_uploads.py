@@ -21,6 +21,7 @@ QUERIES = [
     "normalized_upload_rows",
     "upload_ingest_profile",
     "quarantine_short_history_ingest",
+    "upload_reuploads",
 ]
 
 

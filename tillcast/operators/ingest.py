@@ -332,3 +332,41 @@ def ingest_profile(rows: DataFrame) -> DataFrame:
         F.max("date").alias("date_max"),
     )
 
+
+
+def content_digests(lines: DataFrame) -> DataFrame:
+    """Per file: line count and a digest of its (line_no, line) pairs.
+
+    The digest is two sums of 31-bit line hashes, so it is an ordinary
+    partial aggregate: no file's lines are ever gathered in one place.
+    Identical files get identical digests; different files collide with
+    negligible probability.
+    """
+    modulus = F.lit(2147483647)
+    h1 = F.pmod(F.xxhash64(F.lit(17), "line_no", "line"), modulus)
+    h2 = F.pmod(F.xxhash64(F.lit(91), "line_no", "line"), modulus)
+    return lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(h1).alias("_d1"), F.sum(h2).alias("_d2")
+    )
+
+
+def reuploads(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file with the earliest-arrived file of identical content (itself when it is the first).
+
+    ``is_reupload`` is true for every later copy, whatever its name.
+    Arrival order is (arrived_at, file_id).
+    """
+    digests = files.select("file_id", "file_name", "arrived_at").join(content_digests(lines), "file_id", "left")
+    key = [F.coalesce("n_lines", F.lit(0)).alias("_n"), F.coalesce("_d1", F.lit(0)).alias("_a"),
+           F.coalesce("_d2", F.lit(0)).alias("_b")]
+    keyed = digests.select("file_id", "file_name", "arrived_at", "n_lines", *key)
+    first = keyed.groupBy("_n", "_a", "_b").agg(
+        F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("original_file_id")
+    )
+    return keyed.join(first, ["_n", "_a", "_b"]).select(
+        "file_id",
+        "file_name",
+        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+        "original_file_id",
+        (F.col("file_id") != F.col("original_file_id")).alias("is_reupload"),
+    )

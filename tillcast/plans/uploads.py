@@ -51,3 +51,9 @@ def quarantine_short_history_ingest(spark: SparkSession, root: str) -> DataFrame
     verdicts = I.file_verdicts(files, split, DEFAULT_CONFIG.min_history_rows)
     kept, _ = I.quarantine_short_history(files, split, verdicts, DEFAULT_CONFIG.min_history_rows)
     return kept
+
+
+def upload_reuploads(spark: SparkSession, root: str) -> DataFrame:
+    """Flag uploads whose content is identical to an earlier upload's, under any name."""
+    files = read_table(spark, root, "upload_files")
+    return I.reuploads(files, read_table(spark, root, "upload_lines"))
