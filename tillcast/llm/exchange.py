@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tillcast.session import checkpoint_dir
 
+from .text import table
+
 MESSAGE = "chunk int, bucket int, payload binary"
 
 
@@ -92,10 +94,10 @@ def answered(questions: DataFrame, answer: Callable[[list[bytes]], list[bytes]])
     """The answers of each bucket, which sees all the questions put to it at once."""
 
     def partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("chunk", pa.int32()), ("bucket", pa.int32()), ("payload", pa.binary())]))
-        if len(table):
-            payloads = pa.array(answer(table.column("payload").to_pylist()), pa.binary())
-            yield from table.set_column(2, "payload", payloads).combine_chunks().to_batches()
+        asks = table(batches, chunk=pa.int32(), bucket=pa.int32(), payload=pa.binary())
+        if len(asks):
+            payloads = pa.array(answer(asks.column("payload").to_pylist()), pa.binary())
+            yield from asks.set_column(2, "payload", payloads).combine_chunks().to_batches()
 
     return questions.repartitionById(buckets(questions), "bucket").mapInArrow(partition, MESSAGE)
 

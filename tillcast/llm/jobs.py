@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.session import work_path
 
-from . import bpe, packing, repeats, sharding, warc
+from . import bpe, katz, knn, packing, quality, repeats, sharding, simhash, warc, winnowing
 
 #: Bytes of text in a shard.
 SHARD_BYTES = 4 << 20
@@ -22,6 +22,15 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+#: A text with a lower probability of good quality is rejected.
+QUALITY = 0.3
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: one of ``parts`` equal parts by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
@@ -68,6 +77,54 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quality_network(spark: SparkSession, documents: DataFrame, root: str) -> quality.Network:
+    """A quality classifier fitted to the labelled documents that are not held out."""
+    return quality.train(documents, spark.read.parquet(f"{root}/labels.parquet"), ~held_out(5, 0))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of good quality."""
+    documents = _documents(spark, root).select("doc_id", "text")
+    scored = quality.with_quality(documents, quality_network(spark, documents, root))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= QUALITY).cast("int").alias("predicted"))
+
+
+def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every text and an edited one, and how alike they and the next text are."""
+    rows = winnowing.edited_fingerprints(_documents(spark, root))
+    digest = lambda picks: F.lpad(F.lower(F.hex(F.xxhash64(picks))), 16, "0")
+    return rows.select(
+        "doc_id",
+        F.char_length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        digest("picks").alias("fingerprint"),
+        digest("edited_picks").alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every text under a backoff model of the documents that are not held out."""
+    away = held_out(7, 2)
+    rows = katz.score_texts(_documents(spark, root).select("doc_id", "text"), ~away)
+    return rows.select("doc_id", away.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash of every document and the group of near copies it belongs to."""
+    rows = simhash.near_copies(_documents(spark, root))
+    return rows.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by inner product in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where(finite)
+    rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return knn.top_products(rows, F.col("vec_id") % 50 == 0)
+
+
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document when no shard may hold more than SHARD_BYTES of text."""
     return sharding.sharded(_documents(spark, root), SHARD_BYTES).select("doc_id", "shard", "n_bytes", "shard_bytes", "shard_rows")

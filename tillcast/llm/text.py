@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,12 @@ WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def table(batches: Iterable[pa.RecordBatch], **columns: pa.DataType) -> pa.Table:
+    """All batches of a partition as one table, also where there is none."""
+    batches = list(batches)
+    return pa.Table.from_batches(batches) if batches else pa.schema(columns.items()).empty_table()
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a string column as one byte array, and the n + 1 offsets of its texts; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
