@@ -45,7 +45,7 @@ def to_buckets(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))
     for batch in batches:
         chunk = batch.column(0).to_numpy()
         order = np.argsort(chunk, kind="stable")
@@ -62,11 +62,22 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chunked(frame: DataFrame, by: str) -> DataFrame:
-    """The frame's rows in compressed chunks by the hash of a column, kept in the shared checkpoint folder."""
-    checkpoint_dir(frame.sparkSession)
+    """The frame's rows in compressed chunks by the hash of a column, kept in the shared checkpoint folder.
+
+    Without adaptive execution the checkpoint stays partitioned by chunk, so that the chunks
+    are never shuffled again.
+    """
+    spark = frame.sparkSession
+    checkpoint_dir(spark)
     chunk = F.pmod(F.xxhash64(by), F.lit(2 * buckets(frame))).cast("int")
     packed = frame.select(chunk.alias("chunk"), F.struct(*(F.col(f"`{c}`") for c in frame.columns)).alias("row"))
-    return packed.mapInArrow(_pack, "chunk int, rows binary").repartition(buckets(frame), "chunk").checkpoint()
+    packed = packed.mapInArrow(_pack, "chunk int, rows binary")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return packed.repartition(buckets(frame), "chunk").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def unpacked(chunk: pa.Table, by: str) -> pa.Table:

@@ -93,26 +93,28 @@ def _count_words(payloads: list[bytes]) -> list[bytes]:
     return [dump(x, sums * (k == 0)) for k, x in enumerate(parts)]
 
 
-def _count_pairs(words_total: int, kept: np.ndarray):
-    """Training counts of pairs, and what each context's known pairs hold: their counts by size and their words' probability."""
-
-    def answer(payloads: list[bytes]) -> list[bytes]:
-        asks = [load(x) for x in payloads]
-        context, size, low, high, count, single = (np.concatenate([x[k] for x in asks]) for k in range(6))
-        contexts, of = np.unique(context, return_inverse=True)
-        pair = np.repeat(of, size) << AFTER | high.astype(np.int64) << 32 | low
-        pair, first, place = np.unique(pair, return_index=True, return_inverse=True)
-        count = np.bincount(place, count, len(pair)).astype(np.int64)
-        known = count > 0
-        owner, seen = pair[known] >> AFTER, count[known]
-        held = np.bincount(owner * (CUT + 2) + np.minimum(seen, CUT + 1), np.where(seen > CUT, seen, 1), len(contexts) * (CUT + 2)).reshape(-1, CUT + 2)
-        chance = np.bincount(owner, _kept(single[first][known], kept) / words_total, len(contexts)) if words_total else np.zeros(len(contexts))
-        times = np.bincount(np.minimum(seen, CUT + 2), minlength=CUT + 3)[1:]
-        cut = np.cumsum([[len(x[0]), len(x[2])] for x in asks], axis=0)[:-1].T
-        parts = zip(np.split(count[place], cut[1]), np.split(held[of].astype(np.int64), cut[0]), np.split(chance[of], cut[0]))
-        return [dump(*x, times * (k == 0)) for k, x in enumerate(parts)]
-
-    return answer
+def _by_size(owner: np.ndarray, count: np.ndarray, owners: int) -> np.ndarray:
+    """For each owner, how many of its counts are 1 ... CUT, and the sum of its larger ones."""
+    size = np.minimum(count, CUT + 1) - 1
+    held = np.bincount(owner * (CUT + 1) + size, np.where(count > CUT, count, 1), owners * (CUT + 1))
+    return held.reshape(-1, CUT + 1).astype(np.int64)
+
+
+def _count_pairs(payloads: list[bytes]) -> list[bytes]:
+    """Training counts of pairs; for each context the counts of its known pairs, and those of their second words alone."""
+    asks = [load(x) for x in payloads]
+    context, size, low, high, count, single = (np.concatenate([x[k] for x in asks]) for k in range(6))
+    contexts, of = np.unique(context, return_inverse=True)
+    pair = np.repeat(of, size) << AFTER | high.astype(np.int64) << 32 | low
+    pair, first, place = np.unique(pair, return_index=True, return_inverse=True)
+    count = np.bincount(place, count, len(pair)).astype(np.int64)
+    known = count > 0
+    owner, seen = pair[known] >> AFTER, count[known]
+    held = np.hstack([_by_size(owner, x, len(contexts)) for x in (seen, single[first][known])])
+    times = np.bincount(np.minimum(seen, CUT + 2), minlength=CUT + 3)[1:]
+    cut = np.cumsum([[len(x[0]), len(x[2])] for x in asks], axis=0)[:-1].T
+    parts = zip(np.split(count[place], cut[1]), np.split(held[of], cut[0]))
+    return [dump(x, np.ascontiguousarray(y.T), times * (k == 0)) for k, (x, y) in enumerate(parts)]
 
 
 def _sums(answers: DataFrame, at: int, size: int) -> np.ndarray:
@@ -188,8 +190,8 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
         context, pairs, edge = parts
         return context[a:b], pairs[edge[a] : edge[b]], np.diff(edge[a : b + 1])
 
-    pairs = answered(asked(packed, ask_pairs, singles), _count_pairs(total, kept)).checkpoint()
-    kept_pairs = discounts(_sums(pairs, 3, CUT + 2)[: CUT + 1])
+    pairs = answered(asked(packed, ask_pairs, singles), _count_pairs).checkpoint()
+    kept_pairs = discounts(_sums(pairs, 2, CUT + 2)[: CUT + 1])
     known = (stats[:CUT] * kept[1:] * np.arange(1, CUT + 1)).sum() + total - (stats[:CUT] * np.arange(1, CUT + 1)).sum()
     # The words' discounts are what an unknown word gets; a corpus without rare words leaves it one occurrence.
     unknown = max(total - known, 0.0) / total if total else 1.0
@@ -205,14 +207,12 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
         (context, order, _), _ = _spread(of, count)
         times = np.zeros(len(of.context), np.int64)
         times[order] = np.concatenate([np.zeros(0, np.int64), *(x[0] for x in told_pairs)])
-        held = np.zeros((len(of.words), CUT + 2))
-        chance = np.zeros(len(of.words))
-        if told_pairs:
-            np.add.at(held, context, np.concatenate([x[1] for x in told_pairs]))
-            np.add.at(chance, context, np.concatenate([x[2] for x in told_pairs]))
-        r = np.append(np.arange(CUT + 1), 1)
-        after = held @ r
-        used = held @ (r * np.append(kept_pairs, 1.0))
+        held = np.zeros((len(of.words), 2 * (CUT + 1)))
+        np.add.at(held, context, np.concatenate([held[:0], *(x[1].T for x in told_pairs)]))
+        held, alone = held[:, : CUT + 1], held[:, CUT + 1 :]
+        r = np.append(np.arange(1, CUT + 1), 1)
+        after, chance = held @ r, alone @ (r * np.append(kept[1:], 1.0)) / max(total, 1)
+        used = held @ (r * np.append(kept_pairs[1:], 1.0))
         # A context with frequent pairs only frees nothing; it counts as seen once more, before an unseen word.
         after = after + ((after > 0) & (used > after - 1e-9))
         with np.errstate(divide="ignore", invalid="ignore"):
