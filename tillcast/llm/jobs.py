@@ -42,10 +42,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     records = warc.read_warc(spark, path)
     number = r"^<urn:page:(-?\d+)>$"
     response = F.col("record_type") == "response"
-    return records.select(
+    return records.withColumn("sha1", F.sha1("payload")).select(
         F.regexp_extract("record_id", number, 1).cast("bigint").alias("page_id"),
         F.when(response, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
-        F.when(response, warc.digest(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.when(response, warc.base32("sha1")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type",
         F.regexp_extract("refers_to", number, 1).try_cast("bigint").alias("refers_to"),
         "target_uri",

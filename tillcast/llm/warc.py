@@ -31,14 +31,13 @@ HEADERS = {
 }
 
 #: Bytes of archive files that one task reads, and of payloads in a batch.
-TASK_BYTES, BATCH_BYTES = 128 << 20, 16 << 20
+TASK_BYTES, BATCH_BYTES = 32 << 20, 16 << 20
 
 
-def digest(payload: Column) -> Column:
-    """The SHA-1 of a text or binary column as WARC files write it: upper-case base32."""
-    bits = F.sha1(payload.cast("binary"))
-    groups = [F.conv(F.substring(bits, 1 + 5 * k, 5), 16, 10).cast("int") for k in range(8)]
-    signs = [F.substring(F.lit(BASE32), g.bitwiseAND(0) + F.shiftright(g, s).bitwiseAND(31) + 1, F.lit(1)) for g in groups for s in (15, 10, 5, 0)]
+def base32(sha1: str) -> Column:
+    """A column of hexadecimal SHA-1 digests as WARC files write them: upper-case base32."""
+    groups = [F.conv(F.substring(sha1, 1 + 5 * k, 5), 16, 10).cast("int") for k in range(8)]
+    signs = [F.substring(F.lit(BASE32), F.shiftright(g, s).bitwiseAND(31) + 1, F.lit(1)) for g in groups for s in (15, 10, 5, 0)]
     return F.concat(*signs)
 
 
@@ -53,19 +52,20 @@ def write_warc(pages: DataFrame, path: str, date: str, least: int = 0, key: str
     body = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     address = F.replace(F.replace(F.coalesce(F.col(uri), F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     rows = pages.select(F.col(key).cast("string").alias("key"), F.col(key).alias("order"), address.alias("uri"), body.alias("body"))
-    rows = rows.withColumns({"digest": digest(F.col("body")), "size": F.octet_length("body")})
+    rows = rows.withColumns({"digest": F.sha1("body"), "size": F.octet_length("body")})
     # Only payloads that occur more than once need to find their first page.
     first = rows.where(F.col("size") >= least).groupBy("digest").agg(F.min("order").alias("first"), F.count("*").alias("copies"))
     rows = rows.join(first.where("copies > 1").drop("copies"), "digest", "left")
     revisit = (F.col("size") >= least) & (F.col("order") > F.col("first"))
     revisit = F.coalesce(revisit, F.lit(False))
+    rows = rows.withColumn("base32", base32("digest"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), F.col("size"), F.lit(LINE + LINE))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("body")))
     head = F.concat(
         F.lit(f"WARC/1.1{LINE}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit(f"{LINE}WARC-Record-ID: <urn:page:"), F.coalesce("key", F.lit("")),
         F.lit(f">{LINE}WARC-Date: {date}{LINE}WARC-Target-URI: "), F.col("uri"),
-        F.lit(f"{LINE}WARC-Payload-Digest: sha1:"), F.col("digest"),
+        F.lit(f"{LINE}WARC-Payload-Digest: sha1:"), F.col("base32"),
         F.when(revisit, F.concat(F.lit(f"{LINE}WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest{LINE}WARC-Refers-To: <urn:page:"), F.col("first"), F.lit(">"))).otherwise(""),
         F.lit(f"{LINE}Content-Type: application/http; msgtype=response{LINE}Content-Length: "), F.octet_length("block"), F.lit(LINE + LINE),
     )
