@@ -74,9 +74,9 @@ def test_blocked_windows_equal_one_partition_windows(spark, key):
     """Cutting series into small overlapping blocks must not change any feature."""
     root = os.path.join(data_root(), "odd")
     daily = C.daily_sales(etl.read_sales(spark, root)).cache()
-    plain = FT.daily_features(daily, key=key, blocked=False)
+    plain = FT.daily_features(daily, key=key)
     small = ForecastConfig(block_rows=9)
-    blocked = FT.daily_features(daily, small, key=key, blocked=True)
+    blocked = FT.daily_features(daily, small, key=key)
     cols = plain.columns
     diff = plain.select(*cols).exceptAll(blocked.select(*cols)).count()
     assert diff == 0
@@ -99,6 +99,6 @@ def test_transaction_features_blocked_equal_plain(spark):
     root = os.path.join(data_root(), "odd")
     daily = C.daily_sales(etl.read_sales(spark, root), duplicates="sum").cache()
     order = etl.TRANSACTION_ORDER
-    plain = FT.daily_features(daily, blocked=False, order=order)
-    blocked = FT.daily_features(daily, ForecastConfig(block_rows=11), blocked=True, order=order)
+    plain = FT.daily_features(daily, order=order)
+    blocked = FT.daily_features(daily, ForecastConfig(block_rows=11), order=order)
     assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0

@@ -61,9 +61,8 @@ def test_blocked_series_give_the_same_forecast_tables(spark):
     sales = read_sales(spark, root)
     model = stored_linear_model(spark.read.parquet(os.path.join(root, "forecast_models.parquet")))
     daily = C.daily_sales(sales)
-    plain = ForecastRun(daily, model, blocked=False)
-    small = ForecastRun(daily, model, ForecastConfig(block_rows=40), blocked=True)
-    assert small.series.blocked and not plain.series.blocked
+    plain = ForecastRun(daily, model)
+    small = ForecastRun(daily, model, ForecastConfig(block_rows=40))
     # Scalers are sums in partition order, so z-scores may differ in the last bits.
     assert_same_frames(plain.windows, small.windows)
     assert _same(plain.split, small.split)

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 class ForecastConfig:
     """Sizes of the windows, horizons and gates used throughout the package.
 
-    ``block_rows`` bounds how many rows of one series a single task sorts: a
-    series longer than that is cut into blocks that overlap by the longest
-    look-back, so one hot product cannot pin a whole window to one task.
+    ``block_rows`` bounds how many rows of one series a single task sorts: series
+    are cut into blocks of that many rows, which overlap by the longest look-back,
+    so one hot product cannot pin a whole window to one task.
     """
 
     window: int = 14            # past values a model reads

@@ -1,27 +1 @@
 """Column expressions built only from Spark's built-in functions."""
-
-from tillcast.functions.scalar import (
-    clip_demand,
-    day_of_week,
-    div_half_even,
-    format_amount,
-    iso_week,
-    mean_2dp,
-    money_2dp,
-    round_half_even,
-    shortest_decimal,
-    to_cents,
-)
-
-__all__ = [
-    "clip_demand",
-    "day_of_week",
-    "div_half_even",
-    "format_amount",
-    "iso_week",
-    "mean_2dp",
-    "money_2dp",
-    "round_half_even",
-    "shortest_decimal",
-    "to_cents",
-]

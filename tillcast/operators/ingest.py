@@ -25,8 +25,9 @@ DEFAULT_STORE = "STR-UPLOAD-01"
 DEFAULT_CATEGORY = "General"
 DEFAULT_PRICE = 100.0
 
-# One CSV field: a quoted field (doubled quotes inside) or a run of non-commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field behind its comma: quoted, with doubled quotes inside, or a run of non-commas.
+# Possessive repeats keep no way back, so a field of any length needs no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 # A finite decimal number: digits with an optional point and exponent, no NaN or infinity.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An ISO date, optionally followed by a time of day.
@@ -51,7 +52,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    raw_fields = F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_PATTERN), 1)
     fields = F.expr(f"transform(_raw, f -> {_unquote_expr('f')})")
     return (
         lines.withColumn("_text", text)
@@ -96,7 +97,7 @@ def _blank(c: Column) -> Column:
 
 
 def _is_decimal(c: Column) -> Column:
-    return F.coalesce(c.rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(c.rlike(DECIMAL_PATTERN) & (F.abs(c.try_cast("double")) < float("inf")), F.lit(False))
 
 
 def _is_date(c: Column) -> Column:

@@ -32,7 +32,7 @@ DENSE = 32
 LEARNING_RATE = 1e-3
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
 BATCH = 64
-MAX_SHARD_ROWS = 250_000
+MAX_SHARD_ROWS = 16_384
 
 # Parameter blocks in storage order: name -> shape (input width 1).
 SHAPES = (
@@ -170,9 +170,9 @@ def _from_bytes(raw: bytes) -> np.ndarray:
     return np.load(io.BytesIO(raw), allow_pickle=False)
 
 
-def shard_count(n_windows: int, spark: SparkSession) -> int:
-    """Enough shards to use every task slot and to keep each shard under the size bound."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_windows / MAX_SHARD_ROWS), 1)
+def shard_count(n_windows: int) -> int:
+    """As many shards as keep each under the size bound, so the model depends on the data alone."""
+    return max(math.ceil(n_windows / MAX_SHARD_ROWS), 1)
 
 
 def fit_lstm(train_windows: DataFrame, epochs: int = 12, seed: int = 42, window: int = 14, shards: int | None = None) -> DataFrame:
@@ -182,7 +182,7 @@ def fit_lstm(train_windows: DataFrame, epochs: int = 12, seed: int = 42, window:
     n = train_windows.count()
     if n == 0:
         raise ValueError("no training windows")
-    k = shards or shard_count(n, spark)
+    k = shards or shard_count(n)
     # Each partition of the checkpointed table is one shard with fixed content,
     # so every epoch is a narrow map over k tasks with no shuffle to merge.
     sharded = (

@@ -12,7 +12,10 @@ the model's few coefficients are constants in the plan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,33 +69,28 @@ def recursive_forecast(
     return F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step, lambda acc: acc["out"])
 
 
+class NothingToTrain(ValueError):
+    """No series is long enough to give a training window."""
+
+
 def gram_matrix(windows: DataFrame, window: int) -> np.ndarray:
-    """Sums of products of ``[1, x, y]`` over the window rows: the Gram matrix, one aggregate.
+    """Sums of products of ``[1, x, y]`` over the window rows: one matrix product per Arrow batch.
 
-    Each row's upper-triangle products form one vector (plain column
-    arithmetic, compiled with the projection) and MLlib's ``Summarizer``
-    adds the vectors with partial aggregation, so the driver receives one
-    small matrix whatever the number of windows.
+    Every task adds up its batches, so a task sends one small row, and no windows give zeros.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
-    terms = [F.lit(1.0)] + [F.col("x")[i] for i in range(window)] + [F.col("y")]
-    k = len(terms)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    products = F.array(*[terms[i] * terms[j] for i, j in pairs])
-    total = (
-        windows.select(array_to_vector(products).alias("p"))
-        .agg(Summarizer.sum(F.col("p")).alias("s"))
-        .first()
-        .s
-    )
-    g = np.zeros((k, k))
-    if total is None:
-        return g
-    for (i, j), value in zip(pairs, total.toArray()):
-        g[i, j] = g[j, i] = value
-    return g
+    k = window + 2
+
+    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((k, k))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, window)
+            rows = np.column_stack([np.ones(len(x)), x, batch.column(1).to_numpy(zero_copy_only=False)])
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["p"])
+
+    sums = windows.select("x", "y").mapInArrow(products, "p array<double>")
+    row = sums.agg(*(F.sum(F.col("p")[i]) for i in range(k * k))).first()
+    return np.array([v or 0.0 for v in row]).reshape(k, k)
 
 
 def fit_linear(windows: DataFrame, window: int) -> tuple[list[float], float, int, float]:
@@ -104,7 +102,7 @@ def fit_linear(windows: DataFrame, window: int) -> tuple[list[float], float, int
     """
     g = gram_matrix(windows, window)
     if g[0, 0] == 0:
-        raise ValueError("no training windows: every series is shorter than the training minimum")
+        raise NothingToTrain("no training windows: every series is shorter than the training minimum")
     k = window + 1
     a, b, yy, n = g[:k, :k], g[:k, k], g[k, k], g[0, 0]
     theta, *_ = np.linalg.lstsq(a, b, rcond=None)
@@ -120,15 +118,6 @@ def model_frame(spark, weights: list[float], bias: float, model_id: int | None =
     )
 
 
-def training_mse(windows: DataFrame, model: DataFrame) -> DataFrame:
-    """Row count and mean squared residual of ``model`` over the window rows (one row)."""
-    weights, bias = model_coefficients(model)
-    scored = windows.select(
-        ((F.col("y") - score(F.col("x"), literal_array(weights), F.lit(bias))) ** 2).alias("se")
-    )
-    return scored.agg(F.count(F.lit(1)).alias("train_windows"), F.avg("se").alias("train_mse"))
-
-
 def forecast_from_tails(
     tails: DataFrame,
     scalers: DataFrame,

@@ -95,20 +95,12 @@ def trend_label(c1: Column, c2: Column, threshold: float) -> Column:
     return F.when(up, F.lit("rising")).when(down, F.lit("softening")).otherwise(F.lit("stable"))
 
 
-_TREND_PHRASE = {
-    "rising": "rising demand over the next two weeks",
-    "softening": "softening demand; consider a promotion or a smaller order",
-    "stable": "stable demand",
-}
-
-
-def insight_sentence(name: Column, trend: Column, mae: Column) -> Column:
-    """One sentence naming the SKU, its trend and its typical error to one decimal."""
-    phrase = F.coalesce(
-        *[F.when(trend == k, F.lit(v)) for k, v in _TREND_PHRASE.items()], F.lit("no trend")
-    )
-    err = F.when(mae.isNull(), F.lit("unknown")).otherwise(F.format_string("%.1f", mae))
-    return F.concat(F.coalesce(name, F.lit("(unnamed)")), F.lit(": "), phrase, F.lit(". Typical error about "), err, F.lit(" units/day."))
+def insight_sentence(name: Column, first: Column, second: Column, mae: Column) -> Column:
+    """The SKU with both weeks' mean daily units, the change between them, and the backtest error."""
+    change = F.when(first > 0, F.format_string("%+.0f%%", 100 * (second - first) / first)).otherwise(F.lit("from nothing"))
+    error = F.when(mae.isNull(), F.lit("no backtest")).otherwise(F.format_string("backtest off by %.1f", mae))
+    weeks = F.format_string("%.1f units a day in week 1, %.1f in week 2", first, second)
+    return F.concat(F.coalesce(name, F.lit("(unnamed)")), F.lit(": "), weeks, F.lit(" ("), change, F.lit("; "), error, F.lit(")"))
 
 
 def trend_insight(per_sku: DataFrame, attributes: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -126,7 +118,7 @@ def trend_insight(per_sku: DataFrame, attributes: DataFrame, config: ForecastCon
         "second_week_mean",
         "delta",
         "trend",
-        insight_sentence(F.col("sku_name"), F.col("trend"), F.col("mae_raw")).alias("insight"),
+        insight_sentence(F.col("sku_name"), first, second, F.col("mae_raw")).alias("insight"),
     )
 
 
@@ -279,25 +271,25 @@ def forecast_kpis(board: DataFrame, summary: DataFrame) -> DataFrame:
             F.lit("forecast_units").alias("kpi"),
             F.col("units").alias("value_num"),
             F.col("units_text").alias("value_text"),
-            F.lit("Total predicted units across all SKUs over the horizon").alias("hint"),
+            F.lit("Sum of every SKU's 14 daily forecasts").alias("hint"),
         ),
         F.struct(
             F.lit("forecast_revenue").alias("kpi"),
             F.col("revenue").alias("value_num"),
             F.concat(F.lit(RUPEE), F.col("revenue_text")).alias("value_text"),
-            F.lit("Forecast units times list price").alias("hint"),
+            F.lit("Each SKU's forecast units at its earliest price, added up").alias("hint"),
         ),
         F.struct(
             F.lit("model_mae").alias("kpi"),
             F.col("mae").alias("value_num"),
             F.coalesce(shortest_decimal(F.col("mae")), F.lit(EM_DASH)).alias("value_text"),
-            F.lit("Mean absolute error on held-out days, units per day (lower is better)").alias("hint"),
+            F.lit("How many units a day the backtest missed by, averaged over SKUs").alias("hint"),
         ),
         F.struct(
             F.lit("top_revenue_sku").alias("kpi"),
             F.lit(None).cast("double").alias("value_num"),
             F.coalesce(F.col("leader"), F.lit(EM_DASH)).alias("value_text"),
-            F.lit("Highest forecast revenue over the horizon").alias("hint"),
+            F.lit("First on the planning board").alias("hint"),
         ),
     )
     return wide.select(F.inline(rows))

@@ -19,17 +19,21 @@ from tillcast.operators.ranking import with_global_offset
 from tillcast.operators.windows import IndexedSeries, index_series
 
 
-def sku_series(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG, blocked: bool | None = None) -> IndexedSeries:
+def sku_series(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> IndexedSeries:
     """Each SKU's daily rows numbered by date, then store (null first)."""
     return index_series(
         daily.where(F.col("sku_id").isNotNull()),
         key=("sku_id",),
         order=("store_id",),
         block_rows=config.block_rows,
-        blocked=blocked,
     )
 
 
+def deviation(values: str) -> Column:
+    """Population deviation, exactly 0 when all values are equal, however the partial sums round."""
+    return F.when(F.min(values) == F.max(values), F.lit(0.0)).otherwise(F.stddev_pop(values))
+
+
 def series_stats(daily: DataFrame) -> DataFrame:
     """Length, mean, population deviation and last date of every SKU series, in one aggregate."""
     return (
@@ -38,7 +42,7 @@ def series_stats(daily: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.avg("units_sold").alias("mean_units"),
-            F.stddev_pop("units_sold").alias("std_units"),
+            deviation("units_sold").alias("std_units"),
             F.max("date").alias("last_date"),
         )
     )
@@ -149,7 +153,7 @@ def scaled_rows(series: IndexedSeries, scalers: DataFrame) -> IndexedSeries:
     rows = series.rows.join(scalers, "sku_id").withColumn(
         "z", (F.col("units_sold") - F.col("mu")) / F.col("sigma")
     )
-    return IndexedSeries(rows, series.key, series.order, series.block_rows, series.blocked)
+    return IndexedSeries(rows, series.key, series.order, series.block_rows)
 
 
 def training_windows(scaled: IndexedSeries, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -168,7 +172,7 @@ def training_windows(scaled: IndexedSeries, config: ForecastConfig = DEFAULT_CON
             F.array(*lags).alias("x"),
             F.col("z").alias("y"),
             "_halo",
-            *(["_block"] if "_block" in rows.columns else []),
+            "_block",
         )
 
     out = scaled.select(w, build).where(F.col("pos") > w)
@@ -229,9 +233,3 @@ def window_positions(series: IndexedSeries, stats: DataFrame, config: ForecastCo
         (F.col("n_rows") >= config.min_train_rows) & (F.col("pos") > config.window)
     )
     return rows.select("sku_id", (F.col("pos") - config.window).cast("int").alias("pos"))
-
-
-def array_mean(arr: Column, start: int, length: int) -> Column:
-    """Mean of ``length`` elements of ``arr`` from 1-based ``start``."""
-    part = F.slice(arr, start, length)
-    return F.aggregate(part, F.lit(0.0), lambda s, x: s + x) / F.lit(float(length))

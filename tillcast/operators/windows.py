@@ -11,8 +11,6 @@ row position ``pos`` (1 = oldest) instead of sorting whole series in a task:
   blocks of ``block_rows`` positions.  The last ``halo`` rows of each block are
   copied into the next one so frames that reach back across a block edge see
   the same rows they would in one partition; the copies are dropped after.
-* When every series already fits in a block, the plan is the plain one: a
-  single window partitioned by key, with no extra shuffle.
 """
 
 from __future__ import annotations
@@ -31,29 +29,20 @@ def _null_safe_join_condition(left: DataFrame, right: DataFrame, cols: list[str]
 
 @dataclass(frozen=True)
 class IndexedSeries:
-    """Rows numbered by ``pos`` within their series, with the window layout to use.
-
-    ``rows`` holds the input columns plus ``pos``.  ``blocked`` says whether
-    windows must run over position blocks (some series is longer than
-    ``block_rows``) or can use one partition per series.
-    """
+    """Rows numbered by ``pos`` within their series; windows run over blocks of ``block_rows`` positions."""
 
     rows: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
     block_rows: int
-    blocked: bool
 
     def window_input(self, halo: int) -> tuple[DataFrame, WindowSpec]:
         """Rows to run a row-frame window on, and the spec to run it with.
 
-        Frames may reach at most ``halo`` rows back.  In the blocked layout the
-        returned rows include halo copies flagged by ``_halo``; callers keep
-        ``~_halo`` after computing their window columns (see :meth:`select`).
+        Frames may reach at most ``halo`` rows back.  The returned rows include
+        halo copies flagged by ``_halo``; callers keep ``~_halo`` after computing
+        their window columns (see :meth:`select`).
         """
-        if not self.blocked:
-            spec = Window.partitionBy(*self.key).orderBy(*self._order_columns())
-            return self.rows.withColumn("_halo", F.lit(False)), spec
         if halo >= self.block_rows:
             raise ValueError("halo must be shorter than a block")
         b = F.lit(self.block_rows)
@@ -72,18 +61,7 @@ class IndexedSeries:
         """Apply ``build(rows, spec) -> DataFrame`` over a window layout and drop halo copies."""
         rows, spec = self.window_input(halo)
         out = build(rows, spec)
-        out = out.where(~F.col("_halo")).drop("_halo")
-        if "_block" in out.columns:
-            out = out.drop("_block")
-        return out
-
-    def _order_columns(self) -> list[Column]:
-        return [F.col("date").asc()] + [F.col(c).asc_nulls_first() for c in self.order]
-
-
-def longest_series(rows: DataFrame, key: tuple[str, ...]) -> int | None:
-    """Rows in the longest series (one aggregate job; Parquet reads only the key columns)."""
-    return rows.groupBy(*key).count().agg(F.max("count")).first()[0]
+        return out.where(~F.col("_halo")).drop("_halo", "_block")
 
 
 def index_series(
@@ -91,29 +69,13 @@ def index_series(
     key: tuple[str, ...] = ("sku_id",),
     order: tuple[str, ...] = ("store_id",),
     block_rows: int = 1 << 20,
-    blocked: bool | None = None,
-    longest: int | None = None,
 ) -> IndexedSeries:
     """Number each series' rows 1..n in (date, *order) order, nulls first.
 
-    ``key`` and ``date`` plus ``order`` must identify a row.  ``blocked=None``
-    blocks only if the longest series exceeds ``block_rows``: ``longest`` is
-    a known upper bound on series length, or else it is measured with one
-    small aggregate job.  ``True`` or ``False`` forces a layout.
+    ``key`` and ``date`` plus ``order`` must identify a row.
     """
     key = tuple(key)
     order = tuple(order)
-    if blocked is None:
-        if longest is None:
-            longest = longest_series(rows, key)
-        blocked = bool(longest is not None and longest > block_rows)
-    if not blocked:
-        spec = Window.partitionBy(*key).orderBy(
-            F.col("date").asc(), *[F.col(c).asc_nulls_first() for c in order]
-        )
-        numbered = rows.withColumn("pos", F.row_number().over(spec).cast("long"))
-        return IndexedSeries(numbered, key, order, block_rows, False)
-
     day_counts = rows.groupBy(*key, "date").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     offsets = day_counts.select(
@@ -129,4 +91,4 @@ def index_series(
     numbered = joined.withColumn(
         "pos", (F.col("_offset") + F.row_number().over(within_day)).cast("long")
     ).drop("_offset")
-    return IndexedSeries(numbered, key, order, block_rows, True)
+    return IndexedSeries(numbered, key, order, block_rows)

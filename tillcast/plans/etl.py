@@ -13,8 +13,7 @@ from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators import clean as C
 from tillcast.operators import features as FT
 from tillcast.operators import summary as S
-from tillcast.operators.windows import longest_series
-from tillcast.sources.tables import read_sales, read_table
+from tillcast.sources.tables import read_sales
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -37,19 +36,11 @@ def transaction_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return C.daily_sales(read_sales(spark, root), duplicates="sum")
 
 
-def raw_longest(spark: SparkSession, root: str, key: tuple[str, ...]) -> int | None:
-    """Raw rows of the largest key: an upper bound on its cleaned series length.
-
-    Reads only the key columns, so it costs far less than cleaning the table.
-    """
-    return longest_series(read_table(spark, root, "store_sales").select(*key), key)
-
-
 def daily_features(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lag, rolling and calendar features of every daily row, one series per SKU."""
     key = ("sku_id",)
     return FT.daily_features(
-        C.daily_sales(read_sales(spark, root)), config, key=key, longest=raw_longest(spark, root, key)
+        C.daily_sales(read_sales(spark, root)), config, key=key
     )
 
 
@@ -59,7 +50,7 @@ def store_series_features(
     """Daily features with each (store, SKU) as its own series."""
     key = ("store_id", "sku_id")
     return FT.daily_features(
-        C.daily_sales(read_sales(spark, root)), config, key=key, longest=raw_longest(spark, root, key)
+        C.daily_sales(read_sales(spark, root)), config, key=key
     )
 
 
@@ -76,7 +67,7 @@ def transaction_daily_features(
     """
     key = ("sku_id",)
     daily = C.daily_sales(read_sales(spark, root), duplicates="sum")
-    return FT.daily_features(daily, config, key=key, longest=raw_longest(spark, root, key), order=TRANSACTION_ORDER)
+    return FT.daily_features(daily, config, key=key, order=TRANSACTION_ORDER)
 
 
 def sku_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +83,7 @@ def revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
 def etl_profile(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Metadata of one ETL run."""
     daily = C.daily_sales(read_sales(spark, root))
-    features = FT.daily_features(daily, config, longest=raw_longest(spark, root, ("sku_id",)))
+    features = FT.daily_features(daily, config)
     return S.etl_profile(daily, features, S.sku_summary(daily))
 
 

@@ -7,7 +7,7 @@ each returning one of its tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from tillcast.operators import reports as R
 from tillcast.operators import series as SE
 from tillcast.operators.clean import daily_sales
 from tillcast.operators.onerow import combine_rows, literal_array, model_coefficients
-from tillcast.operators.windows import IndexedSeries, longest_series
+from tillcast.operators.windows import IndexedSeries
 from tillcast.session import checkpoint_dir
 from tillcast.sources.tables import read_sales, read_table
 
@@ -39,10 +39,7 @@ class ForecastRun:
     model: DataFrame | None = None
     config: ForecastConfig = DEFAULT_CONFIG
     model_name: str = "linear"
-    blocked: bool | None = None
     forecaster: str = "linear"
-    longest: int | None = None
-
     materialize: bool = True
 
     @cached_property
@@ -53,23 +50,16 @@ class ForecastRun:
         the lineage so a lost executor recomputes from the checkpoint, not
         from the raw sales, and no branch repeats the de-duplication.
         """
-        daily = self.daily
-        blocked = self.blocked
-        if blocked is None and self.longest is not None:
-            blocked = self.longest > self.config.block_rows
-        if self.materialize:
-            checkpoint_dir(daily.sparkSession)
-            if blocked is None:
-                daily = daily.checkpoint(eager=True)
-        series = SE.sku_series(daily, self.config, blocked)
+        series = SE.sku_series(self.daily, self.config)
         if not self.materialize:
             return series
-        rows = series.rows.checkpoint(eager=True)
-        return IndexedSeries(rows, series.key, series.order, series.block_rows, series.blocked)
+        checkpoint_dir(self.daily.sparkSession)
+        return replace(series, rows=series.rows.checkpoint(eager=True))
 
     @cached_property
     def stats(self) -> DataFrame:
-        return SE.series_stats(self.series.rows)
+        """Per-SKU figures: one aggregate, which alone needs no numbered series."""
+        return SE.series_stats(self.series.rows if "series" in self.__dict__ else self.daily)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -114,8 +104,7 @@ class ForecastRun:
         """Scores of the pooled test windows only; windows are built just for SKUs that hold some."""
         skus = SE.skus_with_test_windows(self.offsets, self.config)
         rows = self.series.rows.join(skus, "sku_id", "left_semi")
-        part = IndexedSeries(rows, self.series.key, self.series.order, self.series.block_rows, self.series.blocked)
-        windows = SE.training_windows(SE.scaled_rows(part, self.scalers), self.config)
+        windows = SE.training_windows(SE.scaled_rows(replace(self.series, rows=rows), self.scalers), self.config)
         flagged = SE.split_flags(windows, self.offsets, self.config).where(~F.col("is_train"))
         return self._score(flagged)
 
@@ -189,9 +178,7 @@ def sales_run(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_C
     """A forecast run over the stored sales in ``root`` with the latest stored linear model."""
     daily = daily_sales(read_sales(spark, root))
     model = M.stored_linear_model(read_table(spark, root, "forecast_models"), config.window) if with_model else None
-    keys = read_table(spark, root, "store_sales").select("sku_id").where(F.col("sku_id").isNotNull())
-    longest = longest_series(keys, ("sku_id",))
-    return ForecastRun(daily, model, config, longest=longest)
+    return ForecastRun(daily, model, config)
 
 
 # Series tables -------------------------------------------------------------
@@ -421,15 +408,12 @@ def leak_free_backtest(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_rows") >= cfg.min_forecast_rows) & (F.col("pos") <= F.col("n_rows") - cfg.holdout)
     )
     ctx_stats = context.groupBy("sku_id").agg(
-        F.avg("units_sold").alias("mu"), F.stddev_pop("units_sold").alias("_sd")
+        F.avg("units_sold").alias("mu"), SE.deviation("units_sold").alias("_sd")
     )
     scalers = ctx_stats.select(
         "sku_id", "mu", F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("sigma")
     )
-    ctx_series = IndexedSeries(
-        context.drop("n_rows"), run.series.key, run.series.order, run.series.block_rows, run.series.blocked
-    )
-    windows = SE.training_windows(SE.scaled_rows(ctx_series, scalers), cfg)
+    windows = SE.training_windows(SE.scaled_rows(replace(run.series, rows=context.drop("n_rows")), scalers), cfg)
     weights, bias, _, _ = M.fit_linear(windows, cfg.window)
     model = M.model_frame(spark, weights, bias)
     per_sku = EV.with_backtest_errors(M.forecast_from_tails(run.tails, scalers, model, cfg), cfg)

@@ -6,7 +6,7 @@ WITH lines AS (
   FROM upload_lines
 ), split AS (
   SELECT file_id, line_no, line, text,
-         list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN regexp_full_match(f, '".*"') AND length(f) >= 2
                           THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
   FROM lines

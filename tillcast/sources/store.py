@@ -122,13 +122,6 @@ def _path(root: str, *parts: str) -> str:
 
 # ETL outputs -----------------------------------------------------------------
 
-def write_etl_outputs(features: DataFrame, summary: DataFrame, meta: DataFrame, out: str) -> None:
-    """Replace the feature table, the SKU summary and the one-row run metadata under ``out``."""
-    features.write.mode("overwrite").parquet(_path(out, "daily_features"))
-    summary.write.mode("overwrite").parquet(_path(out, "sku_summary"))
-    meta.coalesce(1).write.mode("overwrite").json(_path(out, "etl_meta"))
-
-
 def read_daily_features(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(DAILY_FEATURES_SCHEMA).parquet(_path(out, "daily_features"))
 
@@ -218,9 +211,9 @@ def write_version_rows(rows: DataFrame, store: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def write_manifest(manifest: DataFrame, store: str) -> None:
-    """Replace the manifest; called only after the rows it lists are written."""
-    manifest.select(*[f.name for f in MANIFEST_SCHEMA.fields]).coalesce(1).write.mode("overwrite").parquet(
+def add_to_manifest(entries: DataFrame, store: str) -> None:
+    """Append versions to the manifest, which is never rewritten; called only after their rows are written."""
+    entries.select(*[f.name for f in MANIFEST_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(
         manifest_path(store)
     )
 
@@ -239,6 +232,19 @@ def read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
     return rows.where(F.col("version") == F.lit(version)).drop("version")
 
 
+def refreshed_version(spark: SparkSession, store: str) -> int | None:
+    """The last version whose results were rebuilt, or found to have nothing to train on."""
+    try:
+        return spark.read.schema("version bigint, trained boolean").parquet(_path(store, "refreshed")).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def record_refresh(spark: SparkSession, store: str, version: int, trained: bool) -> None:
+    """Note that a version's results are done."""
+    spark.createDataFrame([(version, trained)], "version bigint, trained boolean").coalesce(1).write.mode("append").parquet(_path(store, "refreshed"))
+
+
 def current_version(spark: SparkSession, store: str) -> int | None:
     """The highest published version, or None."""
     return read_manifest(spark, store).agg(F.max("version")).first()[0]
