@@ -27,11 +27,17 @@ MESSAGE = "chunk int, bucket int, payload binary"
 
 
 def dump(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(pickle.dumps(arrays, protocol=5), 1)
+    """Compress arrays of numbers with all their first bytes first, then all second ones: high bytes are mostly alike."""
+    parts = []
+    for x in arrays:
+        x = np.ascontiguousarray(x)
+        parts.append((x.dtype, x.shape, x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes() if x.size else b""))
+    return zstandard.compress(pickle.dumps(parts), 3)
 
 
 def load(payload: bytes) -> tuple[np.ndarray, ...]:
-    return pickle.loads(zstandard.decompress(payload))
+    parts = pickle.loads(zstandard.decompress(payload))
+    return tuple(np.frombuffer(x, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).reshape(shape) for kind, shape, x in parts)
 
 
 def buckets(frame: DataFrame) -> int:
