@@ -29,6 +29,9 @@ ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 #: Longer words are merged in one array instead of one row each.
 ROW = 32
 
+#: Bytes of text whose distinct words are encoded together: more saves time, less saves memory.
+TOGETHER = 1 << 24
+
 NEVER = np.iinfo(np.int32).max
 
 
@@ -354,7 +357,9 @@ class Bpe:
             data, offsets = utf8(texts)
         if self.folds:
             data, offsets = utf8(pa.array([unicodedata.normalize("NFC", x or "").replace("\u03a3", "\u03c3").lower() for x in texts.to_pylist()], pa.large_string()))
-        tokens, size = self._encode(data, offsets)
+        parts = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        parts += [self._encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets, TOGETHER)]
+        tokens, size = (np.concatenate(x) for x in zip(*parts))
         if of:
             named = np.array(special)
             where = np.cumsum(size + (named >= 0)) - 1
