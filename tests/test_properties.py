@@ -66,7 +66,6 @@ def test_blocked_series_give_the_same_forecast_tables(spark):
     # Scalers are sums in partition order, so z-scores may differ in the last bits.
     assert_same_frames(plain.windows, small.windows)
     assert _same(plain.split, small.split)
-    assert _same(plain.history, small.history)
     cols = ["sku_id", "history", "forecast", "forecast_total_units", "forecast_revenue", "mae", "rmse", "trend"]
     assert_same_frames(plain.records.select(*cols), small.records.select(*cols))
     assert_same_frames(plain.summary, small.summary)

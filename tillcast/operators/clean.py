@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.scalar import round_half_even
 from tillcast.sources.tables import SALES_COLUMNS
 
 
+SALE = ("date", "store_id", "sku_id")
+
+
 def clean_sales(sales: DataFrame) -> DataFrame:
     """Keep rows the ETL can use: a SKU, and units that are present, not NaN and not negative.
 
@@ -21,19 +24,13 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_sales(clean: DataFrame) -> DataFrame:
-    """One row per (date, store_id, sku_id), chosen by a fixed rule.
+def preference() -> list[Column]:
+    """Which of several records of one sale is kept: the least by these values, nulls first.
 
-    The kept row has the greatest ``units_sold``, then the greatest
-    ``revenue`` (null lowest), then the smallest ``sku_name``, ``category``,
-    ``unit_price`` and ``promo_flag`` (nulls first).  A null store is one store.
-
-    The choice is an aggregate, ``min`` over a struct whose leading fields
-    encode that order, not a window: each map task reduces its own repeats
-    before the shuffle, so a key holding millions of repeated rows sends one
-    row per task across the network instead of all of them.
+    That is the greatest ``units_sold``, then the greatest ``revenue`` (null
+    lowest), then the smallest name, category, price and promotion flag.
     """
-    choice = F.struct(
+    return [
         (-F.col("units_sold")).alias("k_units"),
         F.col("revenue").isNull().alias("k_revenue_null"),
         (-F.col("revenue")).alias("k_revenue"),
@@ -41,21 +38,53 @@ def dedupe_sales(clean: DataFrame) -> DataFrame:
         F.col("category"),
         F.col("unit_price"),
         F.col("promo_flag"),
-        F.col("units_sold"),
-        F.col("revenue"),
+    ]
+
+
+def dedupe_sales(clean: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (date, store_id, sku_id), chosen by :func:`preference`.  A null store is one store.
+
+    ``within`` names columns that keep datasets apart, such as an upload's id.
+
+    The choice is an aggregate, ``min`` over a struct, not a window: each map
+    task reduces its own repeats before the shuffle, so a key holding millions
+    of repeated rows sends one row per task across the network instead of all
+    of them.
+    """
+    choice = F.struct(*preference(), F.col("units_sold"), F.col("revenue"))
+    kept = clean.groupBy(*within, *SALE).agg(F.min(choice).alias("_kept"))
+    return kept.select(*within, *SALE, *(F.col(f"_kept.{c}").alias(c) for c in SALES_COLUMNS[3:]))
+
+
+def sales_outcomes(sales: DataFrame) -> DataFrame:
+    """Every different record with its ``outcome`` in the ETL and the number of ``copies`` that met it.
+
+    Outcomes: ``missing_sku``, ``missing_units`` (null or NaN), ``negative_units``,
+    ``duplicate`` (another record of the same sale is kept) and ``kept``.  Equal
+    records are counted before the shuffle, so many copies of one cost no more
+    than a few; of those, one can be kept.
+    """
+    units = F.col("units_sold")
+    first = (
+        F.when(F.col("sku_id").isNull(), "missing_sku")
+        .when(units.isNull() | F.isnan(units), "missing_units")
+        .when(units < 0, "negative_units")
+        .otherwise("kept")
     )
-    kept = clean.groupBy("date", "store_id", "sku_id").agg(F.min(choice).alias("_kept"))
-    return kept.select(
-        "date",
-        "store_id",
-        "sku_id",
-        F.col("_kept.sku_name").alias("sku_name"),
-        F.col("_kept.category").alias("category"),
-        F.col("_kept.unit_price").alias("unit_price"),
-        F.col("_kept.units_sold").alias("units_sold"),
-        F.col("_kept.revenue").alias("revenue"),
-        F.col("_kept.promo_flag").alias("promo_flag"),
+    records = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n")).withColumn("first", first)
+    best = Window.partitionBy(*SALE, "first").orderBy(*preference())
+    ranked = records.withColumn("place", F.row_number().over(best))
+
+    def part(outcome: Column | str, copies: Column) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), copies.cast("long").alias("copies"))
+
+    n = F.col("n")
+    parts = (
+        F.when(F.col("first") != "kept", F.array(part(F.col("first"), n)))
+        .when(F.col("place") > 1, F.array(part("duplicate", n)))
+        .otherwise(F.array(part("kept", F.lit(1)), part("duplicate", n - 1)))
     )
+    return ranked.select(*SALES_COLUMNS, F.inline(parts)).where(F.col("copies") > 0)
 
 
 def daily_sales(sales: DataFrame, duplicates: str = "first") -> DataFrame:

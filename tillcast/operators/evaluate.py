@@ -23,16 +23,16 @@ def array_errors(actual: Column, predicted: Column, n: int) -> tuple[Column, Col
 
 
 def holdout_actuals(config: ForecastConfig = DEFAULT_CONFIG) -> tuple[Column, Column]:
-    """Dates and units of the holdout rows from a ``series_tails`` row."""
+    """Dates and units of the holdout rows of a series with its tail."""
     w, h = config.window, config.holdout
     return F.slice("tail_dates", w + 1, h), F.slice("tail_units", w + 1, h)
 
 
-def with_backtest_errors(per_sku: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add unrounded ``mae_raw`` and ``rmse_raw`` of the backtest over the holdout."""
-    _, actual = holdout_actuals(config)
-    mae, rmse = array_errors(actual, F.col("backtest"), config.holdout)
-    return per_sku.withColumn("mae_raw", mae).withColumn("rmse_raw", rmse)
+def backtest_errors(predicted: Column | str = "backtest", config: ForecastConfig = DEFAULT_CONFIG) -> tuple[Column, Column]:
+    """MAE and RMSE of predictions for the holdout (2 dp, halves to even)."""
+    predicted = F.col(predicted) if isinstance(predicted, str) else predicted
+    mae, rmse = array_errors(holdout_actuals(config)[1], predicted, config.holdout)
+    return round_half_even(mae, 2), round_half_even(rmse, 2)
 
 
 def backtest_rows(per_sku: DataFrame, column: str = "backtest", config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -57,15 +57,10 @@ def seasonal_naive(config: ForecastConfig = DEFAULT_CONFIG, season: int = 7) ->
     )
 
 
-def sku_metrics(per_sku: DataFrame, attributes: DataFrame) -> DataFrame:
+def sku_metrics(per_sku: DataFrame) -> DataFrame:
     """Per-SKU backtest MAE and RMSE in units per day (2 dp, halves to even) with attributes."""
-    return per_sku.join(attributes, "sku_id").select(
-        "sku_id",
-        "sku_name",
-        "category",
-        round_half_even("mae_raw", 2).alias("mae"),
-        round_half_even("rmse_raw", 2).alias("rmse"),
-        "avg_daily_units",
+    return per_sku.select(
+        "sku_id", "sku_name", "category", "mae", "rmse", round_half_even("mean_units", 2).alias("avg_daily_units")
     )
 
 

@@ -301,19 +301,14 @@ def _recursive(th: np.ndarray, seeds: np.ndarray, mu: np.ndarray, sigma: np.ndar
     return out
 
 
-def forecast_from_tails(tails: DataFrame, scalers: DataFrame, model: DataFrame, config) -> DataFrame:
-    """Per forecastable SKU: backtest and forecast arrays from the LSTM, as the linear path returns."""
-    theta = model.first().theta
-    spark = tails.sparkSession
-    bc = spark.sparkContext.broadcast(theta)
+def forecast_from_tails(tails: DataFrame, model: DataFrame, config, key: tuple[str, ...] = ("sku_id",)) -> DataFrame:
+    """``tails`` with backtest and forecast arrays from the LSTM, as the linear model adds them."""
+    bc = tails.sparkSession.sparkContext.broadcast(model.first().theta)
     w, h = config.window, config.holdout
-    joined = tails.join(scalers, "sku_id")
+    inputs = tails.select(*key, "tail_units", "mu", "sigma")
+    doubles = T.ArrayType(T.DoubleType())
     schema = T.StructType(
-        joined.schema.fields
-        + [
-            T.StructField("backtest", T.ArrayType(T.DoubleType())),
-            T.StructField("forecast", T.ArrayType(T.DoubleType())),
-        ]
+        inputs.select(*key).schema.fields + [T.StructField("backtest", doubles), T.StructField("forecast", doubles)]
     )
 
     def run(batches):
@@ -324,11 +319,9 @@ def forecast_from_tails(tails: DataFrame, scalers: DataFrame, model: DataFrame,
             tail = np.stack(pdf["tail_units"].to_numpy()).astype(np.float64)
             mu = pdf["mu"].to_numpy(dtype=np.float64)
             sigma = pdf["sigma"].to_numpy(dtype=np.float64)
-            back = _recursive(th, tail[:, :w], mu, sigma, h)
-            fut = _recursive(th, tail[:, h : h + w], mu, sigma, config.horizon)
-            pdf = pdf.copy()
-            pdf["backtest"] = list(back)
-            pdf["forecast"] = list(fut)
-            yield pdf
+            out = pdf[list(key)].copy()
+            out["backtest"] = list(_recursive(th, tail[:, :w], mu, sigma, h))
+            out["forecast"] = list(_recursive(th, tail[:, h : h + w], mu, sigma, config.horizon))
+            yield out
 
-    return _spread_for_python(joined).mapInPandas(run, schema)
+    return tails.join(_spread_for_python(inputs).mapInPandas(run, schema), list(key))

@@ -118,26 +118,17 @@ def model_frame(spark, weights: list[float], bias: float, model_id: int | None =
     )
 
 
-def forecast_from_tails(
-    tails: DataFrame,
-    scalers: DataFrame,
-    model: DataFrame,
-    config: ForecastConfig = DEFAULT_CONFIG,
-) -> DataFrame:
-    """Per forecastable SKU: the backtest (from the 14 rows before the holdout) and the forecast.
+def forecast_from_tails(tails: DataFrame, model: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per forecastable series: the backtest (from the 14 rows before the holdout) and the forecast.
 
     Adds ``backtest`` (unrounded predictions for the holdout steps) and
     ``forecast`` (unrounded predictions for the days after the series).
     """
     w, h = config.window, config.holdout
     coef, intercept = model_coefficients(model)
-    joined = tails.join(scalers, "sku_id")
-    mu, sigma = F.col("mu"), F.col("sigma")
-    weights, bias = literal_array(coef), F.lit(intercept)
-    return joined.select(
+    rest = F.col("mu"), F.col("sigma"), literal_array(coef), F.lit(intercept)
+    return tails.select(
         "*",
-        recursive_forecast(F.slice("tail_units", 1, w), mu, sigma, weights, bias, h).alias("backtest"),
-        recursive_forecast(F.slice("tail_units", h + 1, w), mu, sigma, weights, bias, config.horizon).alias(
-            "forecast"
-        ),
+        recursive_forecast(F.slice("tail_units", 1, w), *rest, h).alias("backtest"),
+        recursive_forecast(F.slice("tail_units", h + 1, w), *rest, config.horizon).alias("forecast"),
     )

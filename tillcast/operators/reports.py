@@ -1,7 +1,7 @@
 """Reports on the 14-day forecast: totals, trends, the planning board, outlooks and KPIs.
 
-All inputs are per-SKU tables (one row per forecast SKU), so the only
-shuffles here are the ones an ordering or a category total needs.
+All inputs have one row per forecast SKU, which carries every figure, so the
+only shuffles here are the ones an ordering or a category total needs.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.functions.scalar import div_half_even, money_2dp, round_half_even, shortest_decimal, to_cents
+from tillcast.operators.evaluate import backtest_errors
 from tillcast.operators.onerow import combine_rows
 from tillcast.operators.ranking import with_global_rank
 
@@ -35,10 +36,6 @@ def forecast_rows(per_sku: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -
     )
 
 
-def _sum_array(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda s, v: s + v)
-
-
 def forecast_cents(forecast: Column) -> Column:
     """The sum of the rounded daily units, in exact hundredths of a unit."""
     return F.aggregate(
@@ -46,34 +43,34 @@ def forecast_cents(forecast: Column) -> Column:
     )
 
 
-def forecast_totals(per_sku: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Sum of the rounded daily units, and that sum at the earliest row's price (both 2 dp).
+def week_cents(start: int) -> Column:
+    """Sum of seven rounded forecast days from day ``start`` on, in hundredths of a unit."""
+    return forecast_cents(F.slice("forecast", start, 7))
+
 
-    The sum is kept in whole hundredths and the revenue is rounded in decimal
+def with_figures(forecasts: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add every reported figure to rows with a forecast and a backtest: totals, errors, week means and trend.
+
+    Sums are kept in whole hundredths and the revenue is rounded in decimal
     arithmetic, so a half-cent revenue rounds to even whatever the engine.
     """
-    cents = forecast_cents(F.col("forecast"))
-    return per_sku.join(attributes.select("sku_id", "unit_price"), "sku_id").select(
-        "sku_id",
-        "unit_price",
-        (cents / F.lit(100.0)).alias("forecast_total_units"),
-        money_2dp(cents, "unit_price").alias("forecast_revenue"),
+    mae, rmse = backtest_errors("backtest", config)
+    sums = forecasts.select(
+        "*",
+        "first_row.*",
+        mae.alias("mae"),
+        rmse.alias("rmse"),
+        forecast_cents(F.col("forecast")).alias("cents"),
+        week_cents(1).alias("first_week_cents"),
+        week_cents(8).alias("second_week_cents"),
     )
-
-
-def week_means(per_sku: DataFrame) -> DataFrame:
-    """Mean rounded units of forecast days 1-7 and 8-14, plus both weeks' sums in hundredths."""
-    daily_cents = F.transform(rounded_forecast(F.col("forecast")), lambda u: to_cents(u))
-
-    def week(start: int) -> Column:
-        return F.aggregate(F.slice(daily_cents, start, 7), F.lit(0).cast("long"), lambda s, v: s + v)
-
-    return per_sku.select("sku_id", week(1).alias("_c1"), week(8).alias("_c2")).select(
-        "sku_id",
-        "_c1",
-        "_c2",
-        (F.col("_c1") / F.lit(700.0)).alias("first_week_mean"),
-        (F.col("_c2") / F.lit(700.0)).alias("second_week_mean"),
+    return sums.select(
+        "*",
+        (F.col("cents") / F.lit(100.0)).alias("forecast_total_units"),
+        money_2dp(F.col("cents"), "unit_price").alias("forecast_revenue"),
+        (F.col("first_week_cents") / F.lit(700.0)).alias("first_week_mean"),
+        (F.col("second_week_cents") / F.lit(700.0)).alias("second_week_mean"),
+        trend_label(F.col("first_week_cents"), F.col("second_week_cents"), config.trend_threshold).alias("trend"),
     )
 
 
@@ -103,85 +100,51 @@ def insight_sentence(name: Column, first: Column, second: Column, mae: Column) -
     return F.concat(F.coalesce(name, F.lit("(unnamed)")), F.lit(": "), weeks, F.lit(" ("), change, F.lit("; "), error, F.lit(")"))
 
 
-def trend_insight(per_sku: DataFrame, attributes: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+def insight() -> Column:
+    """The sentence of a row that has its figures."""
+    return insight_sentence(*(F.col(c) for c in ("sku_name", "first_week_mean", "second_week_mean", "mae"))).alias("insight")
+
+
+def trend_insight(per_sku: DataFrame) -> DataFrame:
     """Rising, softening or stable from the second forecast week against the first."""
-    means = week_means(per_sku)
     first, second = F.col("first_week_mean"), F.col("second_week_mean")
     delta = (second - first) / F.greatest(first, F.lit(1e-6))
-    labelled = means.withColumn("delta", delta).withColumn(
-        "trend", trend_label(F.col("_c1"), F.col("_c2"), config.trend_threshold)
-    )
-    extra = per_sku.select("sku_id", "mae_raw").join(attributes.select("sku_id", "sku_name"), "sku_id")
-    return labelled.join(extra, "sku_id").select(
-        "sku_id",
-        "first_week_mean",
-        "second_week_mean",
-        "delta",
-        "trend",
-        insight_sentence(F.col("sku_name"), first, second, F.col("mae_raw")).alias("insight"),
-    )
+    return per_sku.select("sku_id", first, second, delta.alias("delta"), "trend", insight())
 
 
 def week_over_week(per_sku: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Dashboard trend: percent change of week two over week one; up, down or flat beyond 5%."""
-    means = week_means(per_sku)
     first, second = F.col("first_week_mean"), F.col("second_week_mean")
     pct = F.lit(100.0) * (second - first) / F.greatest(first, F.lit(1.0))
-    c1, c2 = F.col("_c1"), F.col("_c2")
+    c1, c2 = F.col("first_week_cents"), F.col("second_week_cents")
     up, down = _exceeds((c2 - c1) * F.lit(100), F.greatest(c1, F.lit(700)), config.dashboard_threshold)
-    return means.select(
+    return per_sku.select(
         "sku_id",
         pct.alias("pct"),
         F.when(up, F.lit("up")).when(down, F.lit("down")).otherwise(F.lit("flat")).alias("direction"),
     )
 
 
-def forecast_records(
-    per_sku: DataFrame,
-    attributes: DataFrame,
-    tail: DataFrame,
-    totals: DataFrame,
-    metrics: DataFrame,
-    trends: DataFrame,
-) -> DataFrame:
-    """One nested record per SKU: attributes, recent history, daily forecast, totals, errors, trend.
-
-    History arrays hold at most 60 rows and forecasts 14, so each group is bounded.
-    """
-    history = tail.groupBy("sku_id").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("pos", "date", F.col("units_sold").alias("units")))),
-            lambda r: F.struct(r["date"].alias("date"), r["units"].alias("units")),
-        ).alias("history")
+def forecast_records(per_sku: DataFrame) -> DataFrame:
+    """One nested record per SKU: attributes, recent history, daily forecast, totals, errors, trend."""
+    history = F.transform("recent", lambda r: F.struct(r["date"].alias("date"), r["units_sold"].alias("units")))
+    forecast = F.transform(
+        rounded_forecast(F.col("forecast")),
+        lambda u, i: F.struct(F.date_add("last_date", i + 1).alias("date"), u.alias("units")),
     )
-    daily = rounded_forecast(F.col("forecast"))
-    fc = per_sku.select(
+    return per_sku.select(
         "sku_id",
-        F.transform(
-            daily, lambda u, i: F.struct(F.date_add("last_date", i + 1).alias("date"), u.alias("units"))
-        ).alias("forecast"),
-    )
-    return (
-        attributes.select("sku_id", "sku_name", "category", "unit_price")
-        .join(fc, "sku_id")
-        .join(history, "sku_id", "left")
-        .join(totals.select("sku_id", "forecast_total_units", "forecast_revenue"), "sku_id")
-        .join(metrics.select("sku_id", "mae", "rmse"), "sku_id")
-        .join(trends.select("sku_id", "trend", "insight"), "sku_id")
-        .select(
-            "sku_id",
-            "sku_name",
-            "category",
-            "unit_price",
-            F.coalesce("history", F.array().cast("array<struct<date:date,units:double>>")).alias("history"),
-            "forecast",
-            "forecast_total_units",
-            "forecast_revenue",
-            "mae",
-            "rmse",
-            "trend",
-            "insight",
-        )
+        "sku_name",
+        "category",
+        "unit_price",
+        history.alias("history"),
+        forecast.alias("forecast"),
+        "forecast_total_units",
+        "forecast_revenue",
+        "mae",
+        "rmse",
+        "trend",
+        insight(),
     )
 
 
@@ -197,9 +160,9 @@ BOARD_COLUMNS = (
 )
 
 
-def planning_board(records: DataFrame) -> DataFrame:
+def planning_board(per_sku: DataFrame) -> DataFrame:
     """SKUs ranked by forecast revenue (null last), ties by SKU id; ranks are distinct."""
-    narrow = records.select(*BOARD_COLUMNS[1:])
+    narrow = per_sku.select(*BOARD_COLUMNS[1:])
     ranked = with_global_rank(narrow, [F.col("forecast_revenue").desc_nulls_last(), F.col("sku_id").asc()])
     return ranked.select(*BOARD_COLUMNS)
 
@@ -295,29 +258,23 @@ def forecast_kpis(board: DataFrame, summary: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def actual_vs_forecast(per_sku: DataFrame, tail: DataFrame) -> DataFrame:
+def actual_vs_forecast(per_sku: DataFrame) -> DataFrame:
     """Chart series per SKU: recent actuals, then the forecast; the last actual carries both."""
-    lengths = tail.groupBy("sku_id").agg(F.max("pos").alias("h"))
-    hist = tail.join(per_sku.select("sku_id"), "sku_id").join(lengths, "sku_id").select(
-        "sku_id",
-        F.col("pos").cast("int").alias("seq"),
-        "date",
-        F.col("units_sold").alias("actual"),
-        F.when(F.col("pos") == F.col("h"), F.col("units_sold")).alias("forecast"),
+    n = F.size("recent")
+    nothing = F.lit(None).cast("double")
+
+    def point(seq: Column, date: Column, actual: Column, forecast: Column) -> Column:
+        return F.struct(
+            seq.cast("int").alias("seq"), date.alias("date"), actual.alias("actual"), forecast.alias("forecast")
+        )
+
+    past = F.transform(
+        "recent", lambda r, i: point(i + 1, r["date"], r["units_sold"], F.when(i + 1 == n, r["units_sold"]))
     )
-    fut = per_sku.join(lengths, "sku_id", "left").select(
-        "sku_id",
-        F.coalesce("h", F.lit(0)).alias("h"),
-        "last_date",
-        F.posexplode(rounded_forecast(F.col("forecast"))).alias("_i", "units"),
-    ).select(
-        "sku_id",
-        (F.col("h") + F.col("_i") + 1).cast("int").alias("seq"),
-        F.date_add("last_date", F.col("_i") + 1).alias("date"),
-        F.lit(None).cast("double").alias("actual"),
-        F.col("units").alias("forecast"),
+    coming = F.transform(
+        rounded_forecast(F.col("forecast")), lambda u, i: point(n + i + 1, F.date_add("last_date", i + 1), nothing, u)
     )
-    return hist.unionByName(fut)
+    return per_sku.select("sku_id", F.inline(F.concat(past, coming)))
 
 
 def sku_detail(records: DataFrame, sku_ids: DataFrame | str) -> DataFrame:
@@ -344,16 +301,41 @@ def catalog_lookup(catalog: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def latest_price_revenue(per_sku: DataFrame, attributes: DataFrame, latest: DataFrame) -> DataFrame:
+def latest_price_revenue(per_sku: DataFrame) -> DataFrame:
     """Forecast revenue at each SKU's latest price, and whether that price differs from the earliest."""
-    return (
-        per_sku.select("sku_id", forecast_cents(F.col("forecast")).alias("_cents"))
-        .join(latest, "sku_id")
-        .join(attributes.select("sku_id", F.col("unit_price").alias("_first_price")), "sku_id")
-        .select(
-            "sku_id",
-            "latest_price",
-            money_2dp(F.col("_cents"), "latest_price").alias("forecast_revenue_latest"),
-            (~F.col("latest_price").eqNullSafe(F.col("_first_price"))).alias("price_changed"),
-        )
+    latest = F.element_at("recent", -1)["unit_price"]
+    return per_sku.select(
+        "sku_id",
+        latest.alias("latest_price"),
+        money_2dp(F.col("cents"), latest).alias("forecast_revenue_latest"),
+        (~latest.eqNullSafe(F.col("unit_price"))).alias("price_changed"),
+    )
+
+
+def restock_plan(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    """Units each store should order per SKU, largest order first.
+
+    ``demand`` has a row per store and SKU with ``last_date`` and
+    ``demand_units``.  The stock is the latest usable count up to that date;
+    missing and negative stock count as none.
+    """
+    pair = ["store_id", "sku_id"]
+    counts = stock.where(F.col("units_on_hand").isNotNull() & ~F.isnan("units_on_hand"))
+    known = (
+        counts.join(demand.select(*pair, "last_date"), pair)
+        .where(F.col("date") <= F.col("last_date"))
+        .groupBy(*pair)
+        .agg(F.max_by(F.struct(F.col("date").alias("stock_date"), "units_on_hand"), "date").alias("_stock"))
+        .select(*pair, "_stock.*")
+    )
+    on_hand = F.greatest(F.coalesce("units_on_hand", F.lit(0.0)), F.lit(0.0))
+    orders = round_half_even(F.greatest(F.col("demand_units") - on_hand, F.lit(0.0)), 2)
+    largest = Window.partitionBy("store_id").orderBy(F.desc("order_units"), F.asc("sku_id"))
+    return demand.join(known, pair, "left").withColumn("order_units", orders).select(
+        *pair,
+        "demand_units",
+        "stock_date",
+        "units_on_hand",
+        "order_units",
+        F.row_number().over(largest).cast("int").alias("priority"),
     )

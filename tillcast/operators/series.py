@@ -1,16 +1,16 @@
 """Per-SKU series: lengths, attributes, scalers, tails, holdouts, training windows and splits.
 
-Everything here works on row positions from
-:func:`tillcast.operators.windows.index_series`: "the last 60 rows" or "the 14
-rows before the holdout" are filters on ``pos`` against the series length, so
-no step sorts a whole series inside one task.  Per-SKU results are small
-tables (one row per SKU) joined back by key; Spark's adaptive execution
-broadcasts them when their measured size allows.
+Forecasts and their reports read one row per series, which holds its figures and
+its recent rows.  Only training windows need every row: they work on the row
+positions of :func:`tillcast.operators.windows.index_series`, so no step sorts a
+whole series inside one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -18,6 +18,8 @@ from tillcast.functions.scalar import round_half_even
 from tillcast.operators.ranking import with_global_offset
 from tillcast.operators.windows import IndexedSeries, index_series
 
+SKU = ("sku_id",)
+
 
 def sku_series(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> IndexedSeries:
     """Each SKU's daily rows numbered by date, then store (null first)."""
@@ -34,20 +36,42 @@ def deviation(values: str) -> Column:
     return F.when(F.min(values) == F.max(values), F.lit(0.0)).otherwise(F.stddev_pop(values))
 
 
-def series_stats(daily: DataFrame) -> DataFrame:
-    """Length, mean, population deviation and last date of every SKU series, in one aggregate."""
-    return (
-        daily.where(F.col("sku_id").isNotNull())
-        .groupBy("sku_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.avg("units_sold").alias("mean_units"),
-            deviation("units_sold").alias("std_units"),
-            F.max("date").alias("last_date"),
-        )
+def _keyed(daily: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return daily.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
+
+
+def series_stats(daily: DataFrame, key: tuple[str, ...] = SKU) -> DataFrame:
+    """One row per series, in one aggregate: its length, mean, population deviation, last date and first row.
+
+    ``first_row`` has the name, category and price of the row with the earliest
+    date, then store (null first); a query that does not read it does not pay for it.
+    """
+    return _keyed(daily, key).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("units_sold").alias("mean_units"),
+        deviation("units_sold").alias("std_units"),
+        F.max("date").alias("last_date"),
+        F.min_by(F.struct("sku_name", "category", "unit_price"), F.struct("date", "store_id")).alias("first_row"),
     )
 
 
+def recent_rows(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG, key: tuple[str, ...] = SKU) -> DataFrame:
+    """One row per series with its last ``history`` rows in ``recent``, oldest first.
+
+    Spark ranks rows before the shuffle too, so a task sends no more than
+    ``history`` rows of a series, however many it has read.
+    """
+    newest = Window.partitionBy(*key).orderBy(F.col("date").desc_nulls_last(), F.col("store_id").desc_nulls_last())
+    last = _keyed(daily, key).withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= config.history)
+    entry = F.struct("_age", "date", "store_id", "units_sold", "unit_price")
+    return last.groupBy(*key).agg(F.sort_array(F.collect_list(entry), asc=False).alias("recent"))
+
+
+def series_table(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG, key: tuple[str, ...] = SKU) -> DataFrame:
+    """Figures and recent rows of every series, one row each: all that forecasts and their reports read."""
+    return series_stats(daily, key).join(recent_rows(daily, config, key), list(key))
+
+
 def eligible_series(stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whether each SKU's series is long enough to train on, and to backtest and forecast."""
     n = F.col("n_rows")
@@ -59,16 +83,18 @@ def eligible_series(stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -
     )
 
 
+def spread(std_units: str = "std_units") -> Column:
+    """The deviation to scale by: 1 for a constant series."""
+    return F.when(F.col(std_units) == 0, F.lit(1.0)).otherwise(F.col(std_units))
+
+
 def fit_scalers(stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per-SKU standard scaler of trainable series: mean and population deviation (1 if 0).
 
     Fit on every row of the series, held-out rows included.
     """
-    sigma = F.col("std_units")
     return stats.where(F.col("n_rows") >= config.min_train_rows).select(
-        "sku_id",
-        F.col("mean_units").alias("mu"),
-        F.when(sigma == 0, F.lit(1.0)).otherwise(sigma).alias("sigma"),
+        "sku_id", F.col("mean_units").alias("mu"), spread().alias("sigma")
     )
 
 
@@ -76,75 +102,45 @@ def _with_length(series: IndexedSeries, stats: DataFrame) -> DataFrame:
     return series.rows.join(stats.select("sku_id", "n_rows"), "sku_id")
 
 
-def sku_attributes(series: IndexedSeries, stats: DataFrame) -> DataFrame:
+def sku_attributes(stats: DataFrame) -> DataFrame:
     """Name, category and price of each SKU's first series row; last date; mean units (2 dp)."""
-    first = series.rows.where(F.col("pos") == 1).select("sku_id", "sku_name", "category", "unit_price")
-    return first.join(stats, "sku_id").select(
-        "sku_id",
-        "sku_name",
-        "category",
-        "unit_price",
-        "last_date",
-        round_half_even("mean_units", 2).alias("avg_daily_units"),
-    )
+    return stats.select("sku_id", "first_row.*", "last_date", round_half_even("mean_units", 2).alias("avg_daily_units"))
 
 
-def latest_prices(series: IndexedSeries, stats: DataFrame) -> DataFrame:
-    """Unit price of each SKU's last series row (latest date, then greatest store)."""
-    rows = _with_length(series, stats)
-    return rows.where(F.col("pos") == F.col("n_rows")).select(
-        "sku_id", F.col("unit_price").alias("latest_price")
+def history_tail(recent: DataFrame) -> DataFrame:
+    """The recent rows of each series, numbered 1 (oldest kept) upwards."""
+    return recent.select("sku_id", F.posexplode("recent").alias("_i", "_r")).select(
+        "sku_id", (F.col("_i") + 1).cast("int").alias("pos"), "_r.date", "_r.store_id", "_r.units_sold"
     )
 
 
-def history_tail(series: IndexedSeries, stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The last ``history`` rows of each series, numbered 1 (oldest kept) upwards."""
-    rows = _with_length(series, stats)
-    start = F.greatest(F.col("n_rows") - F.lit(config.history), F.lit(0))
-    return rows.where(F.col("pos") > start).select(
-        "sku_id",
-        (F.col("pos") - start).cast("int").alias("pos"),
-        "date",
-        "store_id",
-        "units_sold",
-    )
+def with_tails(table: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Forecastable series with ``tail``, their last ``window + holdout`` rows, its units and dates, and their scaler.
 
-
-def holdout_split(series: IndexedSeries, stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Mark each forecastable series' last ``holdout`` rows and the ``window`` rows before them."""
-    rows = _with_length(series, stats).where(F.col("n_rows") >= config.min_forecast_rows)
-    holdout_start = F.col("n_rows") - F.lit(config.holdout)
-    seed_start = holdout_start - F.lit(config.window)
-    pos = F.col("pos")
-    marked = rows.where(pos > seed_start).select(
-        "sku_id",
-        F.when(pos > holdout_start, F.lit("holdout")).otherwise(F.lit("seed")).alias("role"),
-        F.when(pos > holdout_start, pos - holdout_start).otherwise(pos - seed_start).cast("int").alias("step"),
-        "date",
-        "store_id",
-        "units_sold",
+    The first part of the tail seeds the backtest, the rest is both the
+    holdout and the seed of the forecast.
+    """
+    keep = config.min_forecast_rows
+    tail = F.slice("recent", F.size("recent") - F.lit(keep - 1), F.lit(keep))
+    return table.where(F.col("n_rows") >= keep).withColumn("tail", tail).select(
+        "*",
+        F.col("tail.units_sold").alias("tail_units"),
+        F.col("tail.date").alias("tail_dates"),
+        F.col("mean_units").alias("mu"),
+        spread().alias("sigma"),
     )
-    return marked
 
 
-def series_tails(series: IndexedSeries, stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per forecastable SKU with its last ``window + holdout`` rows as arrays, oldest first.
-
-    ``tail_units``/``tail_dates`` hold positions n-27..n.  Their first half
-    seeds the backtest, their second half is both the holdout and the seed
-    of the forecast.  Each group holds a fixed number of rows.
-    """
-    keep = config.window + config.holdout
-    rows = _with_length(series, stats).where(
-        (F.col("n_rows") >= config.min_forecast_rows) & (F.col("pos") > F.col("n_rows") - F.lit(keep))
-    )
-    grouped = rows.groupBy("sku_id").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "date", "units_sold"))).alias("_tail")
-    )
-    return grouped.select(
+def holdout_split(tails: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each forecastable series' last ``holdout`` rows and the ``window`` rows before them, marked."""
+    held = F.col("_i") >= config.window
+    return tails.select("sku_id", F.posexplode("tail").alias("_i", "_r")).select(
         "sku_id",
-        F.transform("_tail", lambda r: r["units_sold"]).alias("tail_units"),
-        F.transform("_tail", lambda r: r["date"]).alias("tail_dates"),
+        F.when(held, F.lit("holdout")).otherwise(F.lit("seed")).alias("role"),
+        (F.col("_i") + 1 - F.when(held, F.lit(config.window)).otherwise(F.lit(0))).cast("int").alias("step"),
+        "_r.date",
+        "_r.store_id",
+        "_r.units_sold",
     )
 
 

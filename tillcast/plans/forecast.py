@@ -10,11 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
-from tillcast.functions.scalar import round_half_even
+from tillcast.functions.scalar import mean_2dp, round_half_even
 from tillcast.operators import evaluate as EV
 from tillcast.operators import model as M
 from tillcast.operators import reports as R
@@ -22,7 +22,8 @@ from tillcast.operators import series as SE
 from tillcast.operators.clean import daily_sales
 from tillcast.operators.onerow import combine_rows, literal_array, model_coefficients
 from tillcast.operators.windows import IndexedSeries
-from tillcast.session import checkpoint_dir
+from tillcast.session import checkpoint_dir, fresh_output
+from tillcast.sources import store as ST
 from tillcast.sources.tables import read_sales, read_table
 
 
@@ -41,25 +42,29 @@ class ForecastRun:
     model_name: str = "linear"
     forecaster: str = "linear"
     materialize: bool = True
+    key: tuple[str, ...] = SE.SKU
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """``rows`` written to the checkpoint folder, so that later tables and lost executors read them there."""
+        if not self.materialize:
+            return rows
+        checkpoint_dir(rows.sparkSession)
+        return rows.checkpoint(eager=True)
 
     @cached_property
     def series(self) -> IndexedSeries:
-        """The numbered daily series, written once to the checkpoint folder when ``materialize``.
-
-        Every other table of the run reads these rows; writing them once cuts
-        the lineage so a lost executor recomputes from the checkpoint, not
-        from the raw sales, and no branch repeats the de-duplication.
-        """
+        """Every numbered daily row, written once; only training windows need it."""
         series = SE.sku_series(self.daily, self.config)
-        if not self.materialize:
-            return series
-        checkpoint_dir(self.daily.sparkSession)
-        return replace(series, rows=series.rows.checkpoint(eager=True))
+        return replace(series, rows=self._kept(series.rows))
+
+    @property
+    def source(self) -> DataFrame:
+        """The daily rows, read back if they were written already."""
+        return self.series.rows if "series" in self.__dict__ else self.daily
 
     @cached_property
     def stats(self) -> DataFrame:
-        """Per-SKU figures: one aggregate, which alone needs no numbered series."""
-        return SE.series_stats(self.series.rows if "series" in self.__dict__ else self.daily)
+        return SE.series_stats(self.source, self.key)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -69,17 +74,9 @@ class ForecastRun:
     def scalers(self) -> DataFrame:
         return SE.fit_scalers(self.stats, self.config)
 
-    @cached_property
-    def attributes(self) -> DataFrame:
-        return SE.sku_attributes(self.series, self.stats)
-
-    @cached_property
-    def history(self) -> DataFrame:
-        return SE.history_tail(self.series, self.stats, self.config)
-
     @cached_property
     def tails(self) -> DataFrame:
-        return SE.series_tails(self.series, self.stats, self.config)
+        return SE.with_tails(SE.series_table(self.source, self.config, self.key), self.config)
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -128,18 +125,18 @@ class ForecastRun:
 
     @cached_property
     def per_sku(self) -> DataFrame:
+        """One row per forecastable series with its forecast and every reported figure, computed once."""
         if self.forecaster == "lstm":
             from tillcast.operators import lstm
 
-            run = lstm.forecast_from_tails(self.tails, self.scalers, self._model(), self.config)
+            rows = lstm.forecast_from_tails(self.tails, self._model(), self.config, self.key)
         else:
-            run = M.forecast_from_tails(self.tails, self.scalers, self._model(), self.config)
-        run = run.join(self.stats.select("sku_id", "last_date"), "sku_id")
-        return EV.with_backtest_errors(run, self.config)
+            rows = M.forecast_from_tails(self.tails, self._model(), self.config)
+        return self._kept(R.with_figures(rows, self.config))
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return EV.sku_metrics(self.per_sku, self.attributes)
+        return EV.sku_metrics(self.per_sku)
 
     @cached_property
     def scaled_mae(self) -> DataFrame:
@@ -147,26 +144,18 @@ class ForecastRun:
 
     @cached_property
     def summary(self) -> DataFrame:
+        """The one-row summary, computed once for all reports that cite it."""
+        scaled = self.scaled_mae  # first, as it writes the series that the rest can read back
         counts = SE.split_counts(self.offsets, self.config)
-        return EV.model_summary(self.metrics, counts, self.scaled_mae, self.model_name, self.config)
-
-    @cached_property
-    def totals(self) -> DataFrame:
-        return R.forecast_totals(self.per_sku, self.attributes)
-
-    @cached_property
-    def trends(self) -> DataFrame:
-        return R.trend_insight(self.per_sku, self.attributes, self.config)
+        return self._kept(EV.model_summary(self.metrics, counts, scaled, self.model_name, self.config))
 
     @cached_property
     def records(self) -> DataFrame:
-        return R.forecast_records(
-            self.per_sku, self.attributes, self.history, self.totals, self.metrics, self.trends
-        )
+        return R.forecast_records(self.per_sku)
 
     @cached_property
     def board(self) -> DataFrame:
-        return R.planning_board(self.records)
+        return self._kept(R.planning_board(self.per_sku))
 
     def _model(self) -> DataFrame:
         if self.model is None:
@@ -190,7 +179,7 @@ def eligible_series(spark: SparkSession, root: str) -> DataFrame:
 
 def sku_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Earliest name, category and price, last date and mean daily units per SKU."""
-    return sales_run(spark, root, with_model=False).attributes
+    return SE.sku_attributes(sales_run(spark, root, with_model=False).stats)
 
 
 def fit_scalers(spark: SparkSession, root: str) -> DataFrame:
@@ -218,12 +207,12 @@ def temporal_split_windows(spark: SparkSession, root: str) -> DataFrame:
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """The seed and holdout rows of every forecastable series."""
     run = sales_run(spark, root, with_model=False)
-    return SE.holdout_split(run.series, run.stats, run.config)
+    return SE.holdout_split(run.tails, run.config)
 
 
 def history_tail(spark: SparkSession, root: str) -> DataFrame:
     """The last 60 rows of every SKU series."""
-    return sales_run(spark, root, with_model=False).history
+    return SE.history_tail(SE.recent_rows(daily_sales(read_sales(spark, root))))
 
 
 # The stored model ----------------------------------------------------------
@@ -271,14 +260,13 @@ def model_vs_naive(spark: SparkSession, root: str) -> DataFrame:
     """Stored model against the seasonal-naive baseline per SKU."""
     run = sales_run(spark, root)
     cfg = run.config
-    _, actual = EV.holdout_actuals(cfg)
-    naive_mae, naive_rmse = EV.array_errors(actual, EV.seasonal_naive(cfg), cfg.holdout)
+    naive_mae, naive_rmse = EV.backtest_errors(EV.seasonal_naive(cfg), cfg)
     both = run.per_sku.select(
         "sku_id",
-        round_half_even("mae_raw", 2).alias("model_mae"),
-        round_half_even("rmse_raw", 2).alias("model_rmse"),
-        round_half_even(naive_mae, 2).alias("naive_mae"),
-        round_half_even(naive_rmse, 2).alias("naive_rmse"),
+        F.col("mae").alias("model_mae"),
+        F.col("rmse").alias("model_rmse"),
+        naive_mae.alias("naive_mae"),
+        naive_rmse.alias("naive_rmse"),
     )
     better = (
         F.when(F.col("model_mae") < F.col("naive_mae"), F.lit("model"))
@@ -292,12 +280,12 @@ def model_vs_naive(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_totals(spark: SparkSession, root: str) -> DataFrame:
     """14-day forecast units and revenue at the earliest price per SKU."""
-    return sales_run(spark, root).totals
+    return sales_run(spark, root).per_sku.select("sku_id", "unit_price", "forecast_total_units", "forecast_revenue")
 
 
 def trend_insight(spark: SparkSession, root: str) -> DataFrame:
     """Rising, softening or stable per SKU, with a one-line insight."""
-    return sales_run(spark, root).trends
+    return R.trend_insight(sales_run(spark, root).per_sku)
 
 
 def week_over_week(spark: SparkSession, root: str) -> DataFrame:
@@ -313,8 +301,7 @@ def forecast_records(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_revenue_latest_price(spark: SparkSession, root: str) -> DataFrame:
     """Forecast revenue at each SKU's latest price."""
-    run = sales_run(spark, root)
-    return R.latest_price_revenue(run.per_sku, run.attributes, SE.latest_prices(run.series, run.stats))
+    return R.latest_price_revenue(sales_run(spark, root).per_sku)
 
 
 def planning_board(spark: SparkSession, root: str) -> DataFrame:
@@ -345,13 +332,13 @@ def category_outlook(spark: SparkSession, root: str) -> DataFrame:
 def forecast_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Four headline forecast figures."""
     run = sales_run(spark, root)
-    return R.forecast_kpis(run.board, run.summary)
+    summary = run.summary  # first, as it writes the series that the board's forecasts read back
+    return R.forecast_kpis(run.board, summary)
 
 
 def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Chart series per SKU: recent actuals then the forecast."""
-    run = sales_run(spark, root)
-    return R.actual_vs_forecast(run.per_sku, run.history)
+    return R.actual_vs_forecast(sales_run(spark, root).per_sku)
 
 
 def catalog_forecast_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -390,36 +377,130 @@ def fit_global_lstm(spark: SparkSession, root: str, epochs: int = 12, seed: int
     )
 
 
-def fit_global_linear(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares linear model over the pooled training windows (test windows unused)."""
+def fit_global_linear(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Least-squares linear model over the pooled training windows (test windows unused), stored with its scalers."""
     run = sales_run(spark, root, with_model=False)
     weights, bias, n, mse = M.fit_linear(run.train_windows, run.config.window)
+    ST.save_model(M.model_frame(spark, weights, bias), run.scalers, out or fresh_output(spark, "linear"))
     return spark.createDataFrame(
         [([float(w) for w in weights], float(bias), int(n), float(mse))],
         "weights array<double>, bias double, train_windows bigint, train_mse double",
     )
 
 
+def before_holdout(run: ForecastRun) -> tuple[IndexedSeries, DataFrame]:
+    """The rows of forecastable series before their holdout, and the scalers that see only those rows."""
+    cfg = run.config
+    rows = run.series.rows.join(run.stats.select("sku_id", "n_rows"), "sku_id").where(
+        (F.col("n_rows") >= cfg.min_forecast_rows) & (F.col("pos") <= F.col("n_rows") - cfg.holdout)
+    )
+    scalers = SE.series_stats(rows).select("sku_id", F.col("mean_units").alias("mu"), SE.spread().alias("sigma"))
+    return replace(run.series, rows=rows.drop("n_rows")), scalers
+
+
+def leak_free_errors(run: ForecastRun, model: DataFrame | None = None) -> DataFrame:
+    """Holdout errors per SKU with scalers, and unless a ``model`` is given a fit, that never saw the holdout."""
+    cfg = run.config
+    rows, scalers = before_holdout(run)
+    if model is None:
+        weights, bias, _, _ = M.fit_linear(SE.training_windows(SE.scaled_rows(rows, scalers), cfg), cfg.window)
+        model = M.model_frame(run.daily.sparkSession, weights, bias)
+    tails = run.tails.drop("mu", "sigma").join(scalers, "sku_id")
+    mae, rmse = EV.backtest_errors("backtest", cfg)
+    return M.forecast_from_tails(tails, model, cfg).select("sku_id", mae.alias("mae"), rmse.alias("rmse"))
+
+
 def leak_free_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Backtest whose scalers and model see only rows before each SKU's holdout."""
+    return leak_free_errors(sales_run(spark, root, with_model=False)).withColumn("mode", F.lit("leak_free"))
+
+
+def leak_free_vs_leaky(spark: SparkSession, root: str) -> DataFrame:
+    """Each SKU's backtest errors with scalers that saw the holdout, with scalers that did not, and after a refit.
+
+    ``optimism`` and ``refit_optimism`` are how much lower the leaky error is
+    than either honest one.
+    """
+    run = sales_run(spark, root)
+    run.series  # written first, so that all three backtests read it back
+
+    def named(errors: DataFrame, prefix: str) -> DataFrame:
+        return errors.select("sku_id", F.col("mae").alias(f"{prefix}_mae"), F.col("rmse").alias(f"{prefix}_rmse"))
+
+    leaky = named(run.per_sku, "leaky")
+    honest = named(leak_free_errors(run, run.model), "leak_free")
+    refit = named(leak_free_errors(run), "refit")
+    return leaky.join(honest, "sku_id").join(refit, "sku_id").select(
+        "*",
+        round_half_even(F.col("leak_free_mae") - F.col("leaky_mae"), 2).alias("optimism"),
+        round_half_even(F.col("refit_mae") - F.col("leaky_mae"), 2).alias("refit_optimism"),
+    )
+
+
+def lstm_forecast_records(spark: SparkSession, root: str, epochs: int = 12, seed: int = 42) -> DataFrame:
+    """The nested forecast records with the predictions of an LSTM trained on the train windows."""
+    from tillcast.operators import lstm
+
+    run = sales_run(spark, root, with_model=False)
+    run.model = lstm.fit_lstm(run.train_windows, epochs=epochs, seed=seed, window=run.config.window)
+    run.model_name = run.forecaster = "lstm"
+    return run.records
+
+
+def rank_stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored linear model by its mean error on the same holdout, lowest first.
+
+    Models are a handful of rows, so their coefficients become constants of one
+    pass over the series; a model that reads fewer values than the seed has
+    starts from the newest of them.
+    """
     run = sales_run(spark, root, with_model=False)
     cfg = run.config
-    context = run.series.rows.join(run.stats.select("sku_id", "n_rows"), "sku_id").where(
-        (F.col("n_rows") >= cfg.min_forecast_rows) & (F.col("pos") <= F.col("n_rows") - cfg.holdout)
+    stored = read_table(spark, root, "forecast_models")
+    newest = M.stored_linear_model(stored, cfg.window).first()
+    usable = stored.where(
+        (F.col("backend") == "linear")
+        & F.col("window_size").between(1, cfg.window)
+        & (F.size("weights") == F.col("window_size"))
+        & ~F.exists("weights", lambda w: w.isNull())
+        & F.col("bias").isNotNull()
+    ).collect()
+    columns = "model_id bigint, window_size int, trained_at timestamp, is_newest boolean"
+    models = spark.createDataFrame(
+        [(m.model_id, m.window_size, m.trained_at, newest is not None and m.model_id == newest.model_id) for m in usable],
+        columns,
     )
-    ctx_stats = context.groupBy("sku_id").agg(
-        F.avg("units_sold").alias("mu"), SE.deviation("units_sold").alias("_sd")
+    errors = []
+    for m in usable:
+        seed = F.slice("tail_units", cfg.window - m.window_size + 1, m.window_size)
+        predicted = M.recursive_forecast(
+            seed, F.col("mu"), F.col("sigma"), literal_array(m.weights), F.lit(m.bias), cfg.holdout
+        )
+        mae, rmse = EV.backtest_errors(predicted, cfg)
+        errors.append(F.struct(F.lit(m.model_id).alias("model_id"), mae.alias("mae"), rmse.alias("rmse")))
+    each = F.array(*errors) if errors else F.array().cast("array<struct<model_id:bigint,mae:double,rmse:double>>")
+    overall = run.tails.select(F.inline(each)).groupBy("model_id").agg(
+        mean_2dp("mae").alias("overall_mae"), mean_2dp("rmse").alias("overall_rmse")
     )
-    scalers = ctx_stats.select(
-        "sku_id", "mu", F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("sigma")
+    order = Window.orderBy(
+        F.col("overall_mae").asc_nulls_last(), F.col("overall_rmse").asc_nulls_last(), F.desc("trained_at"), "model_id"
     )
-    windows = SE.training_windows(SE.scaled_rows(replace(run.series, rows=context.drop("n_rows")), scalers), cfg)
-    weights, bias, _, _ = M.fit_linear(windows, cfg.window)
-    model = M.model_frame(spark, weights, bias)
-    per_sku = EV.with_backtest_errors(M.forecast_from_tails(run.tails, scalers, model, cfg), cfg)
-    return per_sku.select(
-        "sku_id",
-        round_half_even("mae_raw", 2).alias("mae"),
-        round_half_even("rmse_raw", 2).alias("rmse"),
-        F.lit("leak_free").alias("mode"),
+    return models.join(overall, "model_id", "left").select(
+        "model_id",
+        "window_size",
+        "trained_at",
+        "overall_mae",
+        "overall_rmse",
+        "is_newest",
+        F.row_number().over(order).cast("int").alias("rank"),
+    )
+
+
+def store_restock_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What each store should order: 14 days of forecast demand per SKU, less its last known stock."""
+    daily = daily_sales(read_sales(spark, root))
+    model = M.stored_linear_model(read_table(spark, root, "forecast_models"), DEFAULT_CONFIG.window)
+    plan = ForecastRun(daily, model, key=("store_id", "sku_id")).per_sku.select(
+        "store_id", "sku_id", "last_date", F.col("forecast_total_units").alias("demand_units")
     )
+    return R.restock_plan(plan, read_table(spark, root, "stock_levels"))

@@ -8,7 +8,6 @@ and what a job returns is read back from what it wrote.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +18,14 @@ from tillcast.operators import features as FT
 from tillcast.operators import model as M
 from tillcast.operators import reports as R
 from tillcast.operators import summary as S
-from tillcast.operators.clean import daily_sales
+from tillcast.operators.clean import daily_sales, sales_outcomes
 from tillcast.operators.onerow import literal_array
 from tillcast.plans.forecast import ForecastRun
-from tillcast.session import checkpoint_dir, work_path
+from tillcast.session import checkpoint_dir, fresh_output
 from tillcast.sources import store as ST
 from tillcast.sources.tables import SALES_COLUMNS, read_sales, read_table
 
 
-def fresh_output(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint folder for a job's outputs."""
-    return work_path(spark, "tillcast-out", f"{name}-{uuid.uuid4().hex}")
-
-
 def run_etl(sales: DataFrame, out: str, config: ForecastConfig = DEFAULT_CONFIG) -> None:
     """Clean, de-duplicate, add features, summarise, and write features, summary and metadata.
 
@@ -157,3 +151,11 @@ def results_round_trip(spark: SparkSession, root: str, out: str | None = None) -
     run = sales_run(spark, root)
     ST.write_results(run.records, run.summary, R.forecast_kpis(run.board, run.summary), None, out)
     return ST.read_forecast_records(spark, out)
+
+
+def sales_reject_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What became of every stored sales record, per store; dropped records go to a quarantine table with the reason."""
+    out = out or fresh_output(spark, "rejects")
+    outcomes = sales_outcomes(read_sales(spark, root))
+    outcomes.where(F.col("outcome") != "kept").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return S.outcome_totals(outcomes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings a session running these jobs should carry (pass them to spark-submit or the builder).
@@ -11,6 +13,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",  # remove a checkpoint once nothing refers to it
 }
 
 
@@ -38,3 +41,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for tables a job writes to cut lineage."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, *[p.strip("/") for p in parts]])
+
+
+def fresh_output(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder for a job's outputs."""
+    return work_path(spark, "tillcast-out", f"{name}-{uuid.uuid4().hex}")

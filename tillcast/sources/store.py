@@ -10,6 +10,7 @@ complete, names the versions and which one is current.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -256,3 +257,25 @@ def current_sales(spark: SparkSession, store: str) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], VERSIONED_ROW_SCHEMA).drop("version")
     return read_version(spark, store, version)
+
+
+# Replaceable tables ------------------------------------------------------------
+
+def replace_table(rows: DataFrame, out: str) -> DataFrame:
+    """Write ``rows`` as the new content of the table in ``out`` and read it back.
+
+    The rows go to a folder of their own, which is named in ``out/current`` only
+    when it is complete, so readers see the old content or the new, never a part.
+    """
+    spark = rows.sparkSession
+    name = f"rows-{uuid.uuid4().hex}"
+    rows.write.parquet(_path(out, name))
+    named = spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("written_at"))
+    named.write.mode("append").parquet(_path(out, "current"))
+    return read_replaceable(spark, out)
+
+
+def read_replaceable(spark: SparkSession, out: str) -> DataFrame:
+    """The latest complete content of a table written by :func:`replace_table`."""
+    current = spark.read.schema("name string, written_at timestamp").parquet(_path(out, "current"))
+    return spark.read.parquet(_path(out, current.agg(F.max_by("name", "written_at")).first()[0]))

@@ -48,6 +48,15 @@ DAILY_FEATURES_SCHEMA = T.StructType(
     ]
 )
 
+STOCK_LEVELS_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("store_id", T.StringType()),
+        T.StructField("sku_id", T.StringType()),
+        T.StructField("units_on_hand", T.DoubleType()),
+    ]
+)
+
 SKU_CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("sku_id", T.StringType()),
@@ -125,6 +134,7 @@ EVENTS_SCHEMA = T.StructType(
 
 SCHEMAS: dict[str, T.StructType] = {
     "store_sales": SALES_SCHEMA,
+    "stock_levels": STOCK_LEVELS_SCHEMA,
     "sku_catalog": SKU_CATALOG_SCHEMA,
     "upload_files": UPLOAD_FILES_SCHEMA,
     "upload_lines": UPLOAD_LINES_SCHEMA,
