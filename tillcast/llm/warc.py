@@ -55,7 +55,8 @@ def write_warc(pages: DataFrame, path: str, date: str, least: int = 0, key: str
     rows = rows.withColumns({"digest": F.sha1("body"), "size": F.octet_length("body")})
     # Only payloads that occur more than once need to find their first page.
     first = rows.where(F.col("size") >= least).groupBy("digest").agg(F.min("order").alias("first"), F.count("*").alias("copies"))
-    rows = rows.join(first.where("copies > 1").drop("copies"), "digest", "left")
+    # Their rows are small and each digest has one, so that they are hashed and the pages need no sorting.
+    rows = rows.join(first.where("copies > 1").drop("copies").hint("shuffle_hash"), "digest", "left")
     revisit = (F.col("size") >= least) & (F.col("order") > F.col("first"))
     revisit = F.coalesce(revisit, F.lit(False))
     rows = rows.withColumn("base32", base32("digest"))
