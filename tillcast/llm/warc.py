@@ -6,6 +6,7 @@ payload of records that a filter rules out or whose payload nobody asked for.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ HEADERS = {
 }
 
 #: Bytes of archive files that one task reads, and of payloads in a batch.
-TASK_BYTES, BATCH_BYTES = 32 << 20, 16 << 20
+TASK_BYTES, BATCH_BYTES = 16 << 20, 8 << 20
 
 
 def base32(sha1: str) -> Column:
@@ -42,7 +43,7 @@ def base32(sha1: str) -> Column:
 
 
 def write_warc(pages: DataFrame, path: str, date: str, least: int = 0, key: str = "page_id", uri: str = "url", payload: str = "html") -> None:
-    """Write one record for each page to WARC 1.1 files in a new folder.
+    """Write one record for each page to gzipped WARC 1.1 files in a new folder.
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the smallest key
     is a response and the others are revisits of it, which keep the HTTP headers but not the
@@ -71,7 +72,7 @@ def write_warc(pages: DataFrame, path: str, date: str, least: int = 0, key: str
         F.lit(f"{LINE}Content-Type: application/http; msgtype=response{LINE}Content-Length: "), F.octet_length("block"), F.lit(LINE + LINE),
     )
     # Two line ends close a record: the text writer's separator.
-    rows.withColumn("block", block).select(F.concat(head, "block").alias("value")).write.option("lineSep", LINE + LINE).text(path)
+    rows.withColumn("block", block).select(F.concat(head, "block").alias("value")).write.option("lineSep", LINE + LINE).text(path, compression="gzip")
 
 
 @dataclass
@@ -80,7 +81,7 @@ class Files(InputPartition):
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(path)``: one row per record of the uncompressed WARC files in a folder.
+    """``spark.read.format("warc").load(path)``: one row per record of the WARC files in a folder, gzipped (``.gz``) or not.
 
     ``payload_bytes`` is the payload's full length, also where a revisit leaves the payload
     out.  A schema without ``payload`` makes the reader skip all payloads.
@@ -130,7 +131,8 @@ class WarcReader(DataSourceReader):
         store, _ = self._store()
         rows, size = [], 0
         for path in partition.paths:
-            with io.BufferedReader(store.open_input_file(path), 1 << 20) as file:
+            stored = store.open_input_file(path)
+            with io.BufferedReader(gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored, 1 << 20) as file:
                 for row in self._records(file):
                     rows.append(row)
                     size += 200 + len(row.get("payload") or b"")
