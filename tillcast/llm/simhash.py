@@ -125,7 +125,8 @@ def components(pairs: DataFrame) -> DataFrame:
     pairs = pairs.select(F.greatest("low", "high").alias("node"), F.least("low", "high").alias("component")).checkpoint()
     while True:
         both = pairs.unionByName(pairs.select(F.col("component").alias("node"), F.col("node").alias("component")))
-        lowest = both.groupBy("node").agg(F.least("node", F.min("component")).alias("lowest"))
+        # Stored, so that the join below deals both sides anew and can split a node with very many neighbours.
+        lowest = both.groupBy("node").agg(F.least("node", F.min("component")).alias("lowest")).checkpoint()
         larger = both.join(lowest, "node").where("component > node").select(F.col("component").alias("node"), F.col("lowest").alias("component")).distinct()
         lowest = larger.groupBy("node").agg(F.min("component").alias("lowest"))
         smaller = larger.join(lowest, "node").select(F.explode(F.array("node", "component")).alias("node"), F.col("lowest").alias("component"))
