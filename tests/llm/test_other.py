@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -45,6 +46,14 @@ def test_quality_on_documents_held_out(spark, odd_documents):
     assert len(odd) == odd_documents.count() and all(r.score > 0.9 for r in odd)
 
 
+def test_quality_learns_from_a_very_long_text_as_from_a_short_one():
+    fitted = [
+        quality.fit(pa.array(["good words " * times, "zz" * 40, "good", "zzzz"]), np.array([1, 0, 1, 0]), epochs=2)
+        for times in (2000, 500_000)  # the same chunks, in 22 kB and 5.5 MB
+    ]
+    assert all((a == b).all() for a, b in zip(*(net.parts() for net in fitted)))
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     random = np.random.default_rng(2)
     data = np.concatenate([random.integers(-50, 50, (400, 6)), np.zeros((20, 6), int), np.ones((20, 6), int) * 30])

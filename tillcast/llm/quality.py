@@ -73,8 +73,12 @@ def _echo(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def _features(net: Network, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """The strongest answer of each filter in each text, and what the training needs to find its place."""
+def _features(net: Network, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The strongest answer of each filter in each text, and what the training needs to find its place.
+
+    That is the spaced bytes and, for each bank, the answers of all chunks, the first chunk of
+    each text, and what a chunk is: its place in the bytes, or its echoes.
+    """
     data, offsets = _spaced(data, offsets)
     at, first = _chunks(data, offsets, CHUNK, STEP)
     values = net.bytes_[0][data[at]]
@@ -84,7 +88,7 @@ def _features(net: Network, data: np.ndarray, offsets: np.ndarray) -> tuple[np.n
     echo = _echo(data, place)
     heard = echo @ net.echoes
     best = np.concatenate([_strongest(values, first), _strongest(heard, begin)], 1) + net.bias
-    return np.maximum(best, 0), [(values, first, data[at[:, None] + np.arange(WIDE)] if len(at) < 1 << 20 else at), (heard, begin, echo)]
+    return np.maximum(best, 0), data, [(values, first, at), (heard, begin, echo)]
 
 
 def scores(net: Network, texts: pa.Array) -> np.ndarray:
@@ -92,7 +96,7 @@ def scores(net: Network, texts: pa.Array) -> np.ndarray:
     data, offsets = utf8(texts)
     out = np.zeros(len(texts))
     for a, b in slices(offsets, 1 << 19):
-        best, _ = _features(net, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        best, _, _ = _features(net, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         out[a:b] = 1 / (1 + np.exp(-np.clip(best @ net.out + net.shift, -30, 30)))
     return out
 
@@ -106,7 +110,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 30, seed: int = 7) ->
     for _ in range(epochs):
         for rows in np.array_split(random.permutation(len(labels)), -(-len(labels) // 32)):
             data, offsets = utf8(texts.take(pa.array(rows)))
-            best, banks = _features(net, data, offsets)
+            best, spaced, banks = _features(net, data, offsets)
             guess = 1 / (1 + np.exp(-np.clip(best @ net.out + net.shift, -30, 30)))
             error = ((guess - labels[rows]) * weight[rows] / len(rows)).astype(np.float32)
             back = error[:, None] * net.out * (best > 0)
@@ -115,7 +119,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 30, seed: int = 7) ->
                 for row, (a, b) in enumerate(zip(first, [*first[1:], len(values)])):
                     top = a + values[a:b].argmax(0)
                     if bank == 0:
-                        letters = seen[top]
+                        letters = spaced[seen[top][:, None] + np.arange(WIDE)]
                         for k in range(WIDE):
                             grads[0][k, letters[:, k], np.arange(FILTERS)] += back[row, :FILTERS]
                     else:
