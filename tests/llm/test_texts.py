@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillcast.llm import bpe, katz, packing, repeats, sharding, simhash, winnowing
+from tillcast.llm import bpe, jobs, katz, packing, repeats, sharding, simhash, winnowing
 from tillcast.llm.collection_bwt import sorted_suffixes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -203,3 +203,17 @@ def test_shards_fit_their_limit(odd_documents, texts):
     assert all(not (a != b and b.startswith(a)) for a in shards for b in shards)
     assert {r.shard_bytes for r in rows} == {sum(x) for x in shards.values()}
     assert sharding.sharded(odd_documents.limit(0), 2000).count() == 0
+
+
+@pytest.mark.parametrize("limit", [2000, 1 << 30])
+def test_documents_are_written_to_their_shards(spark, odd_documents, texts, scratch_dir, monkeypatch, limit):
+    odd_documents.write.parquet(f"{scratch_dir}/documents.parquet")
+    stored = []
+    write = sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda rows, path: (write(rows, path), stored.append(path)))
+    monkeypatch.setattr(jobs, "SHARD_BYTES", limit)
+    rows = {r.doc_id: r for r in jobs.sharded_documents(spark, scratch_dir).collect()}
+    want = {r.doc_id: r for r in sharding.sharded(odd_documents, limit).select("doc_id", "shard", "n_bytes", "shard_bytes", "shard_rows").collect()}
+    assert rows == want and len(stored) == 1
+    kept = sharding.read_shards(spark, stored[0], odd_documents.schema).select("doc_id", "text", "shard").collect()
+    assert {r.doc_id: (r.text or "", r.shard) for r in kept} == {k: (t, want[k].shard) for k, t in texts.items()}

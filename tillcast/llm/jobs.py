@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.session import work_path
@@ -126,5 +126,11 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document when no shard may hold more than SHARD_BYTES of text."""
-    return sharding.sharded(_documents(spark, root), SHARD_BYTES).select("doc_id", "shard", "n_bytes", "shard_bytes", "shard_rows")
+    """Write all documents in shards of at most SHARD_BYTES of text, read them back, and report what each shard holds."""
+    path = work_path(spark, f"shards-{uuid.uuid4()}")
+    rows = sharding.sharded(_documents(spark, root), SHARD_BYTES).drop("n_bytes", "shard_bytes", "shard_rows")
+    sharding.write_shards(rows, path)
+    stored = sharding.read_shards(spark, path, rows.schema)
+    stored = stored.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    shard = Window.partitionBy("shard")
+    return stored.withColumns({"shard_bytes": F.sum("n_bytes").over(shard), "shard_rows": F.count("*").over(shard)})

@@ -6,8 +6,9 @@ large is split, on one more bit, until every shard fits its limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.session import checkpoint_dir
 
@@ -72,4 +73,15 @@ def sharded(frame: DataFrame, limit: int, key: str = "doc_id", text: str = "text
 
 def write_shards(frame: DataFrame, path: str) -> None:
     """Write rows that have a ``shard``, one folder and one file for each."""
-    frame.repartition("shard").write.partitionBy("shard").parquet(path)
+    frame.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
+
+
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read rows of the given columns back from their shards.
+
+    ``shard`` is read as the string it is: as numbers, '0101' and '101' would be one shard.
+    A table that fits one shard has it under the empty name, which a folder cannot bear.
+    """
+    columns = [x for x in schema if x.name.lower() != "shard"]
+    rows = spark.read.schema(T.StructType([*columns, T.StructField("shard", T.StringType())])).parquet(path)
+    return rows.withColumn("shard", F.coalesce("shard", F.lit("")))
