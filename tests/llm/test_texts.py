@@ -111,38 +111,44 @@ def test_rounds_keep_to_the_weights_while_all_queues_last():
     assert (np.diff(sent[:, :1000])[:2] == 50).all()
 
 
-def test_language_model_sums_to_one_and_scores_as_defined(odd_documents, texts):
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_sums_to_one_and_scores_as_defined(odd_documents, texts, order):
     learn = F.col("doc_id") % 3 != 0
-    rows = {r.doc_id: r for r in katz.score_texts(odd_documents, learn).collect()}
+    rows = {r.doc_id: r for r in katz.score_texts(odd_documents, learn, order=order).collect()}
     words = {k: [*WORD.findall(t.encode().translate(LOWER)), "end"] for k, t in texts.items()}
-    single, pair = collections.Counter(), collections.Counter()
-    for k, w in words.items():
-        if k % 3:
-            single.update(w)
-            pair.update(zip([None, *w], w))
+    before = lambda w, i, n: tuple([*[None] * n, *w][i : i + n])
+    single = collections.Counter(x for k, w in words.items() if k % 3 for x in w)
+    longer = [collections.Counter((before(w, i, n), x) for k, w in words.items() if k % 3 for i, x in enumerate(w)) for n in range(1, order)]
     total, types = sum(single.values()), len(single)
-    sizes = lambda c: np.array([collections.Counter(c.values())[r] for r in range(1, katz.CUT + 2)])
-    one, two = katz.discounts(sizes(single)), katz.discounts(sizes(pair))
+    discounts = [katz.discounts(np.array([collections.Counter(c.values())[r] for r in range(1, katz.CUT + 2)])) for c in (single, *longer)]
     kept = lambda n, d: n * (d[n] if n <= katz.CUT else 1)
-    alone = {w: kept(n, one) / total for w, n in single.items()}
-    alone["unknown"] = 1 - sum(alone.values())
-    after = collections.defaultdict(dict)
-    for (a, b), n in pair.items():
-        after[a][b] = n
-    model = {}
-    for a, seen in after.items():
-        size, used = sum(seen.values()), sum(kept(n, two) for n in seen.values())
-        size += used > size - 1e-9
-        free = (1 - used / size) / (1 - sum(alone[b] for b in seen))
-        model[a] = {b: kept(seen[b], two) / size if b in seen else free * p for b, p in alone.items()}
-        assert math.isclose(sum(model[a].values()), 1)
+    place = {w: k for k, w in enumerate([*single, "unknown"])}
+    alone = np.array([kept(n, discounts[0]) / total for n in single.values()] + [0.0])
+    alone[-1] = 1 - alone.sum()
+    model = {(): alone}
+    for counts, share in zip(longer, discounts[1:]):
+        after = collections.defaultdict(dict)
+        for (context, b), n in counts.items():
+            after[context][b] = n
+        for context, seen in after.items():
+            size, used = sum(seen.values()), sum(kept(n, share) for n in seen.values())
+            size += used > size - 1e-9
+            lower, at = model[context[1:]], [place[b] for b in seen]
+            model[context] = lower * (1 - used / size) / (1 - lower[at].sum())
+            model[context][at] = [kept(n, share) / size for n in seen.values()]
+            assert math.isclose(model[context].sum(), 1)
     for k, w in words.items():
-        chances = [model.get(a, alone).get(b, model.get(a, alone)["unknown"]) for a, b in zip([None, *w], w)]
-        assert math.isclose(rows[k].score, sum(map(math.log10, chances)), abs_tol=1e-6)
+        score = 0
+        for i, b in enumerate(w):
+            context = before(w, i, order - 1)
+            while context not in model:
+                context = context[1:]
+            score += math.log10(model[context][place.get(b, -1)])
+        assert math.isclose(rows[k].score, score, abs_tol=1e-6)
         assert math.isclose(rows[k].base_score, sum(math.log10((single[b] + 1) / (total + types + 1)) for b in w), abs_tol=1e-6)
         assert (rows[k].n_tokens, rows[k].n_known) == (len(w), sum(b in single for b in w))
-    assert katz.score_texts(odd_documents.limit(0), learn).count() == 0
-    assert all(math.isfinite(r.score) for r in katz.score_texts(odd_documents, F.lit(False)).collect())
+    assert katz.score_texts(odd_documents.limit(0), learn, order=order).count() == 0
+    assert all(math.isfinite(r.score) for r in katz.score_texts(odd_documents, F.lit(False), order=order).collect())
 
 
 def simhash_of(text: str, size: int = 4) -> int:
