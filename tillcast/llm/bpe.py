@@ -338,6 +338,13 @@ class Bpe:
         size = np.diff(edge)[word]
         return spans(np.concatenate(tokens), edge[word], size), np.diff(np.append(0, np.cumsum(size))[np.searchsorted(start, offsets)])
 
+    def plain(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of texts as they are, the names of special tokens too: end to end, and how many each text has."""
+        parts = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        parts += [self._encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets, TOGETHER)]
+        tokens, size = (np.concatenate(x) for x in zip(*parts))
+        return tokens, size
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of a column of texts end to end, and the n + 1 offsets; a null text is empty.
 
@@ -357,9 +364,7 @@ class Bpe:
             data, offsets = utf8(texts)
         if self.folds:
             data, offsets = utf8(pa.array([unicodedata.normalize("NFC", x or "").replace("\u03a3", "\u03c3").lower() for x in texts.to_pylist()], pa.large_string()))
-        parts = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
-        parts += [self._encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets, TOGETHER)]
-        tokens, size = (np.concatenate(x) for x in zip(*parts))
+        tokens, size = self.plain(data, offsets)
         if of:
             named = np.array(special)
             where = np.cumsum(size + (named >= 0)) - 1

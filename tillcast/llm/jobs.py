@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.session import work_path
 
-from . import bpe, katz, knn, packing, quality, repeats, sharding, simhash, warc, winnowing
+from . import alignment, bpe, clustering, katz, knn, neighbours, packing, quality, repeats, sharding, simhash, warc, winnowing
 
 #: Bytes of text in a shard.
 SHARD_BYTES = 4 << 20
@@ -22,6 +22,12 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(name: str, folder: str | None = None) -> bytes:
+    """A sentence-piece model in a folder, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 #: A text with a lower probability of good quality is rejected.
 QUALITY = 0.3
 
@@ -117,10 +123,13 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def _finite(vector: str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, by inner product in steps of 1/256."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = spark.read.parquet(f"{root}/embeddings.parquet").where(finite)
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where(_finite("embedding"))
     rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return knn.top_products(rows, F.col("vec_id") % 50 == 0)
 
@@ -134,3 +143,28 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     stored = stored.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
     shard = Window.partitionBy("shard")
     return stored.withColumns({"shard_bytes": F.sum("n_bytes").over(shard), "shard_rows": F.count("*").over(shard)})
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every text, and how common the pairs that they link are."""
+    rows = _documents(spark, root).select("doc_id", "text")
+    rows = alignment.with_alignment(rows, tokenizer_text("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
+    figures = ("n_a", "n_b", "n_groups", "n_links")
+    digest = F.when(F.col("alignment.groups") != "", F.sha2("alignment.groups", 256)).otherwise("")
+    rows = rows.select("doc_id", *(f"alignment.{c}" for c in figures), digest.alias("groups_sha256"), "alignment.links")
+    return alignment.with_pair_counts(rows).select("doc_id", *figures, "n_best", "count_sum", "groups_sha256")
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding, in steps of 1/1024, with its cluster among eight and how tight the clusters are."""
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where(_finite("embedding"))
+    rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    rows = clustering.cluster(rows)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """About the twenty best matches of every twentieth embedding among all others, by inner product."""
+    rows = spark.read.parquet(f"{root}/embeddings.parquet")
+    return neighbours.nearest(rows, F.col("vec_id") % 20 == 0, vector="embedding")

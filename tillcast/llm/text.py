@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text that are worked on at once, so that the arrays beside them stay in the cache.
 SLICE = 1 << 17
@@ -34,6 +35,13 @@ WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def spare(frame: DataFrame, name: str) -> str:
+    """A name like the given one that no column of the frame has."""
+    while name.lower() in (c.lower() for c in frame.columns):
+        name += "_"
+    return name
+
+
 def table(batches: Iterable[pa.RecordBatch], **columns: pa.DataType) -> pa.Table:
     """All batches of a partition as one table, also where there is none."""
     batches = list(batches)
