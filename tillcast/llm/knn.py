@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 #: Pivots, and vectors that are compared at once: one block of each side.
 PIVOTS, QUERIES, DATA = 24, 1024, 4096
 
+#: Scores that are worked out at once.
+SCORES = 1 << 18
+
 
 def _matrix(column: pa.Array, wide: int) -> np.ndarray:
     """Vectors as rows; a shorter one is filled up with zeros."""
@@ -47,22 +50,26 @@ def _best(k: int, wide: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for query, q, vec, v in zip(*(c.to_pylist() for c in batch.columns)):
-                query, vec = np.frombuffer(query, np.int64), np.frombuffer(vec, np.int64)
-                q, v = (np.frombuffer(x, np.int64).reshape(-1, wide) for x in (q, v))
+            for row in range(batch.num_rows):
+                query, q, vec, v = (np.frombuffer(c[row].as_buffer(), np.int64) for c in batch.columns)
+                q, v = q.reshape(-1, wide), v.reshape(-1, wide)
                 exact = float(np.abs(q).max(initial=0)) * float(np.abs(v).max(initial=0)) * wide < 2**53
-                score = (q.astype(np.float64) @ v.T.astype(np.float64)).astype(np.int64) if exact else q @ v.T
-                own = query[:, None] == vec
-                lowest = np.iinfo(np.int64).min
-                score[own] = lowest
-                least = np.partition(score, -k, axis=1)[:, -k] if k < score.shape[1] else np.full(len(score), lowest)
-                row, column = np.nonzero((score >= least[:, None]) & ~own)
-                order = np.lexsort((vec[column], -score[row, column], row))
-                row, column = row[order], column[order]
-                first = np.searchsorted(row, row)
-                keep = np.arange(len(row)) - first < k
-                row, column = row[keep], column[keep]
-                yield pa.RecordBatch.from_arrays([pa.array(query[row]), pa.array(vec[column]), pa.array(score[row, column])], ["query_id", "vec_id", "score"])
+                step = max(1, SCORES // max(1, len(v)))  # even if all scores tie, no more pairs than that are kept at once
+                for a in range(0, len(q), step):
+                    yield best(query[a : a + step], q[a : a + step], vec, v, exact)
+
+    def best(query: np.ndarray, q: np.ndarray, vec: np.ndarray, v: np.ndarray, exact: bool) -> pa.RecordBatch:
+        score = (q.astype(np.float64) @ v.T.astype(np.float64)).astype(np.int64) if exact else q @ v.T
+        own = query[:, None] == vec
+        lowest = np.iinfo(np.int64).min
+        score[own] = lowest
+        least = np.partition(score, -k, axis=1)[:, -k] if k < score.shape[1] else np.full(len(score), lowest)
+        row, column = np.nonzero((score >= least[:, None]) & ~own)
+        order = np.lexsort((vec[column], -score[row, column], row))
+        row, column = row[order], column[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, column = row[keep], column[keep]
+        return pa.RecordBatch.from_arrays([pa.array(query[row]), pa.array(vec[column]), pa.array(score[row, column])], ["query_id", "vec_id", "score"])
 
     return run
 
