@@ -30,7 +30,10 @@ ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 ROW = 32
 
 #: Bytes of text whose distinct words are encoded together: more saves time, less saves memory.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 22
+
+#: Tokens that are decoded together.
+DECODED = 1 << 18
 
 NEVER = np.iinfo(np.int32).max
 
@@ -377,10 +380,14 @@ class Bpe:
 
     def decode(self, tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of n lists of tokens, given end to end with their n + 1 offsets."""
-        size = self.length[tokens]
-        edge = np.append(0, np.cumsum(size))[offsets]
-        text = spans(self.letters, self.first[tokens], size).tobytes()
-        return pa.array([text[a:b].decode("utf-8", "replace") for a, b in zip(edge, edge[1:])], pa.string())
+        texts = []
+        for first, last in slices(offsets, DECODED):
+            own = tokens[offsets[first] : offsets[last]]
+            size = self.length[own]
+            edge = np.append(0, np.cumsum(size))[offsets[first : last + 1] - offsets[first]]
+            text = spans(self.letters, self.first[own], size).tobytes()
+            texts.append(pa.array([text[a:b].decode("utf-8", "replace") for a, b in zip(edge, edge[1:])], pa.string()))
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
 
 @lru_cache(2)
