@@ -41,19 +41,20 @@ def preference() -> list[Column]:
     ]
 
 
-def dedupe_sales(clean: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+def dedupe_sales(clean: DataFrame, within: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (date, store_id, sku_id), chosen by :func:`preference`.  A null store is one store.
 
-    ``within`` names columns that keep datasets apart, such as an upload's id.
+    ``within`` names columns that keep datasets apart, such as an upload's id; ``keep`` names more
+    columns to return, of which equal records keep the least.
 
     The choice is an aggregate, ``min`` over a struct, not a window: each map
     task reduces its own repeats before the shuffle, so a key holding millions
     of repeated rows sends one row per task across the network instead of all
     of them.
     """
-    choice = F.struct(*preference(), F.col("units_sold"), F.col("revenue"))
+    choice = F.struct(*preference(), F.col("units_sold"), F.col("revenue"), *keep)
     kept = clean.groupBy(*within, *SALE).agg(F.min(choice).alias("_kept"))
-    return kept.select(*within, *SALE, *(F.col(f"_kept.{c}").alias(c) for c in SALES_COLUMNS[3:]))
+    return kept.select(*within, *SALE, *(F.col(f"_kept.{c}").alias(c) for c in (*SALES_COLUMNS[3:], *keep)))
 
 
 def sales_outcomes(sales: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators import clean as C
 from tillcast.operators import features as FT
 from tillcast.operators import summary as S
-from tillcast.sources.tables import read_sales
+from tillcast.session import fresh_output
+from tillcast.sources.tables import read_sales, table_path
+from tillcast.streaming.sales_features import read_features, start_feature_stream
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -97,3 +99,10 @@ def history_gate_offenders(
 ) -> DataFrame:
     """SKUs with too few raw rows for a forecast, ranked by id."""
     return S.history_gate_offenders(read_sales(spark, root), config.min_history_rows)
+
+
+def stream_daily_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The daily features, built by following the sales table as a stream; with the same ``store`` a later call goes on from there."""
+    store = store or fresh_output(spark, "sales-features")
+    start_feature_stream(spark, table_path(root, "store_sales") + "*", store, f"{store}/_stream_checkpoint").awaitTermination()
+    return read_features(spark, store)
