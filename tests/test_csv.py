@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
+from tests.sql_check import assert_same_rows, duck_connection
 from tillcast.functions.scalar import format_amount
+from tillcast.plans import jobs
 from tillcast.sources.csv import SalesFileError, normalize_sales, read_sales_csv
+from tillcast.sources.tables import SALES_SCHEMA
+from tillcast.sqlfiles import result_sql
 
 
 def _file(text: str) -> str:
@@ -53,10 +60,53 @@ def test_rejections(spark, lines, reason):
     assert err.value.reason == reason
 
 
-def test_surplus_field_is_unreadable(spark):
-    lines = ["date,sku_id,units_sold"] + _days(29) + ["2025-03-01,A,3,9"]
-    with pytest.raises(Exception):
-        read_sales_csv(spark, _file("\n".join(lines) + "\n")).collect()
+@pytest.mark.parametrize("line", ["2025-03-01,A,3,x,9", "2025-03-01,A,3"])
+def test_files_with_ragged_lines_are_refused(spark, line):
+    # The made-up files have a column that no later step uses.
+    lines = ["date,sku_id,units_sold,note"] + [f"{x},ok" for x in _days(29)] + [line]
+    with pytest.raises(SalesFileError) as err:
+        normalize_sales(read_sales_csv(spark, _file("\n".join(lines) + "\n")))
+    assert err.value.reason == "unreadable" and "sales.csv" in str(err.value)
+
+
+def test_lines_may_end_with_a_carriage_return(spark):
+    lines = ["date,sku_id,units_sold"] + _days(30)
+    sales = normalize_sales(read_sales_csv(spark, _file("\r\n".join(lines) + "\r\n")))
+    assert sales.count() == 30 and sales.agg(F.sum("units_sold")).first()[0] == 90
+
+
+def test_texts_and_numbers_survive_the_exchange(spark, scratch_dir):
+    texts = ['a,b', '"q" ""', "back\\slash\\", "line\nbreak", "carriage\r\nreturn\r", "  outer ", " ", "\u2028é日本", "#x", "'", '"', "\t", "nan", "\\N", "null", ""]
+    numbers = [0.1 + 0.2, 1e-7, 123456789.123, 1e22, float("nan"), float("inf"), None, -5.0]
+    rows = [
+        (dt.date(2024, 1, 1 + k), texts[k % len(texts)], sku, texts[(k + n) % len(texts)], None, numbers[k % 8], 0.1 * k, None if k % 5 else 2.675, None if k % 3 else 2)
+        for n, sku in enumerate(["A", "a", " A", "A\n", "short", ""])
+        for k in range(29 if sku == "short" else 31)
+    ]
+    spark.createDataFrame(rows, SALES_SCHEMA).write.parquet(f"{scratch_dir}/store_sales.parquet")
+    got = jobs.sales_csv_exchange(spark, scratch_dir, f"{scratch_dir}/out").collect()
+
+    def imported(r):
+        price = r[5] if r[5] is not None and math.isfinite(r[5]) else 100.0
+        revenue = round(r[6] * price if r[7] is None else r[7], 2)
+        return r[0], r[1] or "STR-UPLOAD-01", r[2] or None, r[3] or r[2] or None, r[4] or "General", price, r[6], revenue, r[8] or 0
+
+    key = lambda r: tuple(str(x) for x in r[:3])
+    want, got = sorted((imported(r) for r in rows if r[2] != "short"), key=key), sorted(map(tuple, got), key=key)
+    assert [r[:7] + r[8:] for r in got] == [r[:7] + r[8:] for r in want]
+    assert not [(a[5:8], b[7]) for a, b in zip(got, want) if not math.isclose(a[7], b[7], abs_tol=0.011)]  # half a cent may round either way
+    held = spark.read.parquet(f"{scratch_dir}/out/held_back").collect()
+    assert len(held) == 29 and {(r.sku_id, r.reason, r.sku_rows) for r in held} == {("short", "short_history", 29)}
+
+
+def test_stored_sales_survive_the_exchange(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    assert_same_rows(jobs.sales_csv_exchange(spark, root), duck_connection(root), result_sql("sales_csv_exchange"))
+
+
+def test_no_sales_to_exchange(spark, scratch_dir):
+    spark.createDataFrame([], SALES_SCHEMA).write.parquet(f"{scratch_dir}/store_sales.parquet")
+    assert jobs.sales_csv_exchange(spark, scratch_dir, f"{scratch_dir}/out").count() == 0
 
 
 def test_extra_date_formats(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
@@ -109,3 +110,12 @@ def test_header_audit_names(spark):
     assert row.missing_required == []
     assert row.defaulted == ["store_id", "sku_name", "category", "unit_price", "revenue", "promo_flag"]
     assert row.dropped == ["units sold", "notes"]
+
+
+def test_fields_are_read_as_the_csv_module_does(spark):
+    # Lines made up for the test, with quotes in odd places.
+    lines = ['a,"b,""c""",d', '"ab"c,x', '"open,end', '"",,""""', 'a"b,c', '"x y\x85z\rw",1', '"a""', '"q"r"s",t', ",", '"a" ,b']
+    rows = spark.createDataFrame([(1, k, x) for k, x in enumerate(lines)] + [(1, 90, "x,y\r\r"), (1, 91, "x,y\r")], "file_id long, line_no int, line string")
+    got = {r.line_no: r.fields for r in I.split_lines(rows).collect()}
+    assert got.pop(90) == ["x", "y\r"] and got.pop(91) == ["x", "y"]
+    assert got == {k: next(csv.reader([x])) for k, x in enumerate(lines)}

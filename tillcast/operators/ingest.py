@@ -13,6 +13,8 @@ short_history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ DEFAULT_STORE = "STR-UPLOAD-01"
 DEFAULT_CATEGORY = "General"
 DEFAULT_PRICE = 100.0
 
-# One CSV field behind its comma: quoted, with doubled quotes inside, or a run of non-commas.
+# One CSV field behind its comma: a quoted part, with doubled quotes inside, up to its closing quote or the
+# line's end, and what follows up to the next comma; or a run of non-commas.
 # Possessive repeats keep no way back, so a field of any length needs no stack.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)|[^,]*+)'
+# The quoted part of such a field, and what follows its closing quote.
+QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)(?:"((?s:.*+)))?\z'
 # A finite decimal number: digits with an optional point and exponent, no NaN or infinity.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An ISO date, optionally followed by a time of day.
@@ -35,13 +40,10 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 REASONS = ("not_csv", "unreadable", "empty", "missing_columns", "bad_dates", "bad_units", "short_history")
 
 
-def _unquote_expr(field_sql: str) -> str:
-    """SQL for the text of a CSV field: enclosing quotes removed and doubled quotes undone."""
-    return (
-        f"CASE WHEN {field_sql} RLIKE '^\".*\"$' AND length({field_sql}) >= 2 "
-        f"THEN regexp_replace(substring({field_sql}, 2, length({field_sql}) - 2), '\"\"', '\"') "
-        f"ELSE {field_sql} END"
-    )
+def _unquoted(field: Column) -> Column:
+    """The text of a CSV field: enclosing quotes removed and doubled quotes undone; text behind the closing quote stays."""
+    inner, rest = (F.regexp_extract(field, QUOTED_PATTERN, k) for k in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -50,10 +52,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Adds ``text`` (the cleaned line), ``fields`` (unquoted field texts) and
     ``is_blank`` (nothing left on the line).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_PATTERN), 1)
-    fields = F.expr(f"transform(_raw, f -> {_unquote_expr('f')})")
+    fields = F.transform("_raw", _unquoted)
     return (
         lines.withColumn("_text", text)
         .withColumn("_raw", raw_fields)
@@ -92,7 +94,8 @@ def header_audit(hdr: DataFrame) -> DataFrame:
     )
 
 
-def _blank(c: Column) -> Column:
+def blank(c: Column) -> Column:
+    """Whether a cell is null or has white space only."""
     return c.isNull() | (F.regexp_replace(c, r"\s", "") == "")
 
 
@@ -146,11 +149,11 @@ def line_flags(lines: DataFrame) -> DataFrame:
         "*",
         (~fits).alias("bad_field_count"),
         (fits & F.col("has_date") & ~_is_date(date)).alias("bad_date"),
-        (fits & F.col("has_units_sold") & (_blank(units) | ~_is_decimal(units))).alias("bad_units"),
-        (fits & F.col("has_unit_price") & ~_blank(price) & ~_is_decimal(price)).alias("bad_price"),
-        (fits & F.col("has_promo_flag") & ~_blank(promo) & ~_is_decimal(promo)).alias("bad_promo"),
+        (fits & F.col("has_units_sold") & (blank(units) | ~_is_decimal(units))).alias("bad_units"),
+        (fits & F.col("has_unit_price") & ~blank(price) & ~_is_decimal(price)).alias("bad_price"),
+        (fits & F.col("has_promo_flag") & ~blank(promo) & ~_is_decimal(promo)).alias("bad_promo"),
         (fits & F.col("has_sku_id") & (F.coalesce(sku, F.lit("")) == "")).alias("blank_sku"),
-        F.when(fits & ~_blank(sku), sku).alias("sku_text"),
+        F.when(fits & ~blank(sku), sku).alias("sku_text"),
     )
 
 
@@ -254,26 +257,31 @@ def cell_flags(cells: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
     """Bad-date and bad-units flags of text cells (``cell_<name>`` and ``has_<name>`` columns)."""
     date, units = F.col("cell_date"), F.col("cell_units_sold")
     bad_date = F.col("has_date") & parse_date(date, formats).isNull()
-    bad_units = F.col("has_units_sold") & (_blank(units) | ~_is_decimal(units))
+    bad_units = F.col("has_units_sold") & (blank(units) | ~_is_decimal(units))
     return cells.withColumn("bad_date", bad_date).withColumn("bad_units", bad_units)
 
 
-def coerce_cells(flags: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
-    """Canonical typed columns from text cells, with defaults; dates in ISO form or any of ``formats``."""
+def coerce_cells(flags: DataFrame, formats: tuple[str, ...] = (), empty: Callable[[Column], Column] = blank) -> DataFrame:
+    """Canonical typed columns from text cells, with defaults where ``empty``; dates in ISO form or any of ``formats``."""
     ids = flags.withColumn("file_id", F.lit(None).cast("long")).withColumn("line_no", F.lit(None).cast("int"))
-    return normalize_lines(ids, formats=formats).drop("file_id", "line_no")
+    return normalize_lines(ids, formats=formats, empty=empty).drop("file_id", "line_no")
 
 
-def normalize_lines(flags: DataFrame, keep: tuple[str, ...] = (), formats: tuple[str, ...] = ()) -> DataFrame:
+def normalize_lines(
+    flags: DataFrame,
+    keep: tuple[str, ...] = (),
+    formats: tuple[str, ...] = (),
+    empty: Callable[[Column], Column] = blank,
+) -> DataFrame:
     """Canonical sales columns of validated data lines, with defaults and coercions applied.
 
     ``keep`` names extra input columns to pass through; ``formats`` adds date
-    patterns to the ISO default.
+    patterns to the ISO default; ``empty`` tells which texts take a default.
     """
-    sku = F.when(~_blank(F.col("cell_sku_id")), F.col("cell_sku_id"))
-    store = F.when(~_blank(F.col("cell_store_id")), F.col("cell_store_id")).otherwise(F.lit(DEFAULT_STORE))
-    name = F.when(~_blank(F.col("cell_sku_name")), F.col("cell_sku_name")).otherwise(sku)
-    category = F.when(~_blank(F.col("cell_category")), F.col("cell_category")).otherwise(F.lit(DEFAULT_CATEGORY))
+    sku = F.when(~empty(F.col("cell_sku_id")), F.col("cell_sku_id"))
+    store = F.when(~empty(F.col("cell_store_id")), F.col("cell_store_id")).otherwise(F.lit(DEFAULT_STORE))
+    name = F.when(~empty(F.col("cell_sku_name")), F.col("cell_sku_name")).otherwise(sku)
+    category = F.when(~empty(F.col("cell_category")), F.col("cell_category")).otherwise(F.lit(DEFAULT_CATEGORY))
     price = F.coalesce(_number(F.col("cell_unit_price")), F.lit(DEFAULT_PRICE))
     units = _number(F.col("cell_units_sold"))
     revenue = round_half_even(F.coalesce(_number(F.col("cell_revenue")), units * price), 2)

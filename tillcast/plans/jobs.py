@@ -23,7 +23,8 @@ from tillcast.operators.onerow import literal_array
 from tillcast.plans.forecast import ForecastRun
 from tillcast.session import checkpoint_dir, fresh_output
 from tillcast.sources import store as ST
-from tillcast.sources.tables import SALES_COLUMNS, read_sales, read_table
+from tillcast.sources.csv import SalesFileError, normalize_sales, read_sales_csv, split_short_history, write_sales_csv
+from tillcast.sources.tables import SALES_COLUMNS, SALES_SCHEMA, read_sales, read_table
 
 
 def run_etl(sales: DataFrame, out: str, config: ForecastConfig = DEFAULT_CONFIG) -> None:
@@ -159,3 +160,26 @@ def sales_reject_report(spark: SparkSession, root: str, out: str | None = None)
     outcomes = sales_outcomes(read_sales(spark, root))
     outcomes.where(F.col("outcome") != "kept").write.mode("overwrite").parquet(f"{out}/quarantine")
     return S.outcome_totals(outcomes)
+
+
+def sales_csv_exchange(spark: SparkSession, root: str, out: str | None = None, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Hand the daily sales over as CSV files and import those files under the upload rules.
+
+    Writes ``csv`` (the files), ``imported`` (the returned rows) and ``held_back``: rows of SKUs with
+    too short a history, with the reason and their number.  Only an empty cell takes a default; one of
+    spaces is a text.  No sales at all make an empty table.
+    """
+    out = out or fresh_output(spark, "exchange")
+    write_sales_csv(daily_sales(read_sales(spark, root)), f"{out}/csv")
+    cells = read_sales_csv(spark, f"{out}/csv")
+    try:
+        sales = normalize_sales(cells, empty=lambda c: F.coalesce(c, F.lit("")) == "")
+    except SalesFileError as error:
+        if error.reason != "empty":
+            raise
+        return spark.createDataFrame([], SALES_SCHEMA)
+    sales.write.parquet(f"{out}/read")
+    kept, held = split_short_history(spark.read.schema(SALES_SCHEMA).parquet(f"{out}/read"), config.min_history_rows)
+    kept.write.parquet(f"{out}/imported")
+    held.write.parquet(f"{out}/held_back")
+    return spark.read.schema(SALES_SCHEMA).parquet(f"{out}/imported")
