@@ -40,19 +40,24 @@ def _keyed(daily: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return daily.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
 
 
-def series_stats(daily: DataFrame, key: tuple[str, ...] = SKU) -> DataFrame:
-    """One row per series, in one aggregate: its length, mean, population deviation, last date and first row.
-
-    ``first_row`` has the name, category and price of the row with the earliest
-    date, then store (null first); a query that does not read it does not pay for it.
-    """
-    return _keyed(daily, key).groupBy(*key).agg(
+def _figures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("units_sold").alias("mean_units"),
         deviation("units_sold").alias("std_units"),
         F.max("date").alias("last_date"),
-        F.min_by(F.struct("sku_name", "category", "unit_price"), F.struct("date", "store_id")).alias("first_row"),
-    )
+    ]
+
+
+def series_stats(daily: DataFrame, key: tuple[str, ...] = SKU) -> DataFrame:
+    """One row per series, in one aggregate: its length, mean, population deviation and last date."""
+    return _keyed(daily, key).groupBy(*key).agg(*_figures())
+
+
+def described_series(daily: DataFrame, key: tuple[str, ...] = SKU) -> DataFrame:
+    """:func:`series_stats` with ``first_row``: name, category and price of the row with the earliest date, then store (null first)."""
+    first = F.min_by(F.struct("sku_name", "category", "unit_price"), F.struct("date", "store_id"))
+    return _keyed(daily, key).groupBy(*key).agg(*_figures(), first.alias("first_row"))
 
 
 def recent_rows(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG, key: tuple[str, ...] = SKU) -> DataFrame:
@@ -69,7 +74,7 @@ def recent_rows(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG, key:
 
 def series_table(daily: DataFrame, config: ForecastConfig = DEFAULT_CONFIG, key: tuple[str, ...] = SKU) -> DataFrame:
     """Figures and recent rows of every series, one row each: all that forecasts and their reports read."""
-    return series_stats(daily, key).join(recent_rows(daily, config, key), list(key))
+    return described_series(daily, key).join(recent_rows(daily, config, key), list(key))
 
 
 def eligible_series(stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -102,9 +107,9 @@ def _with_length(series: IndexedSeries, stats: DataFrame) -> DataFrame:
     return series.rows.join(stats.select("sku_id", "n_rows"), "sku_id")
 
 
-def sku_attributes(stats: DataFrame) -> DataFrame:
+def sku_attributes(described: DataFrame) -> DataFrame:
     """Name, category and price of each SKU's first series row; last date; mean units (2 dp)."""
-    return stats.select("sku_id", "first_row.*", "last_date", round_half_even("mean_units", 2).alias("avg_daily_units"))
+    return described.select("sku_id", "first_row.*", "last_date", round_half_even("mean_units", 2).alias("avg_daily_units"))
 
 
 def history_tail(recent: DataFrame) -> DataFrame:

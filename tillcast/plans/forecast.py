@@ -51,20 +51,24 @@ class ForecastRun:
         checkpoint_dir(rows.sparkSession)
         return rows.checkpoint(eager=True)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every daily row, written once; only training windows need all of them, and more than once."""
+        return self._kept(self.daily)
+
     @cached_property
     def series(self) -> IndexedSeries:
-        """Every numbered daily row, written once; only training windows need it."""
-        series = SE.sku_series(self.daily, self.config)
-        return replace(series, rows=self._kept(series.rows))
+        return SE.sku_series(self.rows, self.config)
 
     @property
     def source(self) -> DataFrame:
         """The daily rows, read back if they were written already."""
-        return self.series.rows if "series" in self.__dict__ else self.daily
+        return self.rows if "rows" in self.__dict__ else self.daily
 
     @cached_property
     def stats(self) -> DataFrame:
-        return SE.series_stats(self.source, self.key)
+        stats = SE.series_stats(self.source, self.key)
+        return self._kept(stats) if "rows" in self.__dict__ else stats
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -99,9 +103,9 @@ class ForecastRun:
     @cached_property
     def test_scored(self) -> DataFrame:
         """Scores of the pooled test windows only; windows are built just for SKUs that hold some."""
-        skus = SE.skus_with_test_windows(self.offsets, self.config)
-        rows = self.series.rows.join(skus, "sku_id", "left_semi")
-        windows = SE.training_windows(SE.scaled_rows(replace(self.series, rows=rows), self.scalers), self.config)
+        rows = self.rows  # written before the figures of all series are drawn from it
+        series = SE.sku_series(rows.join(SE.skus_with_test_windows(self.offsets, self.config), "sku_id", "left_semi"), self.config)
+        windows = SE.training_windows(SE.scaled_rows(series, self.scalers), self.config)
         flagged = SE.split_flags(windows, self.offsets, self.config).where(~F.col("is_train"))
         return self._score(flagged)
 
@@ -179,7 +183,7 @@ def eligible_series(spark: SparkSession, root: str) -> DataFrame:
 
 def sku_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Earliest name, category and price, last date and mean daily units per SKU."""
-    return SE.sku_attributes(sales_run(spark, root, with_model=False).stats)
+    return SE.sku_attributes(SE.described_series(daily_sales(read_sales(spark, root))))
 
 
 def fit_scalers(spark: SparkSession, root: str) -> DataFrame:
@@ -403,7 +407,10 @@ def leak_free_errors(run: ForecastRun, model: DataFrame | None = None) -> DataFr
     cfg = run.config
     rows, scalers = before_holdout(run)
     if model is None:
-        weights, bias, _, _ = M.fit_linear(SE.training_windows(SE.scaled_rows(rows, scalers), cfg), cfg.window)
+        try:
+            weights, bias, _, _ = M.fit_linear(SE.training_windows(SE.scaled_rows(rows, scalers), cfg), cfg.window)
+        except M.NothingToTrain:  # without windows the shortest least-squares solution is zero: each series keeps to its mean
+            weights, bias = [0.0] * cfg.window, 0.0
         model = M.model_frame(run.daily.sparkSession, weights, bias)
     tails = run.tails.drop("mu", "sigma").join(scalers, "sku_id")
     mae, rmse = EV.backtest_errors("backtest", cfg)
@@ -422,7 +429,7 @@ def leak_free_vs_leaky(spark: SparkSession, root: str) -> DataFrame:
     than either honest one.
     """
     run = sales_run(spark, root)
-    run.series  # written first, so that all three backtests read it back
+    run.rows  # written first, so that all three backtests read it back
 
     def named(errors: DataFrame, prefix: str) -> DataFrame:
         return errors.select("sku_id", F.col("mae").alias(f"{prefix}_mae"), F.col("rmse").alias(f"{prefix}_rmse"))

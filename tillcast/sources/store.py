@@ -100,6 +100,11 @@ KPI_SCHEMA = T.StructType(
     ]
 )
 
+BOARD_SCHEMA = (
+    "rank int, sku_id string, sku_name string, category string, forecast_total_units double, "
+    "forecast_revenue double, mae double, trend string"
+)
+
 VERSIONED_ROW_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
     + SALES_SCHEMA.fields
@@ -233,14 +238,20 @@ def read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
     return rows.where(F.col("version") == F.lit(version)).drop("version")
 
 
-def refreshed_version(spark: SparkSession, store: str) -> int | None:
-    """The last version whose results were rebuilt, or found to have nothing to train on."""
+def last_refresh(spark: SparkSession, store: str) -> T.Row | None:
+    """The last version whose results were rebuilt, and whether there was anything to train on."""
     try:
-        return spark.read.schema("version bigint, trained boolean").parquet(_path(store, "refreshed")).agg(F.max("version")).first()[0]
+        return spark.read.schema("version bigint, trained boolean").parquet(_path(store, "refreshed")).orderBy(F.desc("version")).first()
     except AnalysisException:
         return None
 
 
+def refreshed_version(spark: SparkSession, store: str) -> int | None:
+    """The last version whose results were rebuilt, or found to have nothing to train on."""
+    last = last_refresh(spark, store)
+    return None if last is None else last.version
+
+
 def record_refresh(spark: SparkSession, store: str, version: int, trained: bool) -> None:
     """Note that a version's results are done."""
     spark.createDataFrame([(version, trained)], "version bigint, trained boolean").coalesce(1).write.mode("append").parquet(_path(store, "refreshed"))
