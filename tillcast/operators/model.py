@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators.onerow import literal_array, model_coefficients
@@ -93,6 +94,44 @@ def gram_matrix(windows: DataFrame, window: int) -> np.ndarray:
     return np.array([v or 0.0 for v in row]).reshape(k, k)
 
 
+def window_sums(windows: DataFrame, key: tuple[str, ...], window: int) -> DataFrame:
+    """Per key the sums of products of ``[1, x, y]``, as the upper half of :func:`gram_matrix` in ``sums``.
+
+    Sums of different rows add up to those of all of them.  Each Arrow batch sends one row per key.
+    """
+    upper = np.triu_indices(window + 2)
+    schema = StructType([*windows.select(*key).schema]).add("sums", ArrayType(DoubleType()))
+
+    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = np.zeros(batch.num_rows, np.int64)
+            for column in batch.columns[:-2]:
+                own = column.dictionary_encode(null_encoding="encode")
+                codes = np.unique(codes * len(own.dictionary) + own.indices.to_numpy(), return_inverse=True)[1]
+            order = np.argsort(codes, kind="stable")
+            first = np.flatnonzero(np.diff(codes[order], prepend=-1))
+            x = batch.columns[-2].flatten().to_numpy(zero_copy_only=False).reshape(-1, window)
+            rows = np.column_stack([np.ones(len(x)), x, batch.columns[-1].to_numpy(zero_copy_only=False)])[order]
+            sums = np.add.reduceat(rows[:, upper[0]] * rows[:, upper[1]], first) if len(first) else np.zeros((0, len(upper[0])))
+            keys = [column.take(pa.array(order[first])) for column in batch.columns[:-2]]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(list(sums), pa.list_(pa.float64()))], schema.names)
+
+    return windows.select(*key, "x", "y").mapInArrow(products, schema)
+
+
+def added_sums(sums: DataFrame, key: tuple[str, ...], window: int) -> DataFrame:
+    """The sums of all rows of a key as one row."""
+    n = (window + 2) * (window + 3) // 2
+    return sums.groupBy(*key).agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(n))).alias("sums"))
+
+
+def solve_sums(sums: list[float], window: int) -> tuple[list[float], float, int, float]:
+    """:func:`fit_linear` from the sums of :func:`added_sums`."""
+    g = np.zeros((window + 2, window + 2))
+    g[np.triu_indices(window + 2)] = sums
+    return solve_gram(g + np.triu(g, 1).T)
+
+
 def fit_linear(windows: DataFrame, window: int) -> tuple[list[float], float, int, float]:
     """Least-squares weights, bias, row count and mean squared residual for ``y ~ bias + weights . x``.
 
@@ -103,7 +142,12 @@ def fit_linear(windows: DataFrame, window: int) -> tuple[list[float], float, int
     g = gram_matrix(windows, window)
     if g[0, 0] == 0:
         raise NothingToTrain("no training windows: every series is shorter than the training minimum")
-    k = window + 1
+    return solve_gram(g)
+
+
+def solve_gram(g: np.ndarray) -> tuple[list[float], float, int, float]:
+    """Weights, bias, row count and mean squared residual from a matrix of :func:`gram_matrix`."""
+    k = len(g) - 1
     a, b, yy, n = g[:k, :k], g[:k, k], g[k, k], g[0, 0]
     theta, *_ = np.linalg.lstsq(a, b, rcond=None)
     sse = max(yy - 2.0 * theta @ b + theta @ a @ theta, 0.0)

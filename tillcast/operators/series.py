@@ -150,17 +150,17 @@ def holdout_split(tails: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) ->
 
 
 def scaled_rows(series: IndexedSeries, scalers: DataFrame) -> IndexedSeries:
-    """Series rows of scaled SKUs with ``z = (units - mu) / sigma``."""
-    rows = series.rows.join(scalers, "sku_id").withColumn(
+    """Series rows of scaled series with ``z = (units - mu) / sigma``."""
+    rows = series.rows.join(scalers, list(series.key)).withColumn(
         "z", (F.col("units_sold") - F.col("mu")) / F.col("sigma")
     )
     return IndexedSeries(rows, series.key, series.order, series.block_rows)
 
 
 def training_windows(scaled: IndexedSeries, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each ``window`` consecutive scaled values of a SKU and the value after them.
+    """Each ``window`` consecutive scaled values of a series and the value after them.
 
-    ``pos`` numbers a SKU's windows 1..n-window; ``x`` is oldest first.
+    ``pos`` numbers a series' windows 1..n-window; ``x`` is oldest first.
     """
     w = config.window
 
@@ -168,7 +168,7 @@ def training_windows(scaled: IndexedSeries, config: ForecastConfig = DEFAULT_CON
         # Fixed-offset lags share one window pass; a sliding collect_list would rebuild every frame.
         lags = [F.lag("z", k).over(spec) for k in range(w, 0, -1)]
         return rows.select(
-            "sku_id",
+            *scaled.key,
             "pos",
             F.array(*lags).alias("x"),
             F.col("z").alias("y"),
@@ -177,7 +177,7 @@ def training_windows(scaled: IndexedSeries, config: ForecastConfig = DEFAULT_CON
         )
 
     out = scaled.select(w, build).where(F.col("pos") > w)
-    return out.select("sku_id", (F.col("pos") - w).cast("int").alias("pos"), "x", "y")
+    return out.select(*scaled.key, (F.col("pos") - w).cast("int").alias("pos"), "x", "y")
 
 
 def window_offsets(stats: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
