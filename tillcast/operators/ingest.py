@@ -27,6 +27,9 @@ DEFAULT_STORE = "STR-UPLOAD-01"
 DEFAULT_CATEGORY = "General"
 DEFAULT_PRICE = 100.0
 
+# Sketches of distinct texts have 2^14 registers: a standard error of under 1%.
+SKETCH_BITS = 14
+
 # One CSV field behind its comma: a quoted part, with doubled quotes inside, up to its closing quote or the
 # line's end, and what follows up to the next comma; or a run of non-commas.
 # Possessive repeats keep no way back, so a field of any length needs no stack.
@@ -342,6 +345,45 @@ def ingest_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def version_profiles(rows: DataFrame) -> DataFrame:
+    """Per dataset version: rows, date range and sketches of its SKU and store texts, which can be merged."""
+    return rows.groupBy("version").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.hll_sketch_agg("sku_id", SKETCH_BITS).alias("skus"),
+        F.hll_sketch_agg("store_id", SKETCH_BITS).alias("stores"),
+        F.min("date").alias("date_min"),
+        F.max("date").alias("date_max"),
+    )
+
+
+def span_profiles(profiles: DataFrame) -> DataFrame:
+    """What the versions of every span of months brought, from their profiles alone.
+
+    ``profiles`` has a ``month`` for each version.  Each span extends the one that ends a month before,
+    so a month's merged sketch is read once for every month in which a span can begin.
+    """
+    months = profiles.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.sum("n_rows").alias("n_rows"),
+        F.hll_union_agg("skus").alias("skus"),
+        F.hll_union_agg("stores").alias("stores"),
+        F.min("date_min").alias("date_min"),
+        F.max("date_max").alias("date_max"),
+    )
+    starts = months.agg(F.collect_list("month")).scalar()  # one date for each month
+    spans = months.withColumn("from_month", F.explode(starts)).where("from_month <= month")
+    upto = Window.partitionBy("from_month").orderBy("month")
+    return spans.select(
+        "from_month",
+        F.col("month").alias("to_month"),
+        F.sum("n_versions").over(upto).alias("n_versions"),
+        F.sum("n_rows").over(upto).alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("skus").over(upto)).cast("double").alias("approx_skus"),
+        F.hll_sketch_estimate(F.hll_union_agg("stores").over(upto)).cast("double").alias("approx_stores"),
+        F.min("date_min").over(upto).alias("date_min"),
+        F.max("date_max").over(upto).alias("date_max"),
+    )
+
 
 def content_digests(lines: DataFrame) -> DataFrame:
     """Per file: line count and a digest of its (line_no, line) pairs.

@@ -33,6 +33,7 @@ LEARNING_RATE = 1e-3
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
 BATCH = 64
 MAX_SHARD_ROWS = 16_384
+FAN = 32  # shards whose weights are added up together
 
 # Parameter blocks in storage order: name -> shape (input width 1).
 SHAPES = (
@@ -199,25 +200,34 @@ def fit_lstm(train_windows: DataFrame, epochs: int = 12, seed: int = 42, window:
         state = spark.sparkContext.broadcast((_to_bytes(theta), _to_bytes(m), _to_bytes(v), step))
         shards_out = sharded.mapInPandas(
             _shard_trainer(state, epoch, seed),
-            "shard int, n long, steps long, theta array<double>, m array<double>, v array<double>",
+            "shard int, n long, steps long, theta array<double>, m array<double>, v array<double>",  # times n
         )
-        # Row-weighted sums of the shards' weights and moments, added on executors.
-        mixed = shards_out.agg(
-            F.sum("n").alias("n"),
-            F.sum(F.col("steps") * F.col("n")).alias("steps_n"),
-            Summarizer.sum(array_to_vector("theta")).alias("theta"),
-            Summarizer.sum(array_to_vector("m")).alias("m"),
-            Summarizer.sum(array_to_vector("v")).alias("v"),
-        ).first()
+        mixed = added_shards(shards_out, k).first()
         state.unpersist()
         total = float(mixed.n)
         theta = mixed.theta.toArray() / total
         m = mixed.m.toArray() / total
         v = mixed.v.toArray() / total
-        step += int(round(mixed.steps_n / total))
+        step += int(round(mixed.steps / total))
     return spark.createDataFrame([(_to_bytes(theta), int(window))], "theta binary, window int")
 
 
+def added_shards(shards: DataFrame, k: int, fan: int = FAN) -> DataFrame:
+    """The sums of k shards' row-weighted weights and moments as one row, added on executors in a tree.
+
+    Each level adds up groups of ``fan`` shards, so that no group grows with the number of shards.
+    """
+    rows = shards.withColumn("steps", F.col("steps") * F.col("n"))
+    for name in ("theta", "m", "v"):
+        rows = rows.withColumn(name, array_to_vector(name))
+    while k > 1:
+        groups = rows.groupBy((F.col("shard") / fan).cast("int").alias("shard"))
+        sums = [Summarizer.sum(F.col(name)).alias(name) for name in ("theta", "m", "v")]
+        rows = groups.agg(F.sum("n").alias("n"), F.sum("steps").alias("steps"), *sums)
+        k = math.ceil(k / fan)
+    return rows
+
+
 def _shard_trainer(state, epoch: int, seed: int):
     """One epoch of one shard: Adam over the partition's windows from the broadcast state."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
-from tillcast.functions.scalar import div_half_even, money_2dp, round_half_even, shortest_decimal, to_cents
+from tillcast.functions.scalar import div_half_even, format_amount, money_2dp, round_half_even, shortest_decimal, to_cents
 from tillcast.operators.evaluate import backtest_errors
 from tillcast.operators.onerow import combine_rows
 from tillcast.operators.ranking import with_global_rank
@@ -167,6 +167,29 @@ def planning_board(per_sku: DataFrame) -> DataFrame:
     return ranked.select(*BOARD_COLUMNS)
 
 
+def dashboard_rows(per_sku: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The planning board as texts: whole units, rupees in Indian grouping, the weekly change with its sign, and a caption.
+
+    Texts round halves away from zero.
+    """
+    whole = lambda c: F.round(F.col(c).cast("decimal(38,2)"), 0)
+    change = F.concat(F.when(F.col("pct") < 0, "-").otherwise("+"), F.abs(F.round("pct", 1)).cast("decimal(38,1)").cast("string"), F.lit("%"))
+    rows = planning_board(per_sku).join(week_over_week(per_sku, config), "sku_id").withColumn("change_text", change)
+    error = F.coalesce(F.format_string("; usual error %s units a day", shortest_decimal("mae")), F.lit(""))
+    return rows.select(
+        "rank",
+        "sku_id",
+        "sku_name",
+        "category",
+        whole("forecast_total_units").cast("decimal(38,0)").cast("string").alias("units_text"),
+        format_amount(whole("forecast_revenue").cast("double"), prefix="₹", style="indian").alias("revenue_text"),
+        "mae",
+        "direction",
+        "change_text",
+        F.concat(F.coalesce("sku_name", "sku_id"), F.lit(": demand "), "direction", F.lit(" "), "change_text", F.lit(" in the second week"), error).alias("caption"),
+    )
+
+
 def restock_priorities(board: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` SKUs by forecast units, ties by board rank; a distributed top-k, not a full sort."""
     order = [F.col("forecast_total_units").desc_nulls_last(), F.col("rank").asc()]

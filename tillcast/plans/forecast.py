@@ -454,55 +454,47 @@ def lstm_forecast_records(spark: SparkSession, root: str, epochs: int = 12, seed
     return run.records
 
 
-def rank_stored_models(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored linear model by its mean error on the same holdout, lowest first.
+def rank_models(tails: DataFrame, stored: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every usable linear model of ``stored`` by its mean error on the holdout in ``tails``, lowest first.
 
-    Models are a handful of rows, so their coefficients become constants of one
-    pass over the series; a model that reads fewer values than the seed has
-    starts from the newest of them.
+    The models are one array that a subquery hands to every series, so the plan is the same for any
+    number of them.  A model that reads fewer values than the seed has starts from the newest of them.
     """
-    run = sales_run(spark, root, with_model=False)
-    cfg = run.config
-    stored = read_table(spark, root, "forecast_models")
-    newest = M.stored_linear_model(stored, cfg.window).first()
+    newest = M.stored_linear_model(stored, config.window).select("model_id").scalar()
     usable = stored.where(
         (F.col("backend") == "linear")
-        & F.col("window_size").between(1, cfg.window)
+        & F.col("window_size").between(1, config.window)
         & (F.size("weights") == F.col("window_size"))
         & ~F.exists("weights", lambda w: w.isNull())
         & F.col("bias").isNotNull()
-    ).collect()
-    columns = "model_id bigint, window_size int, trained_at timestamp, is_newest boolean"
-    models = spark.createDataFrame(
-        [(m.model_id, m.window_size, m.trained_at, newest is not None and m.model_id == newest.model_id) for m in usable],
-        columns,
-    )
-    errors = []
-    for m in usable:
-        seed = F.slice("tail_units", cfg.window - m.window_size + 1, m.window_size)
-        predicted = M.recursive_forecast(
-            seed, F.col("mu"), F.col("sigma"), literal_array(m.weights), F.lit(m.bias), cfg.holdout
-        )
-        mae, rmse = EV.backtest_errors(predicted, cfg)
-        errors.append(F.struct(F.lit(m.model_id).alias("model_id"), mae.alias("mae"), rmse.alias("rmse")))
-    each = F.array(*errors) if errors else F.array().cast("array<struct<model_id:bigint,mae:double,rmse:double>>")
-    overall = run.tails.select(F.inline(each)).groupBy("model_id").agg(
-        mean_2dp("mae").alias("overall_mae"), mean_2dp("rmse").alias("overall_rmse")
     )
+    models = usable.agg(F.collect_list(F.struct("model_id", "window_size", "weights", "bias"))).scalar()
+    each = tails.select("tail_units", "mu", "sigma", F.inline(models))
+    seed = F.slice("tail_units", config.window - F.col("window_size") + 1, F.col("window_size"))
+    predicted = M.recursive_forecast(seed, F.col("mu"), F.col("sigma"), F.col("weights"), F.col("bias"), config.holdout)
+    mae, rmse = EV.backtest_errors("predicted", config)
+    errors = each.withColumn("predicted", predicted).select("model_id", mae.alias("mae"), rmse.alias("rmse"))
+    overall = errors.groupBy("model_id").agg(mean_2dp("mae").alias("overall_mae"), mean_2dp("rmse").alias("overall_rmse"))
     order = Window.orderBy(
         F.col("overall_mae").asc_nulls_last(), F.col("overall_rmse").asc_nulls_last(), F.desc("trained_at"), "model_id"
     )
-    return models.join(overall, "model_id", "left").select(
+    return usable.join(overall, "model_id", "left").select(
         "model_id",
         "window_size",
         "trained_at",
         "overall_mae",
         "overall_rmse",
-        "is_newest",
+        F.coalesce(F.col("model_id") == newest, F.lit(False)).alias("is_newest"),
         F.row_number().over(order).cast("int").alias("rank"),
     )
 
 
+def rank_stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored linear model by its mean error on the same holdout, lowest first."""
+    run = sales_run(spark, root, with_model=False)
+    return rank_models(run.tails, read_table(spark, root, "forecast_models"), run.config)
+
+
 def store_restock_plan(spark: SparkSession, root: str) -> DataFrame:
     """What each store should order: 14 days of forecast demand per SKU, less its last known stock."""
     daily = daily_sales(read_sales(spark, root))

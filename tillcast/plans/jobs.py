@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -20,7 +20,8 @@ from tillcast.operators import reports as R
 from tillcast.operators import summary as S
 from tillcast.operators.clean import daily_sales, sales_outcomes
 from tillcast.operators.onerow import literal_array
-from tillcast.plans.forecast import ForecastRun
+from tillcast.operators.windows import index_series
+from tillcast.plans.forecast import ForecastRun, sales_run
 from tillcast.session import checkpoint_dir, fresh_output
 from tillcast.sources import store as ST
 from tillcast.sources.csv import SalesFileError, normalize_sales, read_sales_csv, split_short_history, write_sales_csv
@@ -30,16 +31,19 @@ from tillcast.sources.tables import SALES_COLUMNS, SALES_SCHEMA, read_sales, rea
 def run_etl(sales: DataFrame, out: str, config: ForecastConfig = DEFAULT_CONFIG) -> None:
     """Clean, de-duplicate, add features, summarise, and write features, summary and metadata.
 
-    The daily table feeds three outputs, so it is checkpointed once.
+    The daily table feeds two outputs, so it is checkpointed once.  The run's figures are taken
+    from the feature rows as they are written, so no output is read again.
     """
-    checkpoint_dir(sales.sparkSession)
-    daily = daily_sales(sales).checkpoint(eager=True)
-    features = FT.daily_features(daily, config)
-    summary = S.sku_summary(daily)
-    features.write.mode("overwrite").parquet(f"{out}/daily_features")
-    summary.write.mode("overwrite").parquet(f"{out}/sku_summary")
     spark = sales.sparkSession
-    meta = S.etl_profile(daily, ST.read_daily_features(spark, out), ST.read_sku_summary(spark, out))
+    checkpoint_dir(spark)
+    daily = daily_sales(sales).checkpoint(eager=True)
+    first = lambda spec: [(F.col("pos") == 1).alias("starts_series")]
+    features = FT.add_daily_features(index_series(daily, block_rows=config.block_rows), config, more=first)
+    figures = Observation("etl")
+    observed = features.observe(figures, *S.run_figures("starts_series")).drop("starts_series")
+    observed.write.mode("overwrite").parquet(f"{out}/daily_features")
+    S.sku_summary(daily).write.mode("overwrite").parquet(f"{out}/sku_summary")
+    meta = spark.createDataFrame([tuple(figures.get[f.name] for f in ST.ETL_META_SCHEMA)], ST.ETL_META_SCHEMA)
     meta.coalesce(1).write.mode("overwrite").json(f"{out}/etl_meta")
 
 
@@ -146,8 +150,6 @@ def save_and_load_model(spark: SparkSession, root: str, out: str | None = None)
 
 def results_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write forecast records as JSON lines with the summary and KPIs, and read the records back."""
-    from tillcast.plans.forecast import sales_run
-
     out = out or fresh_output(spark, "results")
     run = sales_run(spark, root)
     ST.write_results(run.records, run.summary, R.forecast_kpis(run.board, run.summary), None, out)
@@ -183,3 +185,15 @@ def sales_csv_exchange(spark: SparkSession, root: str, out: str | None = None, c
     kept.write.parquet(f"{out}/imported")
     held.write.parquet(f"{out}/held_back")
     return spark.read.schema(SALES_SCHEMA).parquet(f"{out}/imported")
+
+
+def dashboard_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All that a planning dashboard shows: formatted rows per SKU (returned), headline figures and chart series, each written."""
+    out = out or fresh_output(spark, "dashboard")
+    run = sales_run(spark, root)
+    summary = run.summary  # first, as it writes the rows that the forecasts read back
+    R.forecast_kpis(run.board, summary).coalesce(1).write.json(f"{out}/kpis")
+    R.actual_vs_forecast(run.per_sku).write.parquet(f"{out}/charts")
+    rows = R.dashboard_rows(run.per_sku, run.config)
+    rows.write.parquet(f"{out}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows")

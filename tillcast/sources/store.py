@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.operators.ingest import version_profiles
 from tillcast.sources.tables import DAILY_FEATURES_SCHEMA, SALES_SCHEMA
 
 SKU_SUMMARY_SCHEMA = T.StructType(
@@ -111,6 +112,8 @@ VERSIONED_ROW_SCHEMA = T.StructType(
     + [T.StructField("version", T.LongType())]
 )
 
+PROFILE_SCHEMA = "version bigint, n_rows bigint, skus binary, stores binary, date_min date, date_max date"
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -200,23 +203,36 @@ def read_manifest(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def write_version_rows(rows: DataFrame, store: str) -> None:
-    """Write rows carrying a ``version`` column into their version folders.
-
-    Only the versions present in ``rows`` are replaced (dynamic partition
-    overwrite), so a retried publish rewrites its own folder and nothing else.
-    """
+def _write_versions(rows: DataFrame, path: str) -> None:
+    """Write rows into the folders of their versions, replacing only those (dynamic partition overwrite)."""
     spark = rows.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.select(*[f.name for f in VERSIONED_ROW_SCHEMA.fields]).write.mode("overwrite").partitionBy(
-            "version"
-        ).parquet(versions_path(store))
+        rows.write.mode("overwrite").partitionBy("version").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_version_rows(rows: DataFrame, store: str, after: int) -> None:
+    """Write rows carrying a ``version`` above ``after`` into their version folders, with a profile of each version.
+
+    A retried publish rewrites its own folders and nothing else.
+    """
+    _write_versions(rows.select(*[f.name for f in VERSIONED_ROW_SCHEMA.fields]), versions_path(store))
+    written = rows.sparkSession.read.schema(VERSIONED_ROW_SCHEMA).parquet(versions_path(store)).where(F.col("version") > after)
+    _write_versions(version_profiles(written), _path(store, "profiles"))
+
+
+def read_profiles(spark: SparkSession, store: str) -> DataFrame:
+    """The profiles of all published versions, each with the ``month`` (UTC) in which it was published."""
+    published = read_manifest(spark, store).select("version", F.trunc(F.to_utc_timestamp("published_at", F.current_timezone()), "month").alias("month"))
+    try:
+        return spark.read.schema(PROFILE_SCHEMA).parquet(_path(store, "profiles")).join(published, "version")
+    except AnalysisException:
+        return spark.createDataFrame([], PROFILE_SCHEMA).join(published, "version")
+
+
 def add_to_manifest(entries: DataFrame, store: str) -> None:
     """Append versions to the manifest, which is never rewritten; called only after their rows are written."""
     entries.select(*[f.name for f in MANIFEST_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(
