@@ -71,6 +71,28 @@ def test_nearest_vectors_equal_a_full_search(spark):
     assert knn.top_products(table.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_many_equal_vectors(spark):
+    rows = spark.range(5000).select(F.col("id").alias("vec_id"), F.array(F.lit(3), F.lit(4)).cast("array<long>").alias("vector")).repartition(3)
+    got = knn.top_products(rows, F.col("vec_id") % 1000 == 0, 3).collect()
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == {
+        (q, n + 1, v, 25) for q in range(0, 5000, 1000) for n, v in enumerate([k for k in range(4) if k != q][:3])
+    }
+
+
+def test_pipeline_stages_keep_clashing_columns_and_odd_texts(spark, odd_documents, texts):
+    import corpus_pipeline as pipeline
+
+    passage = "p" * 30 + " passage that two documents share, é " + "q" * 30
+    extra = [(800, "� start " + passage, "s", 1), (801, passage + " end � of text", "t", 2)]
+    docs = odd_documents.select("doc_id", "text", "source", "kept").union(spark.createDataFrame(extra, "doc_id long, text string, source string, kept int"))
+    rows = {r.doc_id: r for r in pipeline.without_repeats(spark, docs, "").collect()}
+    assert rows[800].text == extra[0][1] and rows[801].text == " end � of text"
+    assert rows[800].kept == 1 and rows[801].kept == 2 and all(rows[k].kept == 5 for k in texts if k in rows)
+    for name, stage in pipeline.STAGES[1:]:
+        assert stage(spark, docs.limit(0), "").count() == 0
+        assert stage(spark, docs, "").count() > 0
+
+
 def test_pipeline_keeps_good_documents_once(spark):
     import corpus_pipeline as pipeline
 

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from tillcast.llm import bpe, jobs, katz, packing, repeats, sharding, simhash, winnowing
 from tillcast.llm.collection_bwt import sorted_suffixes
+from tests.llm.conftest import invented
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -77,6 +78,17 @@ def test_tokens_equal_the_tokenizer(name, text):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
 
 
+def test_long_texts_are_decoded_in_slices(monkeypatch):
+    import pyarrow as pa
+
+    source, _ = tokenizer("byte_bpe_50k.json")
+    texts = [invented(300, 1) * 20, "", "é" * 5000, invented(10, 2)]
+    monkeypatch.setattr(bpe, "DECODED", 1000)
+    monkeypatch.setattr(bpe, "TOGETHER", 5000)
+    assert bpe.vocabulary(source).decode(*bpe.vocabulary(source).encode(pa.array(texts))).to_pylist() == texts
+    assert bpe.vocabulary(source).decode(np.zeros(0, int), np.zeros(1, int)).to_pylist() == []
+
+
 def test_decoding_gives_the_texts_back(odd_documents, texts):
     source, own = tokenizer("byte_bpe_50k.json")
     rows = bpe.with_text(bpe.with_tokens(odd_documents, source), source, text="back").select("doc_id", "tokens", "back").collect()
@@ -188,6 +200,14 @@ def test_fingerprints_keep_the_rightmost_lowest_gram_of_every_window(spark):
     assert {0xFFFFFFFF - (p & 0xFFFFFFFF) for p in kept} == want and len(empty) == 1
 
 
+def test_texts_of_forty_characters_or_without_spaces_stay_alike(spark):
+    texts = [invented(1000, k).replace(" ", "")[: 40 + 211 * k] for k in range(12)] + [invented(9, k) + " " * (k % 3) for k in range(40, 60)]
+    texts += [invented(200, k) for k in range(60, 66)] + ["日本語の文章には空白がありませんから文字を数えます" * 2, "x" * 50]
+    rows = winnowing.edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(len(t) >= 30 for t in texts) and all(r.near_edited > 0.1 for r in rows if len(r.text) >= 40)
+    assert sum(r.near_next > 0 for r in rows) <= 2
+
+
 def test_edited_texts_take_from_the_next_document(odd_documents, texts):
     rows = winnowing.edited_fingerprints(odd_documents).collect()
     ids = sorted(texts)
