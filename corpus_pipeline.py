@@ -35,13 +35,22 @@ def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
     A cut may fall within a character, whose rest goes too.  ``n_chars`` follows the text.
     """
-    rows = repeats.remove_repeats(docs)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    rows = rows.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
-    rows = rows.where((F.col("n_removed") == 0) | (F.col("text") != ""))
+    names = [c if c in ("doc_id", "text") else f"own_{k}" for k, c in enumerate(docs.columns)]  # the operator adds columns of its own
+    rows = repeats.remove_repeats(docs.toDF(*names))
+    # The rest of a cut character turns into U+FFFD and goes.  Those that the text has itself are written otherwise meanwhile.
+    aside = [("\ufdd0", "\ufdd0a"), ("\ufffd", "\ufdd0b")]
+    rest = F.col("kept").cast("string")
+    for sign, other in aside:
+        rest = F.replace(rest, F.lit(sign), F.lit(other))
+    rest = F.replace(F.make_valid_utf8(rest), F.lit("\ufffd"), F.lit(""))
+    for sign, other in reversed(aside):
+        rest = F.replace(rest, F.lit(other), F.lit(sign))
+    cut = F.col("n_removed") > 0
+    rows = rows.withColumn("text", F.when(cut, rest).otherwise(F.col("text"))).where(~cut | (F.col("text") != ""))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        size = names[docs.columns.index("n_chars")]
+        rows = rows.withColumn(size, F.when(cut, F.char_length("text")).otherwise(F.col(size)).cast(docs.schema["n_chars"].dataType))
+    return rows.select(names).toDF(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
