@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 #: Pivots, and vectors that are compared at once: one block of each side.
-PIVOTS, QUERIES, DATA = 24, 1024, 4096
+PIVOTS, QUERIES, DATA = 24, 256, 1024
 
 #: Scores that are worked out at once.
 SCORES = 1 << 18
