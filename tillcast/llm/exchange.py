@@ -86,6 +86,20 @@ def chunked(frame: DataFrame, by: str) -> DataFrame:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame kept in the shared checkpoint folder, without the shuffle files that led to it.
+
+    Spark would hold those files on the executors' disks until the end of the job.
+    """
+    conf, cleanup = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        return frame.select("*").checkpoint()  # a frame keeps the setting it was made under
+    finally:
+        conf.set(cleanup, before)
+
+
 def unpacked(chunk: pa.Table, by: str) -> pa.Table:
     """The rows of one chunk in ascending order of a column, nulls last."""
     rows = pa.concat_tables(pa.ipc.open_stream(x).read_all() for x in chunk.column("rows").to_pylist())

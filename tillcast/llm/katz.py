@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .exchange import answered, asked, buckets, by_bucket, chunked, dump, load, to_buckets, told, unpacked
+from .exchange import answered, asked, buckets, by_bucket, chunked, dump, load, stored, to_buckets, told, unpacked
 from .text import LOWER, ODD, Rolling, mix, slices, utf8, words
 
 #: Counts up to this one are discounted.
@@ -97,9 +97,10 @@ def _joined(answers: list[tuple[np.ndarray, ...]], k: int, kind: type = np.int64
     return np.concatenate([np.zeros(0, kind), *(x[k] for x in answers)])
 
 
-def _short(x: np.ndarray) -> np.ndarray:
-    """Numbers rounded to 28 binary places of their mantissa, whose other bytes compress to nothing."""
-    return ((x.astype(np.float64).view(np.uint64) + np.uint64(1 << 23)) >> np.uint64(24) << np.uint64(24)).view(np.float64)
+def _coded(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values and the place of each number among them: probabilities repeat often, and must stay exact."""
+    values, place = np.unique(x.astype(np.float64), return_inverse=True)
+    return values, place.astype(np.uint32)
 
 
 def _times(count: np.ndarray) -> np.ndarray:
@@ -113,14 +114,15 @@ def _cuts(bucket: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 
 def _count_words(payloads: list[bytes]) -> list[bytes]:
-    """Training counts of the words that each chunk asks for, and whether others ask too; the first answer also sums up the bucket."""
+    """Training counts of the words that each chunk asks for, whether others ask too, and the steps between
+    the words' places in the bucket; the first answer also sums up the bucket."""
     asks = [load(x) for x in payloads]
     _, place, chunks = np.unique(np.concatenate([x[0] for x in asks]), return_inverse=True, return_counts=True)
     count = np.bincount(place, np.concatenate([x[1] for x in asks])).astype(np.int64)
     sums = np.append(_times(count), count.sum())
     cut = np.cumsum([len(x[0]) for x in asks])[:-1]
-    parts = zip(np.split(count[place], cut), np.split((chunks > 1)[place], cut))
-    return [dump(x, y, sums * (k == 0)) for k, (x, y) in enumerate(parts)]
+    parts = zip(np.split(count[place], cut), np.split((chunks > 1)[place], cut), np.split(place, cut))
+    return [dump(x, y, np.diff(z, prepend=0), sums * (k == 0)) for k, (x, y, z) in enumerate(parts)]
 
 
 def _by_size(owner: np.ndarray, count: np.ndarray, owners: int) -> np.ndarray:
@@ -133,11 +135,13 @@ def _by_size(owner: np.ndarray, count: np.ndarray, owners: int) -> np.ndarray:
 def _count_grams(payloads: list[bytes]) -> list[bytes]:
     """Training counts of n-grams and whether other chunks ask too; for each context the counts of its known n-grams, and the chance of their last words after the shorter context."""
     asks = [load(x) for x in payloads]
-    context, size, low, high, seen, lower = (np.concatenate([x[k] for x in asks]) for k in range(6))
+    size, word, seen = (np.concatenate([x[k] for x in asks]) for k in (1, 2, 3))
+    context = np.concatenate([np.cumsum(x[0]) for x in asks])
+    lower = np.concatenate([x[4][x[5]] for x in asks])
     own = sum(x[6] for x in asks)
     cut = np.cumsum([[len(x[0]), len(x[2])] for x in asks], axis=0)[:-1].T
     contexts, of = np.unique(context, return_inverse=True)
-    gram = mix(np.repeat(context, size) + mix(high.astype(np.uint64) << np.uint64(32) | low))
+    gram = mix(np.repeat(context, size) + mix(word))
     _, first, place, chunks = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
     count = np.bincount(place, seen, len(first)).astype(np.int64)
     chance = np.zeros(len(first))
@@ -145,10 +149,10 @@ def _count_grams(payloads: list[bytes]) -> list[bytes]:
     known = count > 0
     owner = np.repeat(of, size)[first[known]]
     held = _by_size(owner, count[known], len(contexts))
-    covered = _short(np.bincount(owner, chance[known], len(contexts)))
+    covered = np.bincount(owner, chance[known], len(contexts)).astype(float)  # of no items it gives integers
     times = _times(count) + own
     parts = zip(np.split(count[place], cut[1]), np.split((chunks > 1)[place], cut[1]), np.split(held[of], cut[0]), np.split(covered[of], cut[0]))
-    return [dump(x, y, np.ascontiguousarray(z.T), c, times * (k == 0)) for k, (x, y, z, c) in enumerate(parts)]
+    return [dump(x, y, np.ascontiguousarray(z.T), *_coded(c), times * (k == 0)) for k, (x, y, z, c) in enumerate(parts)]
 
 
 def _sums(answers: DataFrame, at: int, size: int) -> np.ndarray:
@@ -186,8 +190,8 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
         for bucket, a, b in _cuts(to_buckets(of.words, n)):
             yield bucket, dump(of.words[a:b], of.seen[a:b])
 
-    singles = answered(asked(packed, ask_words), _count_words).checkpoint()
-    stats = _sums(singles, 2, CUT + 3)
+    singles = stored(answered(asked(packed, ask_words), _count_words))
+    stats = _sums(singles, 3, CUT + 3)
     total, types = int(stats[-1]), int(stats[:-1].sum())
     kept = discounts(stats[: CUT + 1])
     known = (stats[:CUT] * kept[1:] * np.arange(1, CUT + 1)).sum() + total - (stats[:CUT] * np.arange(1, CUT + 1)).sum()
@@ -243,7 +247,7 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
             covered = np.bincount(grams.context[own], lower[own], len(sent)).astype(float)  # of no items it gives integers
             count[gram], shared[gram] = _joined(got, 0), _joined(got, 1, bool)
             np.add.at(held, context, np.concatenate([held[:0], *(x[2].T for x in got)]))
-            np.add.at(covered, context, _joined(got, 3, float))
+            np.add.at(covered, context, np.concatenate([covered[:0], *(x[3][x[4]] for x in got)]))
             after, used = held @ r, held @ (r * np.append(share[1:], 1.0))
             # A context with frequent n-grams only frees nothing; it counts as seen once more, before an unseen word.
             after = after + ((after > 0) & (used > after - 1e-9))
@@ -258,22 +262,27 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
         def ask(chunk: pa.Table, answers: pa.Table) -> Iterator[tuple[int, bytes]]:
             of = Tokens(chunk, text, key, len(discounted) + 2)
             _, count, shared, chance = chances(of, answers, discounted)
+            # A word's number is its place in its bucket, so different words never share one.
+            told_words = by_bucket(answers.filter(pa.array(answers.column("level").to_numpy() == 1)))
+            place = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(x[2]) for x in told_words)])
+            number = (place * n + to_buckets(of.words, n)).astype(np.uint64)
             grams = of.grams[-1]
             sent, context, gram, edge, bucket = spread(of, grams, count, shared)
-            word, seen = of.words[grams.after[gram]], grams.seen[gram]
-            lower = _short(np.where(seen > 0, chance[grams.lower[gram]], 0.0))
+            word, seen = number[grams.after[gram]], grams.seen[gram]
+            lower = np.where(seen > 0, chance[grams.lower[gram]], 0.0)
             own = _times(grams.seen[~sent[grams.context]])  # goes with the first question
             for to, a, b in _cuts(bucket):
                 x = slice(edge[a], edge[b])
-                yield to, dump(grams.contexts[context[a:b]], np.diff(edge[a : b + 1]), word[x].astype(np.uint32), (word[x] >> np.uint64(32)).astype(np.uint8), seen[x], lower[x], own * (a == 0))
+                steps = np.diff(grams.contexts[context[a:b]], prepend=np.uint64(0))
+                yield to, dump(steps, np.diff(edge[a : b + 1]), word[x], seen[x], *_coded(lower[x]), own * (a == 0))
 
         return ask
 
     discounted: list[np.ndarray] = []
     answers = singles.withColumn("level", F.lit(1))
     for level in range(2, order + 1):
-        grams = answered(asked(packed, ask_grams([*discounted]), answers), _count_grams).checkpoint()
-        discounted.append(discounts(_sums(grams, 4, CUT + 2)[: CUT + 1]))
+        grams = stored(answered(asked(packed, ask_grams([*discounted]), answers), _count_grams))
+        discounted.append(discounts(_sums(grams, 5, CUT + 2)[: CUT + 1]))
         answers = answers.unionByName(grams.withColumn("level", F.lit(level)))
 
     def score(key_: tuple, chunk: pa.Table, answers: pa.Table) -> pa.Table:
