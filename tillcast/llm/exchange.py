@@ -68,36 +68,33 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chunked(frame: DataFrame, by: str) -> DataFrame:
-    """The frame's rows in compressed chunks by the hash of a column, kept in the shared checkpoint folder.
-
-    Without adaptive execution the checkpoint stays partitioned by chunk, so that the chunks
-    are never shuffled again.
-    """
-    spark = frame.sparkSession
-    checkpoint_dir(spark)
+    """The frame's rows in compressed chunks by the hash of a column, stored so that the chunks are never shuffled again."""
+    checkpoint_dir(frame.sparkSession)
     chunk = F.pmod(F.xxhash64(by), F.lit(2 * buckets(frame))).cast("int")
     packed = frame.select(chunk.alias("chunk"), F.struct(*(F.col(f"`{c}`") for c in frame.columns)).alias("row"))
-    packed = packed.mapInArrow(_pack, "chunk int, rows binary")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return packed.repartition(buckets(frame), "chunk").checkpoint()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return stored(packed.mapInArrow(_pack, "chunk int, rows binary"), by_chunk=True)
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, by_chunk: bool = False) -> DataFrame:
     """The frame kept in the shared checkpoint folder, without the shuffle files that led to it.
 
-    Spark would hold those files on the executors' disks until the end of the job.
+    Spark would hold those files on the executors' disks until the end of the job.  With
+    ``by_chunk`` the rows are dealt by chunk first; without adaptive execution the checkpoint
+    stays partitioned that way, and chunks meet their answers without another shuffle.
     """
-    conf, cleanup = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(cleanup)
-    conf.set(cleanup, "true")
+    conf = frame.sparkSession.conf
+    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    if by_chunk:
+        wanted["spark.sql.adaptive.enabled"] = "false"
+    before = {name: conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        conf.set(name, value)
     try:
-        return frame.select("*").checkpoint()  # a frame keeps the setting it was made under
+        # A frame keeps the cleanup setting it was made under, so a new one is made here.
+        return (frame.repartition(buckets(frame), "chunk") if by_chunk else frame.select("*")).checkpoint()
     finally:
-        conf.set(cleanup, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def unpacked(chunk: pa.Table, by: str) -> pa.Table:

@@ -190,7 +190,7 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
         for bucket, a, b in _cuts(to_buckets(of.words, n)):
             yield bucket, dump(of.words[a:b], of.seen[a:b])
 
-    singles = stored(answered(asked(packed, ask_words), _count_words))
+    singles = stored(answered(asked(packed, ask_words), _count_words), by_chunk=True)
     stats = _sums(singles, 3, CUT + 3)
     total, types = int(stats[-1]), int(stats[:-1].sum())
     kept = discounts(stats[: CUT + 1])
@@ -281,7 +281,7 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
     discounted: list[np.ndarray] = []
     answers = singles.withColumn("level", F.lit(1))
     for level in range(2, order + 1):
-        grams = stored(answered(asked(packed, ask_grams([*discounted]), answers), _count_grams))
+        grams = stored(answered(asked(packed, ask_grams([*discounted]), answers), _count_grams), by_chunk=level < order)
         discounted.append(discounts(_sums(grams, 5, CUT + 2)[: CUT + 1]))
         answers = answers.unionByName(grams.withColumn("level", F.lit(level)))
 
