@@ -72,26 +72,24 @@ def chunked(frame: DataFrame, by: str) -> DataFrame:
     checkpoint_dir(frame.sparkSession)
     chunk = F.pmod(F.xxhash64(by), F.lit(2 * buckets(frame))).cast("int")
     packed = frame.select(chunk.alias("chunk"), F.struct(*(F.col(f"`{c}`") for c in frame.columns)).alias("row"))
-    return stored(packed.mapInArrow(_pack, "chunk int, rows binary"), by_chunk=True)
+    return stored(packed.mapInArrow(_pack, "chunk int, rows binary"))
 
 
-def stored(frame: DataFrame, by_chunk: bool = False) -> DataFrame:
-    """The frame kept in the shared checkpoint folder, without the shuffle files that led to it.
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame dealt by chunk and kept in the shared checkpoint folder, without the shuffle files that led to it.
 
-    Spark would hold those files on the executors' disks until the end of the job.  With
-    ``by_chunk`` the rows are dealt by chunk first; without adaptive execution the checkpoint
-    stays partitioned that way, and chunks meet their answers without another shuffle.
+    Spark would hold those files on the executors' disks until the end of the job.  Without
+    adaptive execution the checkpoint stays partitioned by chunk, so that chunks meet their
+    answers without another shuffle.
     """
     conf = frame.sparkSession.conf
-    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    if by_chunk:
-        wanted["spark.sql.adaptive.enabled"] = "false"
+    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.adaptive.enabled": "false"}
     before = {name: conf.get(name) for name in wanted}
     for name, value in wanted.items():
         conf.set(name, value)
     try:
         # A frame keeps the cleanup setting it was made under, so a new one is made here.
-        return (frame.repartition(buckets(frame), "chunk") if by_chunk else frame.select("*")).checkpoint()
+        return frame.repartition(buckets(frame), "chunk").checkpoint()
     finally:
         for name, value in before.items():
             conf.set(name, value)

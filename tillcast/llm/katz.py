@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from .text import LOWER, ODD, Rolling, mix, slices, utf8, words
 #: Counts up to this one are discounted.
 CUT = 5
 
+#: Questions about n-grams of three words or more, most of them different, are put in so many
+#: parts, one after the other, so that only one part is on disk at a time.
+PARTS = 3
+
 #: Stand for the end of a text, which is a token, and for its beginning, which is only a context.
 END, BEGIN = np.uint64(0x0E4D), np.uint64(0xB361)
 
@@ -190,7 +195,7 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
         for bucket, a, b in _cuts(to_buckets(of.words, n)):
             yield bucket, dump(of.words[a:b], of.seen[a:b])
 
-    singles = stored(answered(asked(packed, ask_words), _count_words), by_chunk=True)
+    singles = stored(answered(asked(packed, ask_words), _count_words))
     stats = _sums(singles, 3, CUT + 3)
     total, types = int(stats[-1]), int(stats[:-1].sum())
     kept = discounts(stats[: CUT + 1])
@@ -256,8 +261,8 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
                 chance = np.where(count > 0, _kept(count, share) / after[grams.context], free[grams.context] * lower)
         return words_, count, shared, chance
 
-    def ask_grams(discounted: list[np.ndarray]) -> Callable[[pa.Table, pa.Table], Iterator[tuple[int, bytes]]]:
-        """The questions for n-grams one word longer than those whose discounts are known."""
+    def ask_grams(discounted: list[np.ndarray], part: int, parts: int) -> Callable[[pa.Table, pa.Table], Iterator[tuple[int, bytes]]]:
+        """One part of the questions for n-grams one word longer than those whose discounts are known."""
 
         def ask(chunk: pa.Table, answers: pa.Table) -> Iterator[tuple[int, bytes]]:
             of = Tokens(chunk, text, key, len(discounted) + 2)
@@ -272,6 +277,8 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
             lower = np.where(seen > 0, chance[grams.lower[gram]], 0.0)
             own = _times(grams.seen[~sent[grams.context]])  # goes with the first question
             for to, a, b in _cuts(bucket):
+                if to % parts != part:
+                    continue
                 x = slice(edge[a], edge[b])
                 steps = np.diff(grams.contexts[context[a:b]], prepend=np.uint64(0))
                 yield to, dump(steps, np.diff(edge[a : b + 1]), word[x], seen[x], *_coded(lower[x]), own * (a == 0))
@@ -281,7 +288,9 @@ def score_texts(documents: DataFrame, learn: Column, text: str = "text", key: st
     discounted: list[np.ndarray] = []
     answers = singles.withColumn("level", F.lit(1))
     for level in range(2, order + 1):
-        grams = stored(answered(asked(packed, ask_grams([*discounted]), answers), _count_grams), by_chunk=level < order)
+        parts = PARTS if level > 2 else 1
+        asks = (ask_grams([*discounted], part, parts) for part in range(parts))
+        grams = reduce(DataFrame.unionByName, [stored(answered(asked(packed, ask, answers), _count_grams)) for ask in asks])
         discounted.append(discounts(_sums(grams, 5, CUT + 2)[: CUT + 1]))
         answers = answers.unionByName(grams.withColumn("level", F.lit(level)))
 
