@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators import clean as C
 from tillcast.operators import features as FT
+from tillcast.operators import promotions as P
 from tillcast.operators import summary as S
 from tillcast.session import checkpoint_dir, fresh_output
 from tillcast.sources.tables import read_sales, table_path
@@ -104,3 +105,8 @@ def stream_daily_features(spark: SparkSession, root: str, store: str | None = No
     store = store or fresh_output(spark, "sales-features")
     start_feature_stream(spark, table_path(root, "store_sales") + "*", store, f"{store}/_stream_checkpoint").awaitTermination()
     return read_features(spark, store)
+
+
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue of each SKU's promotion days beside those of ordinary days near them."""
+    return P.promotion_uplift(C.daily_sales(read_sales(spark, root)))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.functions.scalar import mean_2dp, round_half_even
 from tillcast.operators import evaluate as EV
 from tillcast.operators import model as M
+from tillcast.operators import ranges as RG
 from tillcast.operators import reports as R
 from tillcast.operators import series as SE
 from tillcast.operators.clean import daily_sales
@@ -503,3 +504,19 @@ def store_restock_plan(spark: SparkSession, root: str) -> DataFrame:
         "store_id", "sku_id", "last_date", F.col("forecast_total_units").alias("demand_units")
     )
     return R.restock_plan(plan, read_table(spark, root, "stock_levels"))
+
+
+def forecast_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Every forecast day with a range to stock for: the forecast plus the low and high tenth of past errors at its step."""
+    run = sales_run(spark, root)
+    rows = run.rows  # written first, so that the series and the forecasts read it back
+    scalers = SE.fit_scalers(run.stats.where(F.col("n_rows") >= run.config.min_forecast_rows), run.config)
+    series = SE.sku_series(rows.join(scalers, "sku_id"), run.config)
+    ranges = RG.error_ranges(RG.past_errors(series, run.model, run.config))
+
+    def bound(error: str) -> Column:
+        return F.greatest(F.col("units") + F.col(error), F.lit(0.0))
+
+    return R.forecast_rows(run.per_sku, run.config).join(ranges, ["sku_id", "step"]).select(
+        "sku_id", "step", "date", "units", "n_origins", "mae", bound("low").alias("lower"), bound("high").alias("upper")
+    )

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
+from tillcast.operators import demand as D
 from tillcast.operators import features as FT
 from tillcast.operators import model as M
 from tillcast.operators import reports as R
 from tillcast.operators import summary as S
+from tillcast.operators.catalog import conform_to_catalog
 from tillcast.operators.clean import daily_sales, sales_outcomes
 from tillcast.operators.onerow import literal_array
 from tillcast.operators.windows import index_series
@@ -25,7 +27,7 @@ from tillcast.plans.forecast import ForecastRun, sales_run
 from tillcast.session import checkpoint_dir, fresh_output
 from tillcast.sources import store as ST
 from tillcast.sources.csv import SalesFileError, normalize_sales, read_sales_csv, split_short_history, write_sales_csv
-from tillcast.sources.tables import SALES_COLUMNS, SALES_SCHEMA, read_sales, read_table
+from tillcast.sources.tables import SALES_COLUMNS, SALES_SCHEMA, read_sales, read_table, table_path
 
 
 def run_etl(sales: DataFrame, out: str, config: ForecastConfig = DEFAULT_CONFIG) -> None:
@@ -197,3 +199,34 @@ def dashboard_export(spark: SparkSession, root: str, out: str | None = None) ->
     rows = R.dashboard_rows(run.per_sku, run.config)
     rows.write.parquet(f"{out}/rows")
     return spark.read.schema(rows.schema).parquet(f"{out}/rows")
+
+
+def conform_sales_to_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored sales under the product master's codes, names and categories.
+
+    Writes them as ``store_sales.parquet``, so that every job can take ``out`` for its folder of tables,
+    and the records of unknown products, unchanged, as ``quarantine``.
+    """
+    out = out or fresh_output(spark, "conformed")
+    matched, unknown = conform_to_catalog(read_sales(spark, root), read_table(spark, root, "sku_catalog"))
+    matched.write.mode("overwrite").parquet(table_path(out, "store_sales"))
+    unknown.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return read_sales(spark, out)
+
+
+def train_on_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit the demand model on all rows before each series' last 14, store it, and predict those 14 a day ahead.
+
+    A series is one store's SKU.  Writes ``demand_model``, a weight per feature.
+    """
+    out = out or fresh_output(spark, "demand")
+    checkpoint_dir(spark)
+    features, names = D.demand_features(daily_sales(read_sales(spark, root)))
+    rows = features.checkpoint(eager=True)
+    weights = D.fit_absolute(rows.where(F.col("step").isNull()), len(names))
+    model = spark.createDataFrame(list(zip(names, weights)), "feature string, weight double")
+    model.coalesce(1).write.mode("overwrite").parquet(f"{out}/demand_model")
+    predicted = F.greatest(M.dot(literal_array(weights), F.col("x")), F.lit(0.0))
+    return rows.where(F.col("step").isNotNull()).select(
+        "date", "store_id", "sku_id", "step", F.col("y").alias("actual"), predicted.alias("predicted")
+    )
