@@ -57,8 +57,9 @@ def without_repeats(texts: dict[int, str]) -> dict[int, bytes]:
     return out
 
 
-def test_repeats_go_from_all_but_the_first_document(odd_documents, texts):
-    rows = repeats.remove_repeats(odd_documents)
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 3, 0])
+def test_repeats_go_from_all_but_the_first_document(odd_documents, texts, crowd):
+    rows = repeats.remove_repeats(odd_documents, crowd=crowd)
     got = rows.collect()
     assert {r.doc_id: bytes(r.kept) for r in got} == without_repeats(texts)
     assert all(r.n_removed == r.n_bytes - len(r.kept) and (r.n_spans > 0) == (r.n_removed > 0) for r in got)
@@ -66,6 +67,15 @@ def test_repeats_go_from_all_but_the_first_document(odd_documents, texts):
     assert repeats.remove_repeats(odd_documents.limit(0)).count() == 0
 
 
+def test_a_frequent_phrase_among_different_words(spark):
+    phrase = "the same thirty letters or so here "
+    texts = {i: f"{invented(12, i % 90)} {phrase * (1 + i % 2)}{invented(12, i % 70)}" for i in range(300)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    for crowd in (repeats.CROWD, 50):
+        got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(documents, crowd=crowd).collect()}
+        assert got == without_repeats(texts)
+
+
 @given(st.text(alphabet="ab'stre lvdm\n\t1é日😀Σİ<|>", max_size=60))
 @settings(max_examples=150, deadline=None)
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

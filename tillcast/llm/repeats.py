@@ -3,11 +3,14 @@
 A byte goes if a 50-byte string over it also starts in a document with a smaller id.
 Texts are cut into pieces of neighbouring 50-byte strings by content, so that equal
 strings meet in one bucket; there a suffix-sorted collection tells which strings are equal.
+Around a very frequent phrase there are too many different pieces for one bucket, so their
+50-byte strings go to buckets of their own, each string once per chunk of documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,9 @@ GRAMS = LONG - GRAM + 1
 #: Strings that are suffix-sorted together; those with one anchor always are.
 TOGETHER = 4096
 
+#: Pieces with one anchor, copies included, from about which on their strings are dealt out singly.
+CROWD = 1 << 16
+
 
 def pieces(data: np.ndarray, offsets: np.ndarray, rolling: Rolling) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut the texts into runs of neighbouring 50-byte strings with one anchor.
@@ -81,16 +87,58 @@ class Chunk:
 
     def share(self, answers: list[tuple[np.ndarray, ...]]) -> None:
         """Keep the pieces whose anchor another document has, in this chunk or another, and group equal ones."""
-        shared = np.concatenate([np.zeros(0, bool), *(x[0] for x in answers)])
+        told = np.concatenate([np.zeros(0, np.uint8), *(x[0] for x in answers)])
         low, high = np.full(len(self.anchors), np.iinfo(np.int64).max), np.full(len(self.anchors), -1)
         np.minimum.at(low, self.of_anchor, self.row)
         np.maximum.at(high, self.of_anchor, self.row)
-        keep = np.flatnonzero((shared | (low != high))[self.of_anchor])
+        keep = np.flatnonzero(((told & 1 > 0) | (low != high))[self.of_anchor])
         order = keep[np.lexsort((self.row[keep], self.string[keep], self.anchor[keep]))]
+        crowded = (told > 1)[self.of_anchor[order]]
         self.start, self.count, self.anchor, self.row, self.string = (x[order] for x in (self.start, self.count, self.anchor, self.row, self.string))
         new = np.ones(len(order), bool)
         new[1:] = (self.string[1:] != self.string[:-1]) | (self.anchor[1:] != self.anchor[:-1])
         self.distinct, self.group = np.flatnonzero(new), np.cumsum(new) - 1
+        self.crowded = crowded[self.distinct]
+        self._single()
+
+    def _single(self) -> None:
+        """List what to ask for, by bucket: whole pieces, and each different string of the crowded ones."""
+        whole, piece = self.distinct[~self.crowded], self.distinct[self.crowded]
+        count = self.count[piece]
+        self.ends = np.append(0, np.cumsum(count))
+        self.place = np.arange(self.ends[-1]) - np.repeat(self.ends[:-1], count)
+        length = count + LONG - 1
+        text, edges = spans(self.data, self.start[piece], length), np.append(0, np.cumsum(length))
+        at = np.repeat(edges[:-1], count) + self.place
+        string = np.zeros(len(at), np.uint64)
+        for a, b in slices(edges):
+            mine = slice(self.ends[a], self.ends[b])
+            first = at[mine] - edges[a]
+            string[mine] = Rolling(text[edges[a] : edges[b]]).of(first, first + LONG)
+        start, row = np.repeat(self.start[piece], count) + self.place, np.repeat(self.row[piece], count)
+        order = np.lexsort((row, string))
+        new = np.ones(len(order), bool)
+        new[1:] = string[order[1:]] != string[order[:-1]]
+        first = order[new]  # in the chunk's earliest document that has the string
+        self.same = np.zeros(len(order), np.int64)
+        self.same[order] = np.cumsum(new) - 1
+        self.later = self.ids[row] > self.ids[row[first]][self.same]
+        anchor = np.concatenate([self.anchor[whole], string[first]])
+        self.asked = np.argsort(anchor, kind="stable")
+        each = (self.start[whole], start[first]), (self.count[whole], np.ones(len(first), np.int64)), (self.row[whole], row[first])
+        self.asks = anchor[self.asked], *(np.concatenate(x)[self.asked] for x in each)
+
+    def bits(self, answers: np.ndarray) -> np.ndarray:
+        """For each different piece, one bit per string: does a document before the piece's own have it?"""
+        got = np.zeros(len(answers), np.uint32)
+        got[self.asked] = answers
+        out = np.zeros(len(self.distinct), np.uint32)
+        wholes = np.count_nonzero(~self.crowded)
+        out[~self.crowded] = got[:wholes]
+        if self.crowded.any():
+            single = (self.later | (got[wholes:][self.same] & 1 > 0)).astype(np.uint32) << self.place.astype(np.uint32)
+            out[self.crowded] = np.bitwise_or.reduceat(single, self.ends[:-1])
+        return out
 
 
 def _cuts(hashes: np.ndarray, n: int) -> Iterator[tuple[int, int, int]]:
@@ -100,11 +148,13 @@ def _cuts(hashes: np.ndarray, n: int) -> Iterator[tuple[int, int, int]]:
     yield from ((int(bucket[a]), a, b) for a, b in zip(edge, edge[1:]))
 
 
-def _seen_elsewhere(payloads: list[bytes]) -> list[bytes]:
-    """For each chunk's anchors, whether another chunk asks for them too."""
-    asks = [load(x)[0] for x in payloads]
-    every, place, times = np.unique(np.concatenate(asks), return_inverse=True, return_counts=True)
-    return [dump(x) for x in np.split((times > 1)[place], np.cumsum([len(x) for x in asks])[:-1])]
+def _seen_elsewhere(payloads: list[bytes], crowd: int) -> list[bytes]:
+    """For each chunk's anchors, 1 if another chunk asks for them too, plus 2 if they have about ``crowd`` pieces or more."""
+    asks = [load(x) for x in payloads]
+    _, place, times = np.unique(np.concatenate([x[0] for x in asks]), return_inverse=True, return_counts=True)
+    number = np.bincount(place, np.ldexp(0.5, np.concatenate([x[1] for x in asks]).astype(np.int32)))
+    told = (times > 1) + 2 * (number >= crowd).astype(np.uint8)
+    return [dump(x) for x in np.split(told[place], np.cumsum([len(x[0]) for x in asks])[:-1])]
 
 
 def _earliest(data: np.ndarray, start: np.ndarray, count: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -152,7 +202,7 @@ def _repeated(payloads: list[bytes]) -> list[bytes]:
     return [dump(x) for x in np.split(bits, np.cumsum([len(x[0]) for x in asks])[:-1])]
 
 
-def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", crowd: int = CROWD) -> DataFrame:
     """Cut from every text the bytes of 50-byte strings that also start in a document with a smaller id.
 
     Adds ``kept`` (the remaining bytes, end to end), ``n_bytes``, ``n_removed`` and
@@ -160,6 +210,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     Strings are judged on the texts as given, so a removed copy still counts.  A null text
     is empty and keeps nothing.  Documents with the same id leave each other alone, and a
     null id counts as later than all others.  An empty table gives an empty one.
+    ``crowd`` changes how the work is dealt out, never the result.
     """
     n = buckets(documents)
     made = {"kept": "binary", "n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint"}
@@ -167,24 +218,24 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     packed = chunked(documents, key)
 
     def ask_anchors(chunk: pa.Table) -> Iterator[tuple[int, bytes]]:
-        anchors = Chunk(chunk, text, key).anchors
-        for bucket, a, b in _cuts(anchors, n):
-            yield bucket, dump(anchors[a:b].astype(np.uint32))
+        of = Chunk(chunk, text, key)
+        size = np.frexp(np.bincount(of.of_anchor, minlength=len(of.anchors)))[1].astype(np.uint8)  # binary digits of the number of pieces
+        for bucket, a, b in _cuts(of.anchors, n):
+            yield bucket, dump(of.anchors[a:b].astype(np.uint32), size[a:b])
 
     def ask_pieces(chunk: pa.Table, answers: pa.Table) -> Iterator[tuple[int, bytes]]:
         of = Chunk(chunk, text, key)
         of.share(by_bucket(answers))
-        at = of.distinct
-        for bucket, a, b in _cuts(of.anchor[at], n):
-            x = at[a:b]
-            letters = spans(of.data, of.start[x], of.count[x] + LONG - 1)
-            yield bucket, dump(of.anchor[x].astype(np.uint32), of.count[x].astype(np.uint8), of.ids[of.row[x]], letters)
+        anchor, start, count, row = of.asks
+        for bucket, a, b in _cuts(anchor, n):
+            letters = spans(of.data, start[a:b], count[a:b] + LONG - 1)
+            yield bucket, dump(anchor[a:b].astype(np.uint32), count[a:b].astype(np.uint8), of.ids[row[a:b]], letters)
 
     def cut(key_: tuple, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         of = Chunk(chunk, text, key)
         second = answers.column("second").to_numpy()
         of.share(by_bucket(answers.filter(~second)))
-        bits = np.concatenate([np.zeros(0, np.uint32), *(x[0] for x in by_bucket(answers.filter(second)))])
+        bits = of.bits(np.concatenate([np.zeros(0, np.uint32), *(x[0] for x in by_bucket(answers.filter(second)))]))
         # The piece of the chunk's earliest document was asked for; the others all follow that one.
         earliest = of.ids[of.row[of.distinct]][of.group]
         bits = np.where(of.ids[of.row] > earliest, np.uint32(0xFFFFFFFF), bits[of.group])
@@ -206,7 +257,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
             out = out.append_column(name, pa.array(x) if isinstance(x, np.ndarray) else x)
         return out
 
-    first = answered(asked(packed, ask_anchors), _seen_elsewhere).checkpoint()
+    first = answered(asked(packed, ask_anchors), partial(_seen_elsewhere, crowd=crowd)).checkpoint()
     second = answered(asked(packed, ask_pieces, first), _repeated)
     both = first.withColumn("second", F.lit(False)).unionByName(second.withColumn("second", F.lit(True)))
     schema = T.StructType([*documents.schema, *(T.StructField(k, T._parse_datatype_string(v)) for k, v in made.items())])
