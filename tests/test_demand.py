@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.sql_check import assert_same_frames, assert_same_rows, duck_connection
+from tillcast.config import ForecastConfig
 from tillcast.operators import demand as D
 from tillcast.operators import model as M
+from tillcast.operators import series as SE
 from tillcast.operators.catalog import conform_to_catalog
 from tillcast.operators.clean import daily_sales
 from tillcast.operators.promotions import promotion_uplift
-from tillcast.operators.ranges import error_ranges
+from tillcast.operators.ranges import error_ranges, past_errors, past_ranges
 from tillcast.plans import etl, jobs
 from tillcast.plans import forecast as FC
 from tillcast.sources.tables import SALES_SCHEMA
@@ -133,3 +135,14 @@ def test_absolute_fit_ignores_outliers(spark):
     fitted = D.fit_absolute(spark.createDataFrame(rows, "x array<double>, y double"), 2, passes=40)
     assert np.allclose(fitted, [2.0, 3.0], atol=0.05)
     assert D.fit_absolute(spark.createDataFrame([], "x array<double>, y double"), 2) == [0.0, 0.0]
+
+
+def test_ranges_of_short_and_long_series_equal_those_of_all_sorted_errors(spark):
+    sales = [_sale(day, sku, units=float((day * 7 + n) % 11)) for sku, n in (("a", 90), ("b", 33), ("c", 27)) for day in range(n)]
+    daily, config = spark.createDataFrame(sales, SALES_SCHEMA), ForecastConfig(block_rows=40)
+    model = M.model_frame(spark, [0.05] * 14, 0.1)
+    scalers = SE.fit_scalers(SE.series_stats(daily))
+    series = SE.sku_series(daily, config).with_series(scalers)
+    assert {r.sku_id for r in series.blocks.collect()} == {"a"}
+    want = error_ranges(past_errors(SE.sku_series(daily).with_series(scalers), model))
+    assert_same_frames(past_ranges(series, model, config), want.select("sku_id", "step", "n_origins", "mae", "low", "high"))

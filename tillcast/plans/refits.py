@@ -54,7 +54,7 @@ def refit_models(history: DataFrame, uploaded: DataFrame, versions: int, config:
     stats = SE.series_stats(rows, STATE).withColumn("until", F.lead("version", 1, versions + 1).over(Window.partitionBy("sku_id").orderBy("version")))
     stats = stats.where(F.col("n_rows") >= config.min_train_rows).checkpoint()
     scalers = stats.select(*STATE, F.col("mean_units").alias("mu"), SE.spread().alias("sigma"))
-    windows = SE.training_windows(SE.scaled_rows(index_series(rows, STATE, block_rows=config.block_rows), scalers), config)
+    windows = SE.training_windows(SE.scaled_rows(index_series(rows, STATE, block_rows=config.block_rows, halo=window), scalers), config)
 
     # Which series train, and how far, follows from the numbers of windows alone.
     held = stats.select(*STATE, (F.col("n_rows") - window).alias("n"), F.explode(F.sequence("version", F.col("until") - 1)).alias("at"))
