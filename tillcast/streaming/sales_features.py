@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators.clean import SALE, clean_sales, dedupe_sales
-from tillcast.operators.features import add_daily_features
+from tillcast.operators.features import add_daily_features, lookback
 from tillcast.operators.windows import index_series
-from tillcast.session import checkpoint_dir
+from tillcast.session import checkpoint_dir, stored
 from tillcast.sources.tables import DAILY_FEATURES_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 
 LOG_SCHEMA = "step bigint, layer string, whole boolean"
@@ -111,19 +111,19 @@ def apply_sales(records: DataFrame, store: str, step: int, config: ForecastConfi
     log = _log(spark, store)
     if any(r.step >= step for r in log):
         return
-    lookback = max(*config.lags, config.rolling - 1)
-    new = dedupe_sales(clean_sales(records)).withColumn("month", _month()).checkpoint()
+    reach = lookback(config)
+    new = stored(dedupe_sales(clean_sales(records)).withColumn("month", _month()))
     counts = _latest(_layers(spark, store, "counts", COUNT_SCHEMA, log), ("sku_id", "month"), log)
-    months = needed_months(counts, new.select("sku_id", "month").distinct(), lookback).checkpoint()
+    months = needed_months(counts, new.select("sku_id", "month").distinct(), reach).checkpoint()
     # One value for each month that the history spans: the scan then opens only their folders.
     spanned = [r.month for r in months.select("month").distinct().collect()]
     old = _layers(spark, store, "rows", ROW_SCHEMA, log).where(F.col("month").isin(spanned)).join(months, ["sku_id", "month"], "left_semi")
     old = _latest(old, SALE, log).select(*SALES_COLUMNS, F.lit(False).alias("changed"))
     both = old.unionByName(new.select(*SALES_COLUMNS, F.lit(True).alias("changed")))
     # An old row that equals the new one comes first, so only real changes are marked.
-    rows = dedupe_sales(both, keep=("changed",)).checkpoint()
-    series = index_series(rows, block_rows=config.block_rows)
-    altered = lambda spec: [F.max("changed").over(spec.rowsBetween(-lookback, 0)).alias("altered")]
+    rows = stored(dedupe_sales(both, keep=("changed",))) if log else new.withColumn("changed", F.lit(True))
+    series = index_series(rows, block_rows=config.block_rows, halo=reach)
+    altered = lambda spec: [F.max("changed").over(spec.rowsBetween(-reach, 0)).alias("altered")]
     features = add_daily_features(series, config, more=altered).where("altered")
     _write(features, rows.groupBy("sku_id", _month()).agg(F.count("*").alias("n_rows")), store, step, whole=not log)
     if len(log) + 1 >= LAYERS:
