@@ -14,7 +14,7 @@ from tillcast.operators import clean as C
 from tillcast.operators import features as FT
 from tillcast.operators import promotions as P
 from tillcast.operators import summary as S
-from tillcast.session import checkpoint_dir, fresh_output
+from tillcast.session import fresh_output, stored
 from tillcast.sources.tables import read_sales, table_path
 from tillcast.streaming.sales_features import read_features, start_feature_stream
 
@@ -39,22 +39,16 @@ def transaction_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return C.daily_sales(read_sales(spark, root), duplicates="sum")
 
 
-def _stored_daily(spark: SparkSession, root: str, duplicates: str = "first") -> DataFrame:
-    """The daily rows, written once: numbering a series reads them twice."""
-    checkpoint_dir(spark)
-    return C.daily_sales(read_sales(spark, root), duplicates).checkpoint()
-
-
 def daily_features(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lag, rolling and calendar features of every daily row, one series per SKU."""
-    return FT.daily_features(_stored_daily(spark, root), config)
+    return FT.sales_features(read_sales(spark, root), config)
 
 
 def store_series_features(
     spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Daily features with each (store, SKU) as its own series."""
-    return FT.daily_features(_stored_daily(spark, root), config, key=("store_id", "sku_id"))
+    return FT.sales_features(read_sales(spark, root), config, key=("store_id", "sku_id"))
 
 
 TRANSACTION_ORDER = ("store_id", "unit_price", "sku_name", "category")
@@ -68,7 +62,7 @@ def transaction_daily_features(
     Within a day a SKU's rows are ordered by store, price, name and category
     (nulls first), so the series order is total.
     """
-    return FT.daily_features(_stored_daily(spark, root, duplicates="sum"), config, order=TRANSACTION_ORDER)
+    return FT.sales_features(read_sales(spark, root), config, duplicates="sum", order=TRANSACTION_ORDER)
 
 
 def sku_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +77,7 @@ def revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def etl_profile(spark: SparkSession, root: str, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Metadata of one ETL run."""
-    daily = _stored_daily(spark, root)
+    daily = stored(C.daily_sales(read_sales(spark, root)))
     features = FT.daily_features(daily, config)
     return S.etl_profile(daily, features, S.sku_summary(daily))
 
