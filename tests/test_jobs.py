@@ -112,6 +112,14 @@ def test_lstm_gradient_and_training_reduces_loss():
     assert np.mean((L.forward(th, xs) - ys) ** 2) < 0.5 * before
 
 
+def test_lstm_computes_in_the_precision_of_its_weights():
+    rng = np.random.default_rng(2)
+    theta, x, y = L.init_params(3), rng.normal(size=(9, 14)), rng.normal(size=9)
+    _, exact = L.loss_and_grad(theta, x, y)
+    _, single = L.loss_and_grad(theta.astype(np.float32), x.astype(np.float32), y.astype(np.float32))
+    assert single.dtype == np.float32 and np.allclose(single, exact, atol=1e-5)
+
+
 def test_lstm_fit_is_repeatable_for_a_fixed_shard_count(spark):
     root = os.path.join(data_root(), "sf0.001")
     train = FC.sales_run(spark, root, with_model=False).train_windows
