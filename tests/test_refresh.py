@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 
@@ -53,6 +55,19 @@ def test_uploads_are_published_and_refreshed_one_at_a_time(spark, scratch_dir, m
     assert current_dataset(spark, store).select("file_id").distinct().collect() == [(1,)]
 
 
+def test_profiles_of_a_publish_are_one_table(spark, scratch_dir):
+    root, store = f"{scratch_dir}/in", f"{scratch_dir}/store"
+    _register(spark, root, {1: 5, 2: 3, 3: 9, 4: 7})
+    uploads = refresh.stored_uploads(spark, root)
+    entries = refresh.prepare_versions(uploads, store)
+    assert [(r.version, r.n_rows) for r in entries.orderBy("version").collect()] == [(k, 40) for k in (1, 2, 3, 4)]
+    assert len(os.listdir(f"{store}/versions")) >= 4 and len(glob.glob(f"{store}/profiles/*/")) == 1
+    # Stopped with one version in the manifest: the others are prepared again, and count once.
+    ST.add_to_manifest(entries.where("version = 1"), store)
+    refresh.publish_accepted(uploads, store)
+    assert sorted((r.version, r.n_rows) for r in ST.read_profiles(spark, store).collect()) == [(k, 40) for k in (1, 2, 3, 4)]
+
+
 def test_uploads_without_anything_to_train_on_give_results(spark, scratch_dir):
     _register(spark, f"{scratch_dir}/returns", {1: -2})
     assert refresh.restore_baseline_dataset(spark, f"{scratch_dir}/returns", f"{scratch_dir}/a").count() == 40
