@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tests.sql_check import assert_same_frames
 from tillcast.operators import model as M
-from tillcast.operators.clean import daily_sales
+from tillcast.operators.clean import daily_sales, sales_outcomes
 from tillcast.plans import etl, jobs, uploads
 from tillcast.plans import forecast as FC
 from tillcast.sources import store as ST
+from tillcast.sources.tables import SALES_SCHEMA
 
 
 def _usable(v) -> bool:
@@ -48,6 +50,19 @@ def test_every_record_is_accounted_for(spark, sf, scratch_dir):
     assert dropped.agg(F.sum("copies")).first()[0] == sum(n for (_, o), n in want.items() if o != "kept")
 
 
+def test_records_of_a_sale_meet_in_one_shuffle(spark, capsys):
+    row = (dt.date(2024, 1, 1), "s", "a", "n", "c", float("nan"), 4.0, None, 0)  # made up for the test
+    rows = [row] * 5 + [row[:6] + (units,) + row[7:] for units in (3.0, float("nan"), -1.0, None)] + [row[:2] + (None,) + row[3:]] * 2
+    outcomes = sales_outcomes(spark.createDataFrame(rows, SALES_SCHEMA))
+    found = {(r.outcome, r.units_sold if r.units_sold == r.units_sold else "nan"): r.copies for r in outcomes.collect()}
+    assert found == {
+        ("kept", 4.0): 1, ("duplicate", 4.0): 4, ("duplicate", 3.0): 1, ("missing_units", "nan"): 1,
+        ("missing_units", None): 1, ("negative_units", -1.0): 1, ("missing_sku", 4.0): 2,
+    }
+    outcomes.explain("simple")
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("Exchange ") == 1
+
+
 def test_newest_model_ranks_with_its_summary_errors(spark):
     root = os.path.join(data_root(), "sf0.001")
     ranked = FC.rank_stored_models(spark, root).collect()
