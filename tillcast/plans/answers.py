@@ -26,7 +26,8 @@ def route_intent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _restock(run: ForecastRun) -> DataFrame:
-    return A.restock_answer(run.board, run.summary, R.restock_priorities(run.board))
+    summary = run.summary  # first, as it writes the rows that the forecasts read back
+    return A.restock_answer(run.board, summary, R.restock_priorities(run.board))
 
 
 def _revenue(run: ForecastRun) -> DataFrame:
