@@ -62,7 +62,8 @@ def brief_answer(spark: SparkSession, root: str) -> DataFrame:
 def forecast_context(spark: SparkSession, root: str) -> DataFrame:
     """One line of forecast facts per SKU, for a language model's context."""
     run = sales_run(spark, root)
-    return A.forecast_context(run.board, run.summary, run.config.horizon)
+    summary = run.summary  # first, as it writes the rows that the forecasts read back
+    return A.forecast_context(run.board, summary, run.config.horizon)
 
 
 def answers_for(run: ForecastRun, questions: DataFrame) -> DataFrame:
