@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.conftest import data_root
-from tillcast.plans import etl
+from tillcast.operators import series as SE
+from tillcast.plans import answers, etl, jobs
 from tillcast.plans import forecast as FC
 
 
@@ -32,3 +35,16 @@ def test_features_plan_has_no_python_and_no_single_partition(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SinglePartition" not in plan
         assert "Window [" in plan
+
+
+@pytest.mark.parametrize("report", [jobs.results_round_trip, answers.answer_questions, answers.forecast_context, answers.restock_answer])
+def test_reports_with_a_summary_read_the_sales_once(spark, monkeypatch, report):
+    read, series_table = [], SE.series_table
+
+    def watched(daily, *rest):
+        read.extend(daily.inputFiles())
+        return series_table(daily, *rest)
+
+    monkeypatch.setattr(SE, "series_table", watched)
+    report(spark, os.path.join(data_root(), "sf0.001"))
+    assert read and not any("store_sales" in name for name in read)

@@ -68,10 +68,9 @@ def forecast_context(spark: SparkSession, root: str) -> DataFrame:
 
 def answers_for(run: ForecastRun, questions: DataFrame) -> DataFrame:
     """Answer ``questions`` from the tables of ``run``."""
+    restock = _restock(run)  # first, as it cites the summary, which writes the rows that the forecasts read back
     board = run.board
-    table = A.answer_table(
-        _restock(run), _revenue(run), A.accuracy_answer(run.summary), A.category_answer(board), A.brief_answer(board)
-    )
+    table = A.answer_table(restock, _revenue(run), A.accuracy_answer(run.summary), A.category_answer(board), A.brief_answer(board))
     has = board.limit(1).count() > 0
     return A.answer_questions(A.route_intent(questions), table, has)
 
