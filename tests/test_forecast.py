@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.sql_check import assert_same_rows, duck_connection
+from tillcast.operators.clean import SALE
 from tillcast.plans import forecast as FC
 from tillcast.sqlfiles import result_sql
 
@@ -54,3 +55,11 @@ def test_kpi_values(spark):
     root = os.path.join(data_root(), "sf0.001")
     df = FC.forecast_kpis(spark, root).select("kpi", "value_num")
     assert_same_rows(df, duck_connection(root), result_sql("forecast_kpi_values"))
+
+
+def test_training_windows_read_units_alone(spark):
+    root = os.path.join(data_root(), "odd")
+    run, whole = FC.units_run(spark, root), FC.sales_run(spark, root, with_model=False)
+    assert run.rows.columns == ["sku_id", "date", "store_id", "units_sold"]
+    columns = *SALE, "units_sold"
+    assert sorted(map(str, run.rows.select(*columns).collect())) == sorted(map(str, whole.daily.select(*columns).collect()))
