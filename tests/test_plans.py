@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from tests.conftest import data_root
+from tillcast import session
 from tillcast.operators import series as SE
+from tillcast.operators.features import sales_features
 from tillcast.plans import answers, etl, jobs
 from tillcast.plans import forecast as FC
+from tillcast.sources.tables import SALES_SCHEMA
 
 
 def _plan(df) -> str:
@@ -48,3 +52,13 @@ def test_reports_with_a_summary_read_the_sales_once(spark, monkeypatch, report):
     monkeypatch.setattr(SE, "series_table", watched)
     report(spark, os.path.join(data_root(), "sf0.001"))
     assert read and not any("store_sales" in name for name in read)
+
+
+def test_large_tables_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(k) for k in range(40)]
+    rows = [(day, "s", f"k{k}", "n", "c", 1.0, float(k), 1.0, 0) for k in range(50) for day in days]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    for duplicates in ("first", "sum"):
+        features = sales_features(sales, duplicates=duplicates)
+        assert features.rdd.getNumPartitions() == 20 and features.count() == 2000
