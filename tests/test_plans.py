@@ -62,3 +62,8 @@ def test_large_tables_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
     for duplicates in ("first", "sum"):
         features = sales_features(sales, duplicates=duplicates)
         assert features.rdd.getNumPartitions() == 20 and features.count() == 2000
+
+
+def test_features_of_store_series_sort_the_sales_once(spark):
+    plan = _plan(etl.store_series_features(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.split("BroadcastExchange")[0].count("Sort [") == 1
